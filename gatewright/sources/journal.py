@@ -1,0 +1,69 @@
+"""Rewriting folder tables from their own rows, in a way that an interruption cannot damage."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Sequence
+from typing import Any
+
+from pyspark.sql import DataFrame
+
+from gatewright.sources.storage import StoragePath
+from gatewright.sources.tables import FolderTable
+
+
+class Journal:
+    """Replaces tables with rows derived from them, by way of durable drafts.
+
+    Spark cannot overwrite files that it is reading, and a job that stopped halfway through an
+    overwrite would have lost them. So all new contents are drafted first, then a marker says that
+    the drafts are complete, and only then are they copied over the tables, in the given order.
+    The journal expects to be the tables' only writer until it has finished.
+    """
+
+    def __init__(self, folder: StoragePath):
+        self._folder = folder
+        self._markers = folder / "markers"
+
+    @classmethod
+    def beside(cls, table: FolderTable) -> Journal:
+        return cls(StoragePath(table.path.spark, f"{table.name.rstrip('/')}.journal"))
+
+    def rewrite(self, changes: Sequence[tuple[FolderTable, DataFrame]], note: str | None = None) -> None:
+        """Apply all ``changes`` or, if stopped while drafting, none. ``note`` is stored with them."""
+        if self._is_unfinished():
+            raise RuntimeError(f"{self._folder} holds an unfinished rewrite; call recover() before reading its tables")
+        tables = []
+        for position, (table, rows) in enumerate(changes):
+            self._draft(position).replace(rows)
+            layout = rows.schema.toDDL()
+            tables.append({"path": table.name, "format": table.file_format, "by": table.partition_by, "layout": layout})
+        marker = self._markers / f"{self.rewrite_count() + 1}.drafted"
+        marker.create_text(json.dumps({"tables": tables, "note": note}))
+        self.recover()
+
+    def recover(self) -> None:
+        """Finish a rewrite that was drafted but not fully copied. Call this before reading."""
+        if not self._is_unfinished():
+            return
+        for position, entry in enumerate(self._last_marker()["tables"]):
+            path = StoragePath(self._folder.spark, entry["path"])
+            table = FolderTable(path, file_format=entry["format"], partition_by=entry["by"])
+            table.replace(self._draft(position).read(entry["layout"]))
+        (self._markers / f"{self.rewrite_count()}.copied").create_text("")
+
+    def rewrite_count(self) -> int:
+        return sum(name.endswith(".drafted") for name in self._markers.child_names())
+
+    def last_note(self) -> str | None:
+        return self._last_marker()["note"] if self.rewrite_count() else None
+
+    def _is_unfinished(self) -> bool:
+        count = self.rewrite_count()
+        return count > 0 and not (self._markers / f"{count}.copied").exists()
+
+    def _last_marker(self) -> dict[str, Any]:
+        return json.loads((self._markers / f"{self.rewrite_count()}.drafted").read_text())
+
+    def _draft(self, position: int) -> FolderTable:
+        return FolderTable(self._folder / f"draft-{position}")

@@ -9,6 +9,7 @@ import json
 import logging
 import os
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,8 +60,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The ready-made jobs by name: the public functions of the job modules."""
-    modules = [importlib.import_module(f"gatewright.{name}") for name in JOB_MODULES]
+    """The ready-made jobs by name."""
+    return jobs_of(*(importlib.import_module(f"gatewright.{name}") for name in JOB_MODULES))
+
+
+def jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of a job module is a job."""
     return {
         name: function
         for module in modules

@@ -41,6 +41,11 @@ class Targets:
 
     def read_outputs(self) -> DataFrame:
         """The rows of both outputs, with the ``destination`` in which each lies."""
+        # A partitioned output without rows has no files, and so no layout, of its own.
+        if not self.quarantine.exists():
+            return self.passed.read().withColumn("destination", F.lit(PASSED))
+        if not self.passed.exists():
+            return self.quarantine.read().withColumn("destination", F.lit(QUARANTINE))
         return with_destinations(self.passed.read(), self.quarantine.read())
 
 

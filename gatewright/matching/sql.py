@@ -21,7 +21,7 @@ PERSON_CLUSTERS = f"""
 NEAR_NAMES = f"""
     WITH names AS (
         SELECT record_id, address.postal_code, string_to_array(lower(trim(name, ' ')), '') AS letters FROM {_PEOPLE}
-        WHERE len(letters) >= 8 AND postal_code <> ''),
+        WHERE len(letters) >= 8 AND address.postal_code <> ''),
     pairs AS (
         SELECT a.record_id AS record_a, b.record_id AS record_b, a.letters AS one, b.letters AS other,
                list_distinct(one || other) AS alphabet

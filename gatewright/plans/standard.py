@@ -6,6 +6,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gatewright.operators.frames import small_frame
+
 
 class Check(NamedTuple):
     check_id: int
@@ -78,6 +80,5 @@ SPLITTABLE_FORMS = {
 
 def standard_catalog(spark: SparkSession) -> DataFrame:
     """The standard checks as a catalog table, ready to be stored and extended."""
-    return spark.createDataFrame(
-        STANDARD_CHECKS, "check_id BIGINT, check_name STRING, row_level BOOLEAN, query_template STRING"
-    ).select("check_id", "query_template", "check_name", "row_level")
+    layout = "check_id BIGINT, check_name STRING, row_level BOOLEAN, query_template STRING"
+    return small_frame(spark, STANDARD_CHECKS, layout).select("check_id", "query_template", "check_name", "row_level")

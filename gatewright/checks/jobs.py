@@ -150,6 +150,11 @@ def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.version_conflicts(_payments(spark, data_dir), ROW_ID, KEY, compared)
 
 
+def check_key_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The people's keys that are a case or padding slip of another, which the gate takes for two records."""
+    return keys.variant_spellings(_people(spark, data_dir), ROW_ID, KEY)
+
+
 def check_referential(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account, load and payment ids that are referred to but do not exist."""
     data = DataFolder(spark, data_dir)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatewright.functions.columns import joined_labels, quote
+from gatewright.functions.text import folded, is_missing
 from gatewright.operators.joins import lookup
 
 
@@ -54,6 +55,27 @@ def version_conflicts(rows: DataFrame, row_id: str, key: str, columns: Sequence[
     )
 
 
+def variant_spellings(rows: DataFrame, row_id: str, key: str) -> DataFrame:
+    """The text keys that differ only by case or padding from a more common ``usual_key``.
+
+    Ties go to the shortest key, then to the smallest. ``row_count`` counts the variant's rows.
+    """
+    spellings = (
+        rows.where(~is_missing(F.col(key)))
+        .groupBy(key)
+        .agg(F.count_distinct(row_id).alias("row_count"))
+        .withColumn("folded_key", folded(F.col(key)))
+    )
+    preference = F.struct(-F.col("row_count"), F.length(key), key)
+    usual = (
+        spellings.groupBy("folded_key")
+        .agg(F.min_by(key, preference).alias("usual_key"), F.count("*").alias("spellings"))
+        .where("spellings > 1")
+    )
+    variants = lookup(spellings, usual, ["folded_key"]).where(F.col(key) != F.col("usual_key"))
+    return variants.select(key, "usual_key", "row_count")
+
+
 def orphans(children: DataFrame, child_column: str, parents: DataFrame, parent_column: str) -> DataFrame:
     """Each non-null ``orphan_value`` of the children that no parent has, with its ``row_count``.
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatewright.functions.columns import first_label, joined_labels
+from gatewright.functions.columns import first_label, joined_labels, named, quote
 from gatewright.operators.dedup import one_row_per_key
+from gatewright.operators.frames import union_all
 
 # Of a load's manifests the one sent last counts, and among those the one with the highest id.
 MANIFEST_ORDER = ("sent_at", "manifest_id")
@@ -57,3 +58,24 @@ def table_differences(source: DataFrame, target: DataFrame, key: str, columns: S
         .where("difference IS NOT NULL")
         .select(key, "difference", F.when(F.col("difference") == "changed", changed).alias("changed_columns"))
     )
+
+
+def checksum_comparison(source: DataFrame, target: DataFrame, by: Mapping[str, Column]) -> DataFrame:
+    """Per segment the ``source_rows`` and ``target_rows``, and whether they have the ``same_content``.
+
+    Content is compared by the sum of the rows' hashes, which ignores their order and notices a lost
+    or doubled copy. So two tables of any size are compared without shuffling a row of either.
+    """
+    # Spark's hashes skip nulls, so a value could move to a null neighbour unnoticed without the flags.
+    values = [F.col(quote(name)) for name in source.columns]
+    checksum = F.xxhash64(*values, *[value.isNull() for value in values]).cast("decimal(20,0)").alias("checksum")
+    sides = {1: source, -1: target}
+    return (
+        union_all(rows.select(*named(by), checksum, F.lit(sign).alias("sign")) for sign, rows in sides.items())
+        .groupBy(*by)
+        .agg(
+            F.expr("count_if(sign > 0)").alias("source_rows"),
+            F.expr("count_if(sign < 0)").alias("target_rows"),
+            F.expr("sum(sign) = 0 AND sum(sign * checksum) = 0").alias("same_content"),
+        )
+    )

@@ -122,6 +122,14 @@ VERSION_CONFLICTS = """
                           if(count(DISTINCT [status]) > 1, 'status', NULL)) AS conflicts
     FROM staging_payments GROUP BY 1 HAVING row_count > 1"""
 
+KEY_SPELLINGS = f"""
+    SELECT record_id,
+           first(record_id) OVER (PARTITION BY lower(trim(record_id, ' '))
+                                  ORDER BY count(*) DESC, length(record_id), record_id) AS usual_key,
+           count(*) AS row_count
+    FROM {_PEOPLE} WHERE trim(record_id, ' ') <> '' GROUP BY 1
+    QUALIFY record_id <> usual_key"""
+
 ORPHANS = """
     SELECT *, count(*) AS row_count
     FROM (SELECT 'staging_payments.account_id' AS child_column, account_id AS orphan_value

@@ -19,6 +19,7 @@ from gatewright.session import build_session
 from gatewright.sources.database import Database
 from gatewright.sources.storage import StoragePath
 from gatewright.sources.tables import FolderTable
+from gatewright.streaming import jobs as streaming_jobs
 
 logger = logging.getLogger("gatewright")
 
@@ -99,6 +100,11 @@ def _job(spark: SparkSession, arguments: argparse.Namespace) -> None:
         report.show(truncate=40)
 
 
+def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    job = jobs_of(streaming_jobs)[arguments.name]
+    job(spark, arguments.data_dir, arguments.output_dir, arguments.interval).query.awaitTermination()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gatewright", description="A rule-driven data-quality gate for Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -127,4 +133,11 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=sorted(available_jobs()), metavar="name", help="one of: %(choices)s")
     job.add_argument("--data-dir", required=True)
     job.add_argument("--output-dir", help="keep the job's tables and report here instead of showing the first rows")
+
+    stream = commands.add_parser("stream", help="start or resume a streaming job on a folder that receives files")
+    stream.set_defaults(action=_stream)
+    stream.add_argument("name", choices=sorted(jobs_of(streaming_jobs)), metavar="name", help="one of: %(choices)s")
+    stream.add_argument("--data-dir", required=True)
+    stream.add_argument("--output-dir", required=True, help="where the job keeps its checkpoint and its tables")
+    stream.add_argument("--interval", help='such as "1 minute"; without it the job stops once it has caught up')
     return parser

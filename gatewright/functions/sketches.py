@@ -1,4 +1,4 @@
-"""Mergeable sketches of distinct values."""
+"""Mergeable sketches of distinct values and of distributions."""
 
 from __future__ import annotations
 
@@ -8,7 +8,35 @@ from pyspark.sql import functions as F
 # 2**14 HyperLogLog registers take 16 KiB and give a standard error of 0.8%.
 _REGISTER_BITS = 14
 
+# A KLL sketch of this size misplaces a quantile by under 0.02% of the values, 99 times in 100.
+_KLL_SIZE = 16_384
+
+_LANES = 1024
+
+
+def lane() -> Column:
+    """An extra grouping column under which to build sketches before merging them per group.
+
+    Every task makes a sketch per group. Merging them in lanes first keeps a million of them from
+    meeting in the one task that finishes the group.
+    """
+    return (F.spark_partition_id() % _LANES).alias("_lane")
+
 
 def distinct_sketch(value: Column) -> Column:
     """An aggregate: the sketch of a column's non-null values. Hashing first admits any type."""
     return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _REGISTER_BITS)
+
+
+def distinct_estimate(sketches: Column | str) -> Column:
+    """An aggregate: how many distinct values the sketches hold between them."""
+    return F.hll_sketch_estimate(F.hll_union_agg(sketches))
+
+
+def quantile_sketch(value: Column) -> Column:
+    """An aggregate: the sketch of a numeric column's distribution, as doubles."""
+    return F.kll_sketch_agg_double(value.cast("double"), _KLL_SIZE)
+
+
+def merged_quantile_sketch(sketches: Column | str) -> Column:
+    return F.kll_merge_agg_double(sketches, _KLL_SIZE)

@@ -12,15 +12,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatewright.checks.reconcile import checksum_comparison
 from gatewright.errors import GateError
 from gatewright.functions.grading import FAIL
+from gatewright.functions.times import day_of
 from gatewright.gate.backfill import DailyGate
 from gatewright.gate.cascade import spread_downwards
 from gatewright.gate.incremental import IncrementalGate
 from gatewright.gate.log import AUDIT_FIELDS
 from gatewright.gate.merge import merge_newer
 from gatewright.gate.reasons import with_reasons
-from gatewright.gate.reprocess import reprocess
+from gatewright.gate.reprocess import correction_effects, reprocess
 from gatewright.gate.run import gate_tables, run_gate
 from gatewright.gate.targets import LOG, PASSED, QUARANTINE, Targets, create_schema
 from gatewright.operators.frames import small_frame, union_all
@@ -51,6 +53,13 @@ def gate_keep_duplicates(spark: SparkSession, data_dir: str, output_dir: str | N
     return targets.read_outputs()
 
 
+def reconcile_gate_outputs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Gate all payment rows, then prove per feed and day that the stored outputs add up to the source."""
+    outputs = gate_keep_duplicates(spark, data_dir, output_dir)
+    segments = {"feed": F.col("feed"), "load_day": day_of(F.col("loaded_at"))}
+    return checksum_comparison(DataFolder(spark, data_dir)["staging_payments"], outputs, segments)
+
+
 def gate_dedup_first(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Gate only each person's newest version, into catalog tables. Returns both outputs."""
     data = DataFolder(spark, data_dir)
@@ -93,7 +102,7 @@ def gate_entry_point(spark: SparkSession, data_dir: str, output_dir: str | None
         log_table=LOG,
         rule_set="payments",
     )
-    return run.summary_frame()
+    return run.summary_frame(spark)
 
 
 def gate_rerun(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -194,6 +203,12 @@ def quarantine_reprocess(spark: SparkSession, data_dir: str, output_dir: str | N
     return outcomes.select(KEY, *SIGN_UP_FIELDS, "corrections_applied", "outcome")
 
 
+def correction_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each hand-made correction would do to the newest version of its person, before any is applied."""
+    data = DataFolder(spark, data_dir)
+    return correction_effects(data.newest("staging_people", *SIGN_UP_FIELDS), data["corrections"], SIGN_UP_FIELDS)
+
+
 def quarantine_with_reasons(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each quarantined payment row once, with the rules its key broke, for those who repair it."""
     data = DataFolder(spark, data_dir)

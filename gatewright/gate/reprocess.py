@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType
 
+from gatewright.functions.columns import first_label
 from gatewright.functions.text import whole_number
-from gatewright.operators.joins import null_safe_join
+from gatewright.operators.joins import lookup, null_safe_join
 from gatewright.plans.checks import KEY
 from gatewright.plans.rules import RuleSet
 from gatewright.plans.verdicts import judge_rows
@@ -27,19 +28,38 @@ def apply_corrections(records: DataFrame, corrections: DataFrame, fields: Sequen
     ``corrections`` has ``record_id``, ``field_name``, ``new_value``, ``corrected_at`` and
     ``correction_id``. Adds ``corrections_applied``, the number of fields that had a correction.
     """
-    correction = F.struct("corrected_at", "correction_id", "new_value")
-    latest = [F.max(F.when(F.col("field_name") == field, correction)).alias(field) for field in fields]
-    fixes = corrections.where(F.col("field_name").isin(*fields)).groupBy(KEY).agg(F.struct(*latest).alias("_fixes"))
-
     corrected, applied = {}, F.lit(0)
     for field in fields:
         fix = F.col("_fixes")[field]
         new_value = _typed(fix["new_value"], records.schema[field].dataType)
         corrected[field] = F.when(fix.isNull(), F.col(field)).otherwise(new_value)
         applied += fix.isNotNull().cast("int")
-    return records.join(fixes, KEY, "left").withColumns(corrected).select(
-        *records.columns, applied.alias("corrections_applied")
-    )
+    with_fixes = records.join(_latest_fixes(corrections, fields), KEY, "left")
+    return with_fixes.withColumns(corrected).select(*records.columns, applied.alias("corrections_applied"))
+
+
+def correction_effects(records: DataFrame, corrections: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Each correction with its ``effect`` on records that have one row per key.
+
+    That is the first that applies of unknown_field, unknown_key, superseded (a later one corrects
+    the same field), unreadable (its text does not fit the field's type), needless and changes.
+    """
+    field_name, new_value = F.col("field_name"), F.col("new_value")
+    state = records.select(KEY, F.struct(*fields).alias("_record")).join(_latest_fixes(corrections, fields), KEY)
+    typed = {field: _typed(new_value, records.schema[field].dataType) for field in fields}
+
+    def for_its_field(condition: Callable[[str], Column]) -> Column:
+        return F.coalesce(*[F.when(field_name == field, condition(field)) for field in fields])
+
+    effects = {
+        "unknown_field": ~field_name.isin(*fields),
+        "unknown_key": F.col("_record").isNull(),
+        "superseded": for_its_field(lambda field: F.col("_fixes")[field]["correction_id"] != F.col("correction_id")),
+        "unreadable": for_its_field(lambda field: typed[field].isNull() & new_value.isNotNull()),
+        "needless": for_its_field(lambda field: typed[field].eqNullSafe(F.col("_record")[field])),
+    }
+    effect = first_label(effects, otherwise="changes").alias("effect")
+    return lookup(corrections, state, [KEY], "left").select("correction_id", KEY, "field_name", effect)
 
 
 def reprocess(
@@ -65,6 +85,13 @@ def reprocess(
     return outcomes
 
 
+def _latest_fixes(corrections: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Per key the struct ``_fixes``, which holds each field's latest correction or null."""
+    correction = F.struct("corrected_at", "correction_id", "new_value")
+    latest = [F.max(F.when(F.col("field_name") == field, correction)).alias(field) for field in fields]
+    return corrections.where(F.col("field_name").isin(*fields)).groupBy(KEY).agg(F.struct(*latest).alias("_fixes"))
+
+
 def _typed(text: Column, data_type: DataType) -> Column:
     """Hand-typed text as a value of the field's type, or null. An INT must be plain digits."""
     return whole_number(text, "[0-9]{1,9}") if isinstance(data_type, IntegerType) else text.try_cast(data_type)

@@ -12,6 +12,7 @@ from gatewright.gate.evaluation import Evaluation, evaluate
 from gatewright.gate.log import Batch, audit_rows, is_logged
 from gatewright.gate.targets import Targets, require_distinct
 from gatewright.operators.dedup import one_row_per_key
+from gatewright.operators.frames import small_frame
 from gatewright.plans.checks import KEY, Lookups
 from gatewright.plans.rules import RuleSet, load_rules
 from gatewright.sources.database import Database, DatabaseTable
@@ -23,22 +24,22 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class GateRun:
-    """A finished run."""
+    """A finished run. It has no ``evaluation`` if its batch had been completed before."""
 
     batch: Batch
-    evaluation: Evaluation
+    evaluation: Evaluation | None
 
-    def summary(self) -> dict[str, int]:
-        """The batch id and the numbers of passed and quarantined keys."""
+    def summary(self) -> dict[str, int | None]:
+        """The batch id and the numbers of keys that this run passed and quarantined."""
         return {
             "batch_id": self.batch.batch_id,
-            "passed": self.evaluation.passed_count,
-            "quarantined": self.evaluation.quarantined_count,
+            "passed": self.evaluation and self.evaluation.passed_count,
+            "quarantined": self.evaluation and self.evaluation.quarantined_count,
         }
 
-    def summary_frame(self) -> DataFrame:
-        columns = ", ".join(f"{value}L AS {name}" for name, value in self.summary().items())
-        return self.evaluation.source.sparkSession.sql(f"SELECT {columns}")
+    def summary_frame(self, spark: SparkSession) -> DataFrame:
+        layout = "batch_id BIGINT, passed BIGINT, quarantined BIGINT"
+        return small_frame(spark, [tuple(self.summary().values())], layout)
 
 
 def run_gate(
@@ -58,23 +59,23 @@ def run_gate(
     All rows of a key go to the same output: quarantine if the key fails a hard rule, whatever the
     rule's threshold. With ``dedup`` only one row per key is checked and written, the one with the
     highest ``newest_by`` values or, without them, any. A ``GateError`` means that no target was
-    touched. See ``publish`` for restarting under a ``batch_id``.
+    touched.
+
+    A fixed ``batch_id`` makes the run restartable: after an interruption it writes everything
+    again, and once the batch is logged it does nothing.
     """
+    batch = Batch() if batch_id is None else Batch(batch_id)
+    if batch_id is not None and is_logged(targets.log, batch_id):
+        logger.info("Batch %d is already complete; its targets stay as they are", batch_id)
+        return GateRun(batch, None)
     if dedup:
         source = stage(one_row_per_key(source, [key], newest_by=newest_by), "survivors")
-    return publish(evaluate(source, rules, key=key, lookups=lookups, time_rules=time_rules), targets, batch_id)
-
+    return publish(evaluate(source, rules, key=key, lookups=lookups, time_rules=time_rules), targets, batch)
 
-def publish(evaluation: Evaluation, targets: Targets, batch_id: int | None = None) -> GateRun:
-    """Write both outputs and then the log, so that a logged batch is always a complete one.
 
-    That makes a run restartable: under the ``batch_id`` of an interrupted run it writes everything
-    again, and under that of a logged one it writes nothing.
-    """
-    run = GateRun(Batch() if batch_id is None else Batch(batch_id), evaluation)
-    if batch_id is not None and is_logged(targets.log, batch_id):
-        logger.info("Batch %d is already complete; its targets stay as they are", batch_id)
-        return run
+def publish(evaluation: Evaluation, targets: Targets, batch: Batch | None = None) -> GateRun:
+    """Write both outputs and then the log, so that a logged batch is always a complete one."""
+    run = GateRun(batch or Batch(), evaluation)
     with evaluation.split() as (passed, quarantined):
         targets.passed.replace(passed)
         targets.quarantine.replace(quarantined)

@@ -192,6 +192,10 @@ QUARANTINE_REASONS = f"""{WITH_PAYMENTS}
     ) f ON s.record_id IS NOT DISTINCT FROM f.record_id
     WHERE hard_rules IS NOT NULL"""
 
+RECONCILED_OUTPUTS = """
+    SELECT feed, loaded_at::DATE AS load_day, count(*) AS source_rows, count(*) AS target_rows, true AS same_content
+    FROM staging_payments GROUP BY 1, 2"""
+
 DAILY_OUTPUT_COUNTS = f"""
     SELECT load_day, count(*) FILTER (NOT bad) AS passed_keys, count(*) FILTER (bad) AS quarantined_keys,
            sum(if(bad, 0, n))::BIGINT AS rows_in_passed, sum(if(bad, n, 0))::BIGINT AS rows_in_quarantine
@@ -253,6 +257,18 @@ REPROCESSED_PEOPLE = f"""
            if(hard_failures > 0, 'held', 'released') AS outcome
     FROM {judged_rows("corrected", PEOPLE_ROW_RULES)}"""
 
+CORRECTION_EFFECTS = f"""
+    SELECT correction_id, record_id, field_name,
+           CASE WHEN NOT map_contains(stored, field_name) THEN 'unknown_field' WHEN ingest_id IS NULL THEN 'unknown_key'
+                WHEN row_number() OVER (PARTITION BY record_id, field_name
+                                        ORDER BY corrected_at DESC, correction_id DESC) > 1 THEN 'superseded'
+                WHEN field_name = 'age' AND NOT regexp_full_match(new_value, '[0-9]{{1,9}}') THEN 'unreadable'
+                WHEN if(field_name = 'age', new_value::INT::VARCHAR, new_value) IS NOT DISTINCT FROM stored[field_name]
+                THEN 'needless' ELSE 'changes' END AS effect
+    FROM (SELECT *, map(['name', 'email', 'age', 'country', 'signup_date'],
+                        [name, email, age::VARCHAR, country, signup_date]) AS stored
+          FROM corrections LEFT JOIN {newest("staging_people")} USING (record_id))"""
+
 TARGETS_AFTER_EACH_RUN = f"""{WITH_PEOPLE}
     SELECT 1 AS run_no, count(*) FILTER (destination = 'passed') AS rows_in_passed,
            count(*) FILTER (destination <> 'passed') AS rows_in_quarantine,

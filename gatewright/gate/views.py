@@ -152,7 +152,7 @@ def quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orders a run would pass and quarantine."""
-    return GateRun(Batch(), _evaluated_orders(spark, data_dir)).summary_frame().drop("batch_id")
+    return GateRun(Batch(), _evaluated_orders(spark, data_dir)).summary_frame(spark).drop("batch_id")
 
 
 def audit_log_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

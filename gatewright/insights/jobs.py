@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatewright.functions.times import month_of
-from gatewright.insights import redundancy, rollup, sampling, segments, what_if
+from gatewright.insights import precision, redundancy, rollup, sampling, segments, what_if
+from gatewright.operators.dedup import one_row_per_key
+from gatewright.plans.checks import KEY
 from gatewright.plans.rules import RuleSet
 from gatewright.plans.verdicts import judge_keys, judge_rows
 from gatewright.sources.folder import VERSION_ORDER, DataFolder
@@ -29,6 +31,14 @@ def minimal_rule_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     return redundancy.greedy_cover(*_hard_verdicts(spark, data_dir))
 
 
+def rule_review_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a manual review rejected the keys that fail each rule, as a guide to the rule's severity."""
+    data = DataFolder(spark, data_dir)
+    decided = data["reviews"].dropna(subset=["rejected"])
+    decisions = one_row_per_key(decided, [KEY], newest_by=["reviewed_at", "review_id"], columns=["rejected"])
+    return precision.rule_precision(*data.judge("staging_payments", "payments"), decisions)
+
+
 def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that the proposed payment rules would release or newly quarantine."""
     data = DataFolder(spark, data_dir)

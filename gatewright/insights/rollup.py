@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatewright.functions.sketches import distinct_sketch
+from gatewright.functions.sketches import distinct_estimate, distinct_sketch, lane
 from gatewright.functions.times import day_of
 from gatewright.plans.checks import KEY
 
@@ -14,11 +14,13 @@ def daily_sketches(judged_rows: DataFrame) -> DataFrame:
     """Per ``load_day``, sketches of fixed size of its non-null keys and of those with a hard failure."""
     return (
         judged_rows.dropna(subset=[KEY])
-        .groupBy(day_of(F.col("loaded_at")).alias("load_day"))
+        .groupBy(day_of(F.col("loaded_at")).alias("load_day"), lane())
         .agg(
             distinct_sketch(F.col(KEY)).alias("keys"),
             distinct_sketch(F.when(F.col("hard_failures") > 0, F.col(KEY))).alias("failed"),
         )
+        .groupBy("load_day")
+        .agg(F.hll_union_agg("keys").alias("keys"), F.hll_union_agg("failed").alias("failed"))
     )
 
 
@@ -30,8 +32,8 @@ def rolling_estimates(sketches: DataFrame, days: int) -> DataFrame:
         .groupBy("last_day")
         .agg(
             F.max("load_day").alias("load_day"),
-            F.hll_sketch_estimate(F.hll_union_agg("keys")).alias("keys_estimate"),
-            F.hll_sketch_estimate(F.hll_union_agg("failed")).alias("failed_estimate"),
+            distinct_estimate("keys").alias("keys_estimate"),
+            distinct_estimate("failed").alias("failed_estimate"),
         )
         .where("load_day = last_day")
         .drop("last_day")

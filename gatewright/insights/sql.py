@@ -30,6 +30,15 @@ SOLE_CAUSES = f"""{WITH_PAYMENTS}
     WHERE criticality = 1
     GROUP BY 1"""
 
+RULE_PRECISION = f"""{WITH_PAYMENTS},
+    decisions AS (
+        SELECT record_id, last(rejected ORDER BY reviewed_at, review_id)::INT AS rejected
+        FROM reviews SEMI JOIN source USING (record_id) WHERE rejected IS NOT NULL GROUP BY 1)
+    SELECT rule_id, criticality, count(rejected) AS reviewed_keys, count(*) FILTER (rejected = 1) AS rejected_keys,
+           avg(rejected) AS rejected_share, avg(rejected) / (SELECT avg(rejected) FROM decisions) AS lift
+    FROM rules LEFT JOIN (failures JOIN decisions USING (record_id)) USING (rule_id)
+    GROUP BY 1, 2"""
+
 _LOWEST_HARD_RULE = "SELECT record_id, min(rule_id) AS rule_id FROM failures WHERE severity = 'hard' GROUP BY 1"
 RULE_CHANGE_IMPACT = f"""
     SELECT record_id, effect, rule_id

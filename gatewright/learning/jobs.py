@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,7 +72,7 @@ def learn_review_triage(
 ) -> DataFrame:
     """Learn from earlier reviews which payments get rejected, and give every payment its risk.
 
-    The model is stored as ``risk_model``; load it with ``PipelineModel.load`` to score later loads.
+    Each model is kept below ``risk_models``; ``PipelineModel.load`` reads one to score later loads.
     """
     data = DataFolder(spark, data_dir)
     is_early = F.col("reviewed_at") < instant(test_from)
@@ -89,5 +89,5 @@ def learn_review_triage(
         logger.warning("No model can be trained without both kinds of decision; all payments get the same risk")
         return payments.select(KEY, "data_split", F.lit((rejections + 1) / (examples + 2)).alias("risk"))
     model = triage.train_risk_model(training)
-    model.write().overwrite().save(str(output_folder(spark, output_dir) / "risk_model"))
+    model.save(str(output_folder(spark, output_dir) / "risk_models" / f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"))
     return triage.with_risk(payments, model).select(KEY, "data_split", "risk")

@@ -32,8 +32,9 @@ def suggest_not_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         for name in columns
     }
     trained, nulls = F.col("trained"), F.col("train_failures")
+    by_column = labelled_structs("column_name", null_counts)
     return (
-        rows.agg(F.count_if("is_training").alias("trained"), labelled_structs("column_name", null_counts).alias("nulls"))
+        rows.agg(F.count_if("is_training").alias("trained"), by_column.alias("nulls"))
         .select("trained", F.inline("nulls"), F.lit("not_null").alias("check_kind"))
         .where((nulls < trained) & (nulls * MAX_NULL_SHARE.denominator <= trained * MAX_NULL_SHARE.numerator))
         .drop("trained")

@@ -14,14 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatewright.matching.weights import MatchModel, exact_pattern_counts, fit_model
-from gatewright.operators.dedup import one_row_per_key
 from gatewright.operators.frames import small_frame
 from gatewright.operators.joins import lookup
 from gatewright.sources.scratch import stage
 
-# A record that shares a clue is grouped once per subset of the fields.
+# A record that shares a clue may be grouped once per subset of the fields.
 MAX_FIELDS = 10
 
+# A group is known by its pattern and a 128-bit hash of its values, which is far cheaper to shuffle.
+_GROUP = ["high", "low", "pattern"]
+
 
 class Linkage:
     """Learns from two tables, each with a unique non-null ``key`` and ``fields``, who is in both.
@@ -35,28 +37,24 @@ class Linkage:
     ):
         if len(fields) > MAX_FIELDS:
             raise ValueError(f"At most {MAX_FIELDS} fields can be compared")
-        self._bits = {name: 1 << position for position, name in enumerate(fields)}
         self._key = key
         self._spark = staged.sparkSession
-        clue_patterns = [sum(self._bits[name] for name in clue) for clue in clues]
-        self._candidates = [p for p in range(2 ** len(fields)) if any(p & clue == clue for clue in clue_patterns)]
+        self._bits = {name: 1 << position for position, name in enumerate(fields)}
+        self._clues = [sum(self._bits[name] for name in clue) for clue in clues]
+        self._candidates = [p for p in range(2 ** len(fields)) if any(p & clue == clue for clue in self._clues)]
 
-        sides = [
-            rows.select(F.col(key).alias("id"), F.lit(is_staged).alias("is_staged"), *fields)
-            for rows, is_staged in ((staged, True), (published, False))
-        ]
-        self._records = stage(sides[0].unionByName(sides[1]), "records")
-        self._suspects = stage(self._sharing_a_clue(clue_patterns), "suspects")
-        self._suspect_groups = stage(self._groups(self._suspects, self._candidates), "groups")
+        self._records = stage(self._both_sides(staged, published), "records")
+        self._memberships = self._candidate_memberships()
+        self._groups = stage(_mixed_groups(self._memberships), "groups")
 
     def candidate_pairs(self) -> dict[int, int]:
         """How many pairs that share a clue have each exact pattern."""
-        at_least = self._pairs_by_pattern(self._suspect_groups, self._suspects, self._candidates)
-        return {pattern: n for pattern, n in exact_pattern_counts(at_least, len(self._bits)).items() if n}
+        exact = exact_pattern_counts(_pairs_by_pattern(self._groups, self._candidates), len(self._bits))
+        return {pattern: pairs for pattern, pairs in exact.items() if pairs}
 
     def fit(self) -> MatchModel:
         patterns = [0, *self._bits.values()]
-        at_least = self._pairs_by_pattern(self._groups(self._records, patterns), self._records, patterns)
+        at_least = _pairs_by_pattern(_mixed_groups(self._grouped(self._records, patterns)), patterns)
         return fit_model(self.candidate_pairs(), [at_least[bit] for bit in self._bits.values()], at_least[0])
 
     def field_weights(self, model: MatchModel) -> DataFrame:
@@ -67,63 +65,70 @@ class Linkage:
 
     def best_matches(self, model: MatchModel) -> DataFrame:
         """Each staged record that shares a clue with a published one, and the likeliest of those."""
-        names = [",".join(name for name, bit in self._bits.items() if pattern & bit) for pattern in self._candidates]
-        figures = (self._candidates, names, model.weights(self._candidates), model.probabilities(self._candidates))
-        layout = "pattern INT, agreeing_fields STRING, match_weight DOUBLE, match_probability DOUBLE"
-        one_row_per_pattern = small_frame(self._spark, zip(*figures, strict=True), layout)
-
-        staged = self._projections(self._suspects.where("is_staged"), self._candidates)
-        partners = self._suspect_groups.select("pattern", "shared", "first_published", "last_published")
-        offers = (
-            lookup(staged, partners, ["pattern", "shared"])
-            .withColumn("published_id", F.expr("if(first_published = id, last_published, first_published)"))
-            .where("published_id != id")
-            .join(F.broadcast(one_row_per_pattern), "pattern")
+        ranked = [pattern for _, pattern in sorted(zip(model.weights(self._candidates), self._candidates, strict=True))]
+        names = [",".join(name for name, bit in self._bits.items() if pattern & bit) for pattern in ranked]
+        figures = (ranked, range(len(ranked)), names, model.weights(ranked), model.probabilities(ranked))
+        layout = "pattern INT, rank INT, agreeing_fields STRING, match_weight DOUBLE, match_probability DOUBLE"
+        one_row_per_pattern = F.broadcast(small_frame(self._spark, zip(*figures, strict=True), layout))
+
+        offers = lookup(self._memberships.where("is_staged"), self._groups, _GROUP).where("published > int(with_own)")
+        best = offers.join(one_row_per_pattern, "pattern").groupBy("id")
+        best = stage(best.agg(*[F.max_by(name, "rank").alias(name) for name in _GROUP]), "best")
+        # One of a group's two extreme keys is always another than the record's own.
+        partners = (
+            lookup(self._memberships.where("NOT is_staged"), best.select(_GROUP).distinct(), _GROUP, "left_semi")
+            .groupBy(*_GROUP)
+            .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+        )
+        matches = lookup(best, partners, _GROUP).join(one_row_per_pattern, "pattern")
+        partner = "if(first_id = id, last_id, first_id) AS published_id"
+        return matches.selectExpr(f"id AS {self._key}", partner, "agreeing_fields", "match_weight", "match_probability")
+
+    def _both_sides(self, staged: DataFrame, published: DataFrame) -> DataFrame:
+        """All records with ``is_staged`` and ``own``, the pattern shared with the key's other side, if any."""
+        s, p = (rows.select(self._key, F.struct(*self._bits)) for rows in (staged, published))
+        paired = s.toDF("id", "s").join(p.toDF("id", "p"), "id", "full")
+        own = f"if(s IS NULL OR p IS NULL, NULL, {self._pattern_where('s.{0} = p.{0}')})"
+        return (
+            paired.selectExpr("id", own, "stack(2, true, s, false, p)")
+            .toDF("id", "own", "is_staged", "record")
+            .dropna(subset=["record"])
+            .select("id", "own", "is_staged", "record.*")
         )
-        columns = ["published_id", "agreeing_fields", "match_weight", "match_probability"]
-        best = one_row_per_key(offers, ["id"], newest_by=["match_weight", "pattern"], columns=columns)
-        return best.withColumnRenamed("id", self._key)
-
-    def _pattern_where(self, condition: str) -> str:
-        """SQL for the pattern of the fields for which ``condition``, with ``{0}`` as the field, holds."""
-        return " + ".join(f"if({condition.format(name)}, {bit}, 0)" for name, bit in self._bits.items())
 
-    def _projections(self, records: DataFrame, patterns: Sequence[int]) -> DataFrame:
-        """Each record once per pattern whose fields it has, with these fields' values as ``shared``."""
-        kept = ", ".join(f"if(pattern & {bit} > 0, {name}, NULL) AS {name}" for name, bit in self._bits.items())
+    def _candidate_memberships(self) -> DataFrame:
+        """The groups of the records that share a clue, leaving out patterns with a clue they do not share."""
+        by_clue = self._grouped(self._records, self._clues)
+        shared = lookup(by_clue, stage(_mixed_groups(by_clue), "clues"), _GROUP, "left_semi")
+        suspects = shared.groupBy(*self._records.columns).agg(F.bit_or("pattern").alias("shared"))
+        memberships = self._grouped(stage(suspects, "suspects"), self._candidates)
+        possible = " AND ".join(f"(pattern & {clue} != {clue} OR shared & {clue} = {clue})" for clue in self._clues)
+        return memberships.where(possible).select("id", "is_staged", "with_own", *_GROUP)
+
+    def _grouped(self, records: DataFrame, patterns: Sequence[int]) -> DataFrame:
+        """Each record once per pattern whose fields it has, with the group that it falls into."""
+        kept = ", ".join(f"if(pattern & {bit} > 0, {name}, NULL)" for name, bit in self._bits.items())
+        hashes = [f"xxhash64({seed}, {kept}) AS {half}" for seed, half in enumerate(("high", "low"))]
         return (
             records.selectExpr("*", f"explode(array({', '.join(map(str, patterns))})) AS pattern")
             .where(f"pattern & ({self._pattern_where('{0} IS NULL')}) = 0")
-            .selectExpr("*", f"struct({kept}) AS shared")
+            .selectExpr("*", *hashes, "own & pattern <=> pattern AS with_own")
         )
 
-    def _groups(self, records: DataFrame, patterns: Sequence[int]) -> DataFrame:
-        """The groups of records that agree on a pattern, if they have members on both sides."""
-        return (
-            self._projections(records, patterns)
-            .groupBy("pattern", "shared")
-            .agg(
-                F.expr("count_if(is_staged)::DECIMAL(18) * count_if(NOT is_staged)::DECIMAL(18)").alias("pairs"),
-                F.expr("min(id) != max(id)").alias("has_two_keys"),
-                F.expr("min(id) FILTER (WHERE NOT is_staged)").alias("first_published"),
-                F.expr("max(id) FILTER (WHERE NOT is_staged)").alias("last_published"),
-            )
-            .where("pairs > 0")
-        )
+    def _pattern_where(self, condition: str) -> str:
+        """SQL for the pattern of the fields for which ``condition``, with ``{0}`` as the field, holds."""
+        return " + ".join(f"if({condition.format(name)}, {bit}, 0)" for name, bit in self._bits.items())
+
+
+def _mixed_groups(memberships: DataFrame) -> DataFrame:
+    """The groups that hold ``pairs`` of a staged and a ``published`` record with different keys."""
+    published = F.count_if(~F.col("is_staged"))
+    all_pairs = F.count_if("is_staged").cast("decimal(18,0)") * published.cast("decimal(18,0)")
+    pairs = all_pairs - F.expr("count_if(is_staged AND with_own)")
+    return memberships.groupBy(*_GROUP).agg(published.alias("published"), pairs.alias("pairs")).where("pairs > 0")
+
 
-    def _sharing_a_clue(self, clue_patterns: Sequence[int]) -> DataFrame:
-        """The records that are part of any candidate pair, usually a small share of all."""
-        mixed = self._groups(self._records, clue_patterns).where("has_two_keys").select("pattern", "shared")
-        clues = self._projections(self._records, clue_patterns)
-        involved = lookup(clues, stage(mixed, "clues"), ["pattern", "shared"], "left_semi")
-        return involved.select(self._records.columns).distinct()
-
-    def _pairs_by_pattern(self, groups: DataFrame, records: DataFrame, patterns: Sequence[int]) -> dict[int, int]:
-        """The pairs of different keys that agree on at least each pattern. Collects one row per pattern."""
-        pairs = dict(groups.groupBy("pattern").agg(F.sum("pairs")).collect())
-        same_key = records.where("is_staged").alias("s").join(records.where("NOT is_staged").alias("p"), "id")
-        own = same_key.groupBy(F.expr(self._pattern_where("s.{0} = p.{0}"))).count().collect()
-        return {
-            pattern: int(pairs.get(pattern, 0)) - sum(count for exact, count in own if exact & pattern == pattern)
-            for pattern in patterns
-        }
+def _pairs_by_pattern(groups: DataFrame, patterns: Sequence[int]) -> dict[int, int]:
+    """The pairs that agree on at least each pattern. This collects one row per pattern."""
+    found = dict(groups.groupBy("pattern").agg(F.sum("pairs")).collect())
+    return {pattern: int(found.get(pattern, 0)) for pattern in patterns}

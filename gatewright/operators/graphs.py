@@ -77,8 +77,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label nodes with ``component``, the smallest node connected to them by edges ``a``–``b``.
 
     A node that is the smallest of its component has no row. Every pass hooks each node onto its
-    smallest neighbour and contracts the resulting trees, which halves the nodes that still have
-    edges at least every second pass.
+    smallest neighbour and merges each resulting tree into one node, which halves the nodes that
+    still have edges at least every second pass.
     """
     labels = edges.selectExpr("a AS node", "a AS component").limit(0)
     edges = _simplified(edges)

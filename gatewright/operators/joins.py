@@ -25,9 +25,15 @@ MAX_SALTS = 32_768
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the files behind ``frame`` put it within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether ``frame`` is known to be within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Spark's estimate discounts dropped columns by guesswork, so the files it reads must fit as well.
+    """
     limit = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    plan = frame._jdf.queryExecution().optimizedPlan()
+    inputs = plan.collectLeaves()
+    input_bytes = sum(int(inputs.apply(position).stats().sizeInBytes()) for position in range(inputs.size()))
+    return max(input_bytes, int(plan.stats().sizeInBytes())) <= limit
 
 
 def null_safe_join(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -70,8 +76,9 @@ def salted_join(
         .selectExpr(*keys, f"least(ceil(_load / {per_slice}), {MAX_SALTS}) AS _salts")
     )
     draw = ", ".join(["spark_partition_id()", *map(quote, spread_by)])
-    dealt = null_safe_join(rows, hot, on, "left").selectExpr("*", f"pmod(xxhash64({draw}), nvl(_salts, 1)) AS _salt")
-    copied = null_safe_join(facts, hot, on, "left").selectExpr("*", "explode(sequence(0L, nvl(_salts, 1) - 1)) AS _salt")
+    one_salt, every_salt = f"pmod(xxhash64({draw}), nvl(_salts, 1))", "explode(sequence(0L, nvl(_salts, 1) - 1))"
+    dealt = null_safe_join(rows, hot, on, "left").selectExpr("*", f"{one_salt} AS _salt")
+    copied = null_safe_join(facts, hot, on, "left").selectExpr("*", f"{every_salt} AS _salt")
     return null_safe_join(dealt.drop("_salts"), copied.drop("_salts"), [*on, "_salt"], how).drop("_salt")
 
 

@@ -2,9 +2,9 @@
 
 ``Window.partitionBy(group)`` sorts each group in one task. Here a large group is first cut into
 slices of consecutive rows, and the window runs per slice. The cuts are rows chosen by a hash of
-their position, about one per ``spark.gatewright.rowsPerSlice``. They follow the data's own
-distribution, whether rows crowd into one account or one second, and are the same in every
-evaluation. Small groups are rarely cut, and a cut never changes a result.
+their position, about one per ``spark.gatewright.rowsPerSlice``, so they follow the data's own
+distribution, whether rows crowd into one account or one second. Small groups are rarely cut, and
+a cut never changes a result.
 
 In all functions ``order`` must be unique within a group.
 """
@@ -13,16 +13,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatewright.operators.joins import null_safe_join
 from gatewright.session import rows_per_slice
 
-# There are at most MAX_CUTS cuts in a table, which bounds both broadcasts below. A table that
-# would draw more gets longer slices instead.
-_SEARCH_STEPS = 17
-MAX_CUTS = 2**_SEARCH_STEPS - 1
+# There are at most MAX_CUTS cuts in a table, which bounds all that is collected or broadcast
+# below. A table that would draw more gets longer slices instead.
+MAX_CUTS = 2**17
 
 _HELPERS = ("_slice", "_ends_slice", "_in_cut_group")
 
@@ -54,19 +54,14 @@ def with_running_max(rows: DataFrame, group: Sequence[str], order: Sequence[str]
 def slice_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``_slice``, the number of the group's cuts that lie before the row."""
     place = f"struct({', '.join(order)})"
-    draw = f"xxhash64({', '.join([*group, *order])})"
-    cuts = (
-        rows.where(f"pmod({draw}, {rows_per_slice(rows.sparkSession)}) = 0")
-        .selectExpr(*group, f"{place} AS _place", f"{draw} AS _draw")
-        .orderBy("_draw", *group, "_place")
-        .limit(MAX_CUTS)
-        .groupBy(*group)
-        .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
-    )
+    cuts, most_per_group = _draw_cuts(rows, group, place)
+    if most_per_group == 0:
+        return rows.selectExpr("*", "0 AS _slice", "false AS _ends_slice", "false AS _in_cut_group")
+
     sliced = null_safe_join(rows, F.broadcast(cuts), group, "left").withColumn("_slice", F.lit(0))
     # A binary search, unrolled because a lambda function would leave generated code and copy the
     # array of cuts for every row.
-    for step in (2**power for power in reversed(range(_SEARCH_STEPS))):
+    for step in (2**power for power in reversed(range(most_per_group.bit_length()))):
         further = f"get(_cuts, _slice + {step - 1}) < {place}"
         sliced = sliced.withColumn("_slice", F.expr(f"if({further}, _slice + {step}, _slice)"))
     # The result leaves through a generator. Catalyst would otherwise trace later joins and filters
@@ -75,6 +70,22 @@ def slice_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
     return sliced.selectExpr(*rows.columns, f"inline(array({found}))")
 
 
+def _draw_cuts(rows: DataFrame, group: Sequence[str], place: str) -> tuple[DataFrame, int]:
+    """Each cut group with the sorted array ``_cuts``, and the length of the longest such array."""
+    draw = f"xxhash64({', '.join(group)}, {place})"
+    cuts = (
+        rows.where(f"pmod({draw}, {rows_per_slice(rows.sparkSession)}) = 0")
+        .selectExpr(*group, f"{place} AS _place", f"{draw} AS _draw")
+        .orderBy("_draw")
+        .limit(MAX_CUTS)
+        .groupBy(*group)
+        .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
+    )
+    drawn = cuts.toArrow()
+    longest = pc.max(pc.list_value_length(drawn["_cuts"])).as_py()
+    return rows.sparkSession.createDataFrame(drawn, cuts.schema), longest or 0
+
+
 def _with_running(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], columns: Sequence[str], aggregate: str, combine: str
 ) -> DataFrame:
@@ -85,7 +96,7 @@ def _with_running(
     across_slices = f"PARTITION BY {', '.join(group)} ORDER BY _slice"
     within_slice = f"PARTITION BY {', '.join(group)}, _slice ORDER BY {', '.join(order)}"
 
-    carried = (
+    one_row_per_slice = (
         sliced.where("_in_cut_group")
         .groupBy(*group, "_slice")
         .agg(*[F.expr(f"{aggregate}({name})").alias(name) for name in columns])
@@ -101,4 +112,5 @@ def _with_running(
         own = f"{aggregate}({name}) OVER ({within_slice} {earlier})"
         results.append(f"{combine.format(own, f'_{name}_carried')} AS {name}_before")
         results.append(f"nvl(_{name}_overall, {aggregate}({name}) OVER ({within_slice} {whole})) AS {name}_overall")
-    return null_safe_join(sliced, F.broadcast(carried), [*group, "_slice"], "left").selectExpr(*rows.columns, *results)
+    joined = null_safe_join(sliced, F.broadcast(one_row_per_slice), [*group, "_slice"], "left")
+    return joined.selectExpr(*rows.columns, *results)

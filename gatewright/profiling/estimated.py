@@ -2,45 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gatewright.functions import sketches
 from gatewright.functions.columns import labelled_rows, labelled_structs, quote
-from gatewright.functions.sketches import distinct_sketch
-
-# A percentile's position is off by at most 1 / PERCENTILE_ACCURACY of the values.
-PERCENTILE_ACCURACY = 10_000
 
 _BUCKETS_PER_COLUMN = 2**14
 
 
 def distinct_estimates(rows: DataFrame, group: str) -> DataFrame:
     """Per group and other column, the exact ``value_count`` and a ``distinct_estimate``."""
-    values = {name: F.col(quote(name)) for name in rows.columns if name != group}
-    summaries = {
-        name: {"value_count": F.count(value), "distinct_estimate": F.hll_sketch_estimate(distinct_sketch(value))}
-        for name, value in values.items()
-    }
-    per_group = rows.groupBy(group).agg(labelled_structs("column_name", summaries).alias("summaries"))
-    return per_group.select(group, F.inline("summaries"))
+    columns = [name for name in rows.columns if name != group]
+    estimates = _sketched(rows, group, columns, sketches.distinct_sketch, sketches.distinct_estimate)
+    return estimates.withColumnRenamed("merged", "distinct_estimate")
 
 
 def percentile_estimates(rows: DataFrame, group: str, columns: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """Per group, column and ``pct`` an ``estimate`` that is one of the values. The columns share a type."""
-    fractions = [percent / 100 for percent in percents]
-    summaries = {
-        name: {"value_count": F.count(name), "estimates": F.percentile_approx(name, fractions, PERCENTILE_ACCURACY)}
-        for name in columns
-    }
-    by_percent = F.map_from_arrays(F.lit(list(percents)), "estimates")
+    quantiles = F.kll_sketch_get_quantile_double("merged", F.lit([percent / 100 for percent in percents]))
+    by_percent = F.map_from_arrays(F.lit(list(percents)), quantiles)
+    return (
+        _sketched(rows, group, columns, sketches.quantile_sketch, sketches.merged_quantile_sketch)
+        .where("value_count > 0")
+        .select("*", F.explode(by_percent).alias("pct", "estimate"))
+        .select(group, "column_name", "pct", "value_count", F.col("estimate").cast(rows.schema[columns[0]].dataType))
+    )
+
+
+def _sketched(
+    rows: DataFrame,
+    group: str,
+    columns: Sequence[str],
+    build: Callable[[Column], Column],
+    merge: Callable[[str], Column],
+) -> DataFrame:
+    """Per group and column its ``value_count`` and its sketches, ``merged``, from one pass over the rows."""
+    values = {name: F.col(quote(name)) for name in columns}
+    summaries = {name: {"value_count": F.count(value), "sketch": build(value)} for name, value in values.items()}
     return (
-        rows.groupBy(group)
+        rows.groupBy(group, sketches.lane())
         .agg(labelled_structs("column_name", summaries).alias("summaries"))
         .select(group, F.inline("summaries"))
-        .select(group, "column_name", "value_count", F.explode(by_percent).alias("pct", "estimate"))
-        .select(group, "column_name", "pct", "value_count", "estimate")
+        .groupBy(group, "column_name")
+        .agg(F.sum("value_count").alias("value_count"), merge("sketch").alias("merged"))
     )
 
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations, permutations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StringType, StructField
 
@@ -14,6 +14,8 @@ from gatewright.functions.text import shape
 from gatewright.operators.frames import small_frame, union_all
 from gatewright.sources.scratch import stage
 
+_MAX_COMPARED_COLUMNS = 63
+
 
 def column_profiles(rows: DataFrame) -> DataFrame:
     """One row per column with its counts, and its spread if fractional or its lengths if text.
@@ -89,3 +91,30 @@ def dependencies(rows: DataFrame) -> DataFrame:
         .fillna(0)
         .withColumn("strength", 1 - F.try_divide("violations", "row_count"))
     )
+
+
+def inclusions(columns: Mapping[str, DataFrame]) -> DataFrame:
+    """For each ordered pair of one-column frames with a common value, how much of the ``child`` the ``parent`` has.
+
+    ``child_values`` and ``shared_values`` count distinct non-null values. Instead of one join per
+    pair, each value is shuffled once to learn in which columns it occurs.
+    """
+    if len(columns) > _MAX_COMPARED_COLUMNS:
+        raise ValueError(f"At most {_MAX_COMPARED_COLUMNS} columns can be compared at once")
+    bits = {name: F.lit(1 << position).cast("long") for position, name in enumerate(columns)}
+    holders = F.array(*[F.when(F.col("bits").bitwiseAND(bit) != 0, name) for name, bit in bits.items()])
+    return (
+        union_all(rows.toDF("value").dropna().withColumn("bits", bits[name]) for name, rows in columns.items())
+        .groupBy("value")
+        .agg(F.bit_or("bits").alias("bits"))
+        .groupBy("bits")
+        .count()
+        .select("count", F.array_compact(holders).alias("holders"))
+        .select("*", F.explode("holders").alias("child"))
+        .select("*", F.explode("holders").alias("parent"))
+        .groupBy("child", "parent")
+        .agg(F.sum("count").alias("shared_values"))
+        .withColumn("child_values", F.max("shared_values").over(Window.partitionBy("child")))
+        .where("child != parent")
+        .selectExpr("child", "parent", "child_values", "shared_values", "shared_values / child_values AS coverage")
+    )

@@ -5,9 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gatewright.profiling.estimated import distinct_estimates, frequent_values, percentile_estimates
-from gatewright.profiling.exact import column_profiles, dependencies, value_shapes
+from gatewright.profiling.exact import column_profiles, dependencies, inclusions, value_shapes
 from gatewright.sources.folder import DataFolder
 
+ID_COLUMNS = {
+    "staging_payments": ("record_id", "load_id", "account_id"),
+    "load_manifests": ("load_id",),
+    "accounts": ("account_id", "parent_id"),
+    "account_terms": ("account_id",),
+    "reviews": ("record_id",),
+}
+
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact counts, spreads and lengths for every column of the payments."""
@@ -26,6 +34,14 @@ def profile_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return dependencies(people.select("email", "phone", "age", "country", "address.city", "address.postal_code"))
 
 
+def profile_inclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which id columns lie almost wholly within another, as the basis for rules that look values up."""
+    data = DataFolder(spark, data_dir)
+    return inclusions(
+        {f"{table}.{column}": data[table].select(column) for table, columns in ID_COLUMNS.items() for column in columns}
+    )
+
+
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roughly how many distinct values each payment column has per feed."""
     return distinct_estimates(DataFolder(spark, data_dir)["staging_payments"], "feed")

@@ -41,6 +41,19 @@ DEPENDENCIES = f"""
     FROM (SELECT determinant, dependent, value, sum(n) AS n, max(n) AS most FROM value_pairs GROUP BY ALL)
     GROUP BY 1, 2"""
 
+INCLUSIONS = """
+    WITH ids AS (
+        SELECT *, count(*) OVER (PARTITION BY name) AS n
+        FROM (SELECT 'staging_payments.' || name AS name, id
+              FROM staging_payments UNPIVOT (id FOR name IN (record_id, load_id, account_id))
+              UNION SELECT 'accounts.' || name, id FROM accounts UNPIVOT (id FOR name IN (account_id, parent_id))
+              UNION SELECT 'load_manifests.load_id', load_id FROM load_manifests
+              UNION SELECT 'account_terms.account_id', account_id FROM account_terms
+              UNION SELECT 'reviews.record_id', record_id FROM reviews))
+    SELECT c.name AS child, p.name AS parent, c.n AS child_values, count(*) AS shared_values, count(*) / c.n AS coverage
+    FROM ids c JOIN ids p ON c.id = p.id AND c.name <> p.name
+    GROUP BY 1, 2, 3"""
+
 EXACT_DISTINCT_COUNTS = """
     SELECT feed, column_name, count(value) AS value_count, count(DISTINCT value) AS distinct_count
     FROM (SELECT COLUMNS(*)::VARCHAR FROM staging_payments)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 ROWS_PER_SLICE = "spark.gatewright.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 50_000
 
+BYTES_PER_BATCH = "spark.gatewright.bytesPerBatch"
+DEFAULT_BYTES_PER_BATCH = 4 * 2**30
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -19,11 +23,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Above 2000 partitions Spark averages shuffle block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # No row is too late for the streaming jobs, so their state must be able to outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Where a partition's keys prove small, hash them instead of sorting the wide rows they route.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 
@@ -33,6 +34,24 @@ def build_session(app_name: str = "gatewright", settings: Mapping[str, str] | No
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those ``defaults`` that the session has not set itself."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def rows_per_slice(spark: SparkSession) -> int:
     """How many rows of one key a task takes before joins and windows split that key."""
     return int(spark.conf.get(ROWS_PER_SLICE, str(DEFAULT_ROWS_PER_SLICE)))
+
+
+def bytes_per_batch(spark: SparkSession) -> int:
+    """How many bytes of new files a stream takes into one micro-batch, however large its backlog."""
+    return int(spark.conf.get(BYTES_PER_BATCH, str(DEFAULT_BYTES_PER_BATCH)))

@@ -8,6 +8,7 @@ from gatewright.operators.dedup import one_row_per_key
 from gatewright.plans.checks import KEY
 from gatewright.plans.rules import RuleSet, load_rules, rule_sets_for
 from gatewright.plans.verdicts import judge_keys
+from gatewright.session import bytes_per_batch
 from gatewright.sources.journal import Journal
 from gatewright.sources.storage import StoragePath
 from gatewright.sources.tables import FolderTable
@@ -64,6 +65,11 @@ class DataFolder:
     def __contains__(self, name: str) -> bool:
         return self.location(name).exists()
 
+    def stream(self, name: str) -> DataFrame:
+        """Follow a table's folder as files are added, in micro-batches of bounded size."""
+        reader = self.spark.readStream.schema(LAYOUTS[name]).option("maxBytesPerTrigger", bytes_per_batch(self.spark))
+        return reader.parquet(str(self.location(name)))
+
     def rules(self, rule_set: str) -> RuleSet:
         """The active, catalogued rules of one rule set."""
         return load_rules(self["check_rules"], self["check_catalog"], rule_set)

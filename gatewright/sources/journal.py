@@ -35,6 +35,7 @@ class Journal:
             raise RuntimeError(f"{self._folder} holds an unfinished rewrite; call recover() before reading its tables")
         tables = []
         for position, (table, rows) in enumerate(changes):
+            table.require_replaceable()
             self._draft(position).replace(rows)
             layout = rows.schema.toDDL()
             tables.append({"path": table.name, "format": table.file_format, "by": table.partition_by, "layout": layout})

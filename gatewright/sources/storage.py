@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
@@ -33,12 +34,16 @@ class StoragePath:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
-    def child_names(self) -> list[str]:
-        """The sorted names directly below this folder; none if it is missing."""
+    def children(self) -> Iterator[str]:
+        """The names directly below this folder, fetched as they are needed; none if it is missing."""
         file_system, path = self._resolve()
-        if not file_system.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+        if file_system.exists(path):
+            listing = file_system.listStatusIterator(path)
+            while listing.hasNext():
+                yield listing.next().getPath().getName()
+
+    def child_names(self) -> list[str]:
+        return sorted(self.children())
 
     def read_text(self) -> str:
         file_system, path = self._resolve()

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,8 @@ from gatewright.sources.storage import StoragePath
 
 logger = logging.getLogger(__name__)
 
+_NAMES_INSPECTED = 100
+
 
 def conform(rows: DataFrame, layout: StructType, *, fill_absent: bool = False) -> DataFrame:
     """Give ``rows`` a table's column order, spelling and types, matching columns by name.
@@ -68,7 +72,7 @@ class FolderTable(Table):
         self._written_layout: StructType | None = None
 
     def exists(self) -> bool:
-        return any(not name.startswith(("_", ".")) for name in self.path.child_names())
+        return any(self._visible_names())
 
     def read(self, layout: StructType | str | None = None) -> DataFrame:
         """Read the table. One without files reads as empty if its layout is given or was just written."""
@@ -79,8 +83,16 @@ class FolderTable(Table):
         return spark.read.load(self.name, format=self.file_format, schema=layout)
 
     def replace(self, rows: DataFrame) -> None:
+        self.require_replaceable()
         self._write(rows, "overwrite")
 
+    def require_replaceable(self) -> None:
+        """Refuse a folder that Spark did not write, since replacing empties whatever it is pointed at."""
+        partition_prefix = (f"{self.partition_by}=",) if self.partition_by else ()
+        for name in islice(self._visible_names(), _NAMES_INSPECTED):
+            if not name.startswith(("part-", *partition_prefix)):
+                raise FileExistsError(f"{self.name} holds {name!r}, so it is not a table that may be replaced")
+
     def append(self, rows: DataFrame) -> None:
         self._write(conform(rows, self.read().schema, fill_absent=True) if self.exists() else rows, "append")
 
@@ -90,6 +102,9 @@ class FolderTable(Table):
             raise ValueError(f"{self.name} is not partitioned")
         return FolderTable(self.path / f"{self.partition_by}={value}", file_format=self.file_format)
 
+    def _visible_names(self) -> Iterator[str]:
+        return (name for name in self.path.children() if not name.startswith(("_", ".")))
+
     def _write(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.option("partitionOverwriteMode", "static")
         writer.save(self.name, format=self.file_format, mode=mode, partitionBy=self.partition_by)

@@ -1,6 +1,6 @@
 """The gate and its monitors on Structured Streaming.
 
 Each job keeps its checkpoint and its tables in one folder, and resumes from there when it is
-started again. No job sets a watermark, because no row may ever be dropped for being late; run
-them with the RocksDB state store, as ``build_session`` does.
+started again. No job sets a watermark, because no row may ever be dropped for being late, so
+their state is kept on disk, in RocksDB.
 """

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gatewright.operators.dedup import one_row_per_key
+from gatewright.session import default_settings
 from gatewright.sources.storage import StoragePath
 from gatewright.sources.tables import FolderTable
 
@@ -17,6 +18,14 @@ MICRO_BATCH = "micro_batch"
 
 _SLOT = "slot"
 
+# No row is too late for these jobs, so their state must be able to outgrow the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob:
     """A streaming job in ``folder``.
@@ -32,7 +41,8 @@ class StreamJob:
     def _start(self, changes: DataFrame, store: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Hand each micro-batch's new or changed rows to ``store``, which must be safe to repeat."""
         writer = changes.writeStream.outputMode("update").foreachBatch(store).trigger(**self._trigger)
-        return writer.option("checkpointLocation", str(self.folder / "checkpoint")).start()
+        with default_settings(changes.sparkSession, _STATE_ON_DISK):
+            return writer.option("checkpointLocation", str(self.folder / "checkpoint")).start()
 
 
 class UpsertTable:

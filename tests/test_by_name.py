@@ -89,7 +89,7 @@ def test_database_targets_keep_their_definition(spark, in_database):
     execute(in_database, "INSERT INTO bad (record_id) VALUES (-1)")
     execute(in_database, "CREATE TABLE audit (log_id INT GENERATED ALWAYS AS IDENTITY, status CHAR(4), check_id INT)")
 
-    gate_tables(spark, schema="APP", database=in_database.database, split_by='"record_id"', **NAMES)
+    gate_tables(spark, schema="APP", database=in_database.database, split_by="record_id", **NAMES)
     assert rows_of(in_database["bad"], "record_id", "note") == [(key, "kept") for key in QUARANTINED_KEYS]
     assert values_of(in_database["good"], "record_id") == PASSED_KEYS
 
@@ -111,7 +111,7 @@ def test_a_database_source_with_a_lookup_can_be_published_to_the_catalog(spark,
 
 def test_a_split_read_is_parallel_and_returns_every_row_unchanged(spark, in_database):
     rows = [(None, None), (-5, ""), (0, "a"), (0, "a "), (7, "A"), (900, "é")]
-    table = in_database.table("texts", split_by='"id"')
+    table = in_database.table("texts", split_by="id")
     table.replace(small_frame(spark, rows, "id INT, text STRING"))
     assert table.read().rdd.getNumPartitions() == 3
     assert rows_of(table.snapshot()) == rows

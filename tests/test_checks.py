@@ -4,7 +4,10 @@ import math
 from datetime import date, timedelta
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from gatewright.checks import jobs as checks
+from gatewright.checks.reconcile import checksum_comparison
 from gatewright.monitors import jobs as monitors
 from gatewright.operators.frames import small_frame
 from gatewright.profiling.exact import column_profiles, dependencies
@@ -40,7 +43,8 @@ def test_range_bounds_are_inclusive_and_nan_is_its_own_reason(spark, tmp_path):
 def test_dates_must_be_strict_and_on_the_calendar(spark, tmp_path):
     valid = ["2024-02-29", "0001-01-01", "9999-12-31", "1582-10-10", None]
     reasons = dict.fromkeys(["1900-02-29", "0000-01-01", "2024-13-01", "2024-04-31"], "no_such_day")
-    reasons |= dict.fromkeys(["", "2024-1-05", "2024-01-05\n", " 2024-01-05", "2024-01-0\N{THAI DIGIT FIVE}"], "bad_format")
+    misshapen = ["", "2024-1-05", "2024-01-05\n", " 2024-01-05", "2024-01-0\N{THAI DIGIT FIVE}"]
+    reasons |= dict.fromkeys(misshapen, "bad_format")
     data_dir = payments_folder(spark, tmp_path, [{"value_date": text} for text in [*valid, *reasons]])
     assert dict(rows_of(checks.check_date_text(spark, data_dir), "value_date", "reason")) == reasons
 
@@ -110,14 +114,27 @@ def test_the_rolling_day_includes_its_end_but_not_its_start(spark, tmp_path):
 
 
 def test_a_double_posting_is_at_most_a_minute_later_in_any_session_time_zone(spark, tmp_path):
-    skipped_by_summer_time = at("2024-03-31 01:59:30")
+    # Clocks in Berlin jump from 02:00 to 03:00 thirty seconds later.
+    start = at("2024-03-31 01:59:30")
     offsets = [0, 0, 60, 120.000001, 179.9, 3660]
-    rows = [{"record_id": n, "event_time": skipped_by_summer_time + timedelta(seconds=s)} for n, s in enumerate(offsets)]
+    rows = [{"record_id": n, "event_time": start + timedelta(seconds=s)} for n, s in enumerate(offsets)]
     data_dir = payments_folder(spark, tmp_path, rows, account_id=1, currency="USD", amount=Decimal(5))
     with settings(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
         assert rows_of(checks.check_double_posting(spark, data_dir)) == [(1, 1, 0, 0), (2, 1, 1, 60), (4, 1, 3, 59)]
 
 
+def test_checksums_ignore_order_but_notice_any_other_difference(spark):
+    source = [("reordered", 1, 2), ("reordered", 3, 4), ("moved", 1, None), *[("swapped", 1, 1)] * 2, ("lost", 1, 1)]
+    target = [("reordered", 3, 4), ("reordered", 1, 2), ("moved", None, 1), *[("swapped", 2, 2)] * 2]
+    sides = [small_frame(spark, rows, "fault STRING, a INT, b INT") for rows in (source, target)]
+    assert rows_of(checksum_comparison(*sides, {"fault": F.col("fault")})) == [
+        ("lost", 1, 0, False),
+        ("moved", 1, 1, False),
+        ("reordered", 2, 2, True),
+        ("swapped", 2, 2, False),
+    ]
+
+
 def test_a_feed_is_only_stale_or_late_beyond_the_limit(spark, tmp_path):
     rows = [
         {"feed": "a", "loaded_at": NOON, "event_time": NOON - timedelta(hours=24)},

@@ -90,7 +90,11 @@ def test_rows_without_a_key_are_one_record_and_are_never_lost(spark, rules, eith
 
 def test_any_schema_passes_through_under_any_key(spark, targets):
     layout = "`the.key` STRING, record_id INT, price DECIMAL(9,3), tags ARRAY<STRING>, notes MAP<STRING,INT>"
-    rows = [("a", 1, Decimal("1.500"), ["x", None], {"k": 1}), ("A", 1, None, None, None), ("a ", 1, Decimal(2), [], {})]
+    rows = [
+        ("a", 1, Decimal("1.500"), ["x", None], {"k": 1}),
+        ("A", 1, None, None, None),
+        ("a ", 1, Decimal(2), [], {}),
+    ]
     source = small_frame(spark, rows, layout)
     run_gate(source, RuleSet([standard_rule(1, "not_null", "price")]), targets, key="the.key", dedup=True)
     assert FolderTable(targets.passed.path).read().schema == source.schema
@@ -166,10 +170,11 @@ def test_an_interrupted_run_logs_nothing_and_can_be_restarted_under_its_id(spark
         run_gate(people(spark), rules, replace(targets, quarantine=BrokenTable(targets.quarantine.path)), batch_id=42)
     assert targets.passed.exists() and not targets.log.exists()
 
-    run_gate(people(spark), rules, targets, batch_id=42)
+    restarted = run_gate(people(spark), rules, targets, batch_id=42)
+    assert restarted.summary() == {"batch_id": 42, "passed": 7, "quarantined": 3}
     files = targets.passed.path.child_names()
-    again = run_gate(people(spark), rules, targets, batch_id=42)
-    assert again.summary() == {"batch_id": 42, "passed": 7, "quarantined": 3}
+    again = run_gate(people(spark).limit(0), rules, targets, batch_id=42)
+    assert again.summary() == {"batch_id": 42, "passed": None, "quarantined": None}
     assert targets.passed.path.child_names() == files
     assert (keys_in(targets.passed), keys_in(targets.quarantine)) == (PASSED_KEYS, QUARANTINED_KEYS)
     assert values_of(targets.log.read(), "batch_id") == [42] * 6

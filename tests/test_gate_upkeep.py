@@ -64,7 +64,8 @@ def test_increments_move_earlier_rows_and_survive_an_interruption(spark, folder,
 def test_a_merge_takes_only_newer_records_and_loses_nothing_if_interrupted(spark, folder, monkeypatch):
     master = FolderTable(folder / "master")
     master.replace(small_frame(spark, [(key, 10, DAY_2) for key in (1, 2, 3, 4)], LAYOUT))
-    records = small_frame(spark, [(1, 0, DAY_1), (2, 0, DAY_2), (3, None, DAY_3), (5, 0, DAY_1), (None, 0, DAY_3)], LAYOUT)
+    arrivals = [(1, 0, DAY_1), (2, 0, DAY_2), (3, None, DAY_3), (5, 0, DAY_1), (None, 0, DAY_3)]
+    records = small_frame(spark, arrivals, LAYOUT)
     interrupt_writing(monkeypatch, "master")
     with pytest.raises(Interrupted):
         merge_newer(master, records)

@@ -17,6 +17,7 @@ from tests.support import assert_matches_sql, duckdb_over
 
 EXPECTED = {
     "gate_keep_duplicates": gate.ROUTED_PAYMENTS,
+    "reconcile_gate_outputs": gate.RECONCILED_OUTPUTS,
     "gate_dedup_first": gate.ROUTED_NEWEST_PEOPLE,
     "gate_orders": gate.ORDER_GRADES,
     "gate_rerun": gate.TARGETS_AFTER_EACH_RUN,
@@ -26,6 +27,7 @@ EXPECTED = {
     "gate_daily_backfill": gate.DAILY_OUTPUT_COUNTS,
     "gate_incremental": gate.INCREMENTALLY_ROUTED_PAYMENTS,
     "quarantine_reprocess": gate.REPROCESSED_PEOPLE,
+    "correction_preflight": gate.CORRECTION_EFFECTS,
     "quarantine_with_reasons": gate.QUARANTINE_REASONS,
     "cascade_quarantine": gate.CASCADED_ACCOUNTS,
     "key_verdicts": gate.PAYMENT_VERDICTS,
@@ -50,6 +52,7 @@ EXPECTED = {
     "write_split_tables": gate.ROUTED_ORDERS,
     "rule_overlap": insights.RULE_OVERLAP,
     "rule_sole_cause": insights.SOLE_CAUSES,
+    "rule_review_precision": insights.RULE_PRECISION,
     "rule_change_impact": insights.RULE_CHANGE_IMPACT,
     "dedup_mode_differences": insights.DEDUP_IMPACT,
     "segment_scorecard": insights.SEGMENT_SCORECARD,
@@ -67,6 +70,7 @@ EXPECTED = {
     "check_unique": checks.SHARED_EMAILS,
     "check_composite_unique": checks.REPEATED_LINE_NUMBERS,
     "duplicate_key_conflicts": checks.VERSION_CONFLICTS,
+    "check_key_spelling": checks.KEY_SPELLINGS,
     "check_referential": checks.ORPHANS,
     "check_functional_dependency": checks.MINORITY_CITIES,
     "check_hierarchy": checks.ACCOUNT_CHAINS,
@@ -85,6 +89,7 @@ EXPECTED = {
     "profile_columns": profiling.COLUMN_PROFILES,
     "profile_value_shapes": profiling.VALUE_SHAPES,
     "profile_dependencies": profiling.DEPENDENCIES,
+    "profile_inclusions": profiling.INCLUSIONS,
     "approx_heavy_hitters": profiling.FREQUENT_VALUES,
     "audit_batch_scorecard": audit.BATCH_SCORECARD,
     "audit_latest_status": audit.LATEST_STATUS,

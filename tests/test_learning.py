@@ -15,7 +15,7 @@ from tests.support import at, data_folder, duckdb_over, rows_of, sorted_rows, st
 @pytest.fixture(scope="module")
 def triage(spark, sample_dir, tmp_path_factory):
     output_dir = tmp_path_factory.mktemp("triage")
-    return rows_of(learn_review_triage(spark, sample_dir, str(output_dir))), output_dir / "risk_model"
+    return rows_of(learn_review_triage(spark, sample_dir, str(output_dir))), max((output_dir / "risk_models").iterdir())
 
 
 def test_risk_ranks_held_out_rejections_higher(sample_dir, triage):
@@ -62,7 +62,8 @@ def test_suggested_rules_are_inactive_and_once_adopted_find_the_predicted_failur
 
 
 def test_a_column_without_training_values_gets_no_suggestion(spark, tiny_dir, tmp_path):
-    rows = [{"fee": Decimal(1)}, {"loaded_at": at("2024-03-01"), "amount": Decimal(2), "status": "new", "feed": "other"}]
+    held_out = {"loaded_at": at("2024-03-01"), "amount": Decimal(2), "status": "new", "feed": "other"}
+    rows = [{"fee": Decimal(1)}, held_out]
     catalog = DataFolder(spark, tiny_dir)["check_catalog"]
     data_dir = data_folder(tmp_path, staging_payments=staged(spark, "staging_payments", rows), check_catalog=catalog)
     assert rows_of(learn_rules_from_history(spark, data_dir)) == [

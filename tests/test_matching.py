@@ -83,5 +83,6 @@ def test_planted_duplicates_are_found_without_labels_and_namesakes_are_not(spark
     assert correct >= 0.95 * 200 and correct >= 0.95 * len(flagged)
     assert matches.where("NOT is_duplicate").count() > 50
 
-    weights = dict(rows_of(spark.read.parquet(str(tmp_path / "out" / "match_weights")), "field_name", "agreement_weight"))
+    stored = spark.read.parquet(str(tmp_path / "out" / "match_weights"))
+    weights = dict(rows_of(stored, "field_name", "agreement_weight"))
     assert weights["email"] > weights["family_name"] > weights["country"] > 0

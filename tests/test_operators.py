@@ -51,7 +51,7 @@ def test_the_survivor_of_a_key_is_one_whole_row(spark, events):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_equals_a_plain_null_safe_join(spark, events, either_size, how):
     rows = small_frame(spark, events, LAYOUT)
-    facts = small_frame(spark, [("hot", 1), ("hot", 2), (None, 3), ("single", 4), ("unused", 5)], "grp STRING, fact INT")
+    facts = small_frame(spark, [("hot", 1), ("hot", 2), (None, 3), ("single", 4), ("spare", 5)], "grp STRING, fact INT")
     plain = rows.join(facts, rows["grp"].eqNullSafe(facts["grp"]), how).drop(facts["grp"])
     assert rows_of(joins.lookup(rows, facts, ["grp"], how)) == rows_of(plain)
 

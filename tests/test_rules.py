@@ -73,5 +73,6 @@ def test_preflight_tells_each_state(spark):
 
 def test_preflight_shows_the_sql_of_the_loaded_rules(spark, tiny_dir):
     data = DataFolder(spark, tiny_dir)
-    ready = preflight(data["check_rules"], data["check_catalog"]).where("rule_set = 'payments' AND rule_state = 'ready'")
-    assert rows_of(ready, "rule_id", "filled_sql") == [(rule.rule_id, rule.sql(SOURCE)) for rule in data.rules("payments")]
+    findings = preflight(data["check_rules"], data["check_catalog"])
+    ready = rows_of(findings.where("rule_set = 'payments' AND rule_state = 'ready'"), "rule_id", "filled_sql")
+    assert ready == [(rule.rule_id, rule.sql(SOURCE)) for rule in data.rules("payments")]

@@ -2,6 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from gatewright import FolderTable
 from gatewright.sources.scratch import SHARED_FOLDER, shared_folder, stage
 
 
@@ -37,3 +38,11 @@ def test_existing_paths_are_neither_overwritten_nor_marked_for_removal(folder):
 def test_a_name_from_data_stays_inside_its_folder(folder, name):
     child = str(folder.named_after(name)).removeprefix(f"{folder}/")
     assert child and not set(child) & set("/.*")
+
+
+@pytest.mark.parametrize("name", ["thesis.txt", "orders.parquet", "day=1"])
+def test_a_folder_with_other_content_is_not_replaced(spark, folder, name):
+    (folder / name).create_text("")
+    with pytest.raises(FileExistsError, match=name):
+        FolderTable(folder).replace(spark.range(1))
+    assert (folder / name).exists()

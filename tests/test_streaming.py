@@ -60,7 +60,8 @@ def test_rows_are_routed_once_despite_redelivery_and_a_crash_between_writes(fold
 
 
 def test_a_late_bad_version_changes_a_verdict_and_a_repeated_batch_counts_once(folder, inbox, monkeypatch):
-    LiveVerdicts(folder).start(inbox.after((1, "a", 1, NEW), (2, None, 200, NEW), (3, "c", 1, NEW)), RULES).awaitTermination()
+    first = inbox.after((1, "a", 1, NEW), (2, None, 200, NEW), (3, "c", 1, NEW))
+    LiveVerdicts(folder).start(first, RULES).awaitTermination()
     interrupt_writing(monkeypatch, "changes-2")
     with pytest.raises(StreamingQueryException):
         LiveVerdicts(folder).start(inbox.after((4, "a", None, OLD), (4, "a", None, OLD)), RULES).awaitTermination()
@@ -76,7 +77,8 @@ def test_late_rows_correct_a_days_grade(folder, inbox):
     job = DailyGrades(folder)
     job.start(inbox.after((1, "a", None, OLD), (2, "z", 1, NEW)), RULES, "loaded_at").awaitTermination()
     assert rows_of(job.read())[0] == (date(1970, 1, 1), 1, 1, 1, "FAIL")
-    job.start(inbox.after((3, "a", None, OLD), (4, "b", 1, OLD), (5, None, 1, OLD)), RULES, "loaded_at").awaitTermination()
+    late = inbox.after((3, "a", None, OLD), (4, "b", 1, OLD), (5, None, 1, OLD))
+    job.start(late, RULES, "loaded_at").awaitTermination()
     assert rows_of(job.read()) == [
         (date(1970, 1, 1), 1, 3, 1, "PASS"),
         (date(1970, 1, 1), 2, 3, 0, "PASS"),

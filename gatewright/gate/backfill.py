@@ -68,7 +68,8 @@ class DailyGate:
         with split_by_keys(dated, bad_keys, load=verdicts.withColumnRenamed("row_count", "_load")) as halves:
             for table, rows in zip((self.targets.passed, self.targets.quarantine), halves, strict=True):
                 if only_day is None:
-                    table.replace(rows)
+                    # Otherwise every task would write a small file for every day. Spark splits large days.
+                    table.replace(rows.hint("rebalance", LOAD_DAY))
                 else:
                     table.partition(only_day).replace(rows.drop(LOAD_DAY))
 

@@ -14,6 +14,7 @@ from gatewright.functions.times import instant
 from gatewright.gate.targets import Targets
 from gatewright.sources.tables import Table
 
+# The columns of an audit row, in the order of a newly created log.
 AUDIT_FIELDS = (
     "batch_id",
     "check_id",

@@ -13,7 +13,7 @@ from gatewright.operators.joins import null_safe_join
 from gatewright.plans.checks import KEY
 from gatewright.plans.mask import FailureMask
 from gatewright.plans.rules import RuleSet
-from gatewright.plans.verdicts import grade, tally, verdict_counts
+from gatewright.plans.verdicts import VERDICTS, grade, tally
 from gatewright.sources.scratch import stage
 
 
@@ -26,11 +26,16 @@ def scorecard(source: DataFrame, verdicts: DataFrame, dimensions: Mapping[str, C
     names = list(dimensions)
     choices = [(F.col(name), F.lit(None).alias(name)) for name in names]
     levels = F.array(*[F.struct(*level) for level in product(*choices)])
-    occurrences = source.select(KEY, *named(dimensions)).select(KEY, F.inline(levels)).distinct()
+    occurrences = source.select(KEY, *named(dimensions)).distinct()
+    # Only a key with several rows can reach a subtotal twice. The others are simply added up.
+    recurring_key = F.when(F.col("row_count") > 1, F.struct(KEY)).alias("recurring_key")
     return (
-        null_safe_join(occurrences, verdicts.select(KEY, "verdict"), [KEY])
+        null_safe_join(occurrences, verdicts, [KEY])
+        .select(recurring_key, "verdict", F.inline(levels))
+        .groupBy(*names, "verdict", "recurring_key")
+        .agg(F.expr("if(recurring_key IS NULL, count(*), 1)").alias("keys"))
         .groupBy(*names)
-        .agg(*verdict_counts())
+        .agg(*[F.expr(f"sum(if(verdict = '{verdict}', keys, 0))").alias(verdict) for verdict in VERDICTS])
         .withColumn("pass_share", F.expr("(soft_only + clean) / (quarantined + soft_only + clean)"))
     )
 

@@ -84,15 +84,11 @@ def failed_rules(verdicts: DataFrame, rules: RuleSet) -> DataFrame:
     )
 
 
-def verdict_counts() -> list[Column]:
-    """Aggregates named after the three verdicts, which count them."""
-    return [F.expr(f"count_if(verdict = '{verdict}')").alias(verdict) for verdict in VERDICTS]
-
-
 def tally(verdicts: DataFrame, rules: RuleSet, by: Sequence[str] = ()) -> DataFrame:
     """Per group ``total_rows``, the number of each verdict, and ``failure_counts``, one per rule."""
+    verdict_counts = [F.expr(f"count_if(verdict = '{verdict}')").alias(verdict) for verdict in VERDICTS]
     failure_counts = F.expr(FailureMask(rules).failure_counts()).alias("failure_counts")
-    return verdicts.groupBy(*by).agg(F.count("*").alias("total_rows"), *verdict_counts(), failure_counts)
+    return verdicts.groupBy(*by).agg(F.count("*").alias("total_rows"), *verdict_counts, failure_counts)
 
 
 def rule_details(rules: RuleSet) -> Column:

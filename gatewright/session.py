@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run compiles more plans than the default keeps, and the next source or batch needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Check templates join on whatever their authors chose, so Spark must be free to split them.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -1,9 +1,11 @@
-"""What all streaming jobs share: how they start, and a table they can upsert into."""
+"""What all streaming jobs share: how they start, drop repeats and upsert."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -45,6 +47,23 @@ class StreamJob:
             return writer.option("checkpointLocation", str(self.folder / "checkpoint")).start()
 
 
+def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The first row of each key that the stream ever delivers.
+
+    On a stream ``dropDuplicates`` shuffles every row, so all copies of one row would meet in one
+    task. They are therefore thinned out within each Arrow batch first.
+    """
+    key = list(key)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(key)).append_column("_row", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])["_row_min"]
+            yield batch if len(firsts) == len(batch) else batch.take(firsts.combine_chunks())
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(key)
+
+
 class UpsertTable:
     """A keyed table on plain files, whose upserts cost as much as the change and not as the table.
 

@@ -10,7 +10,7 @@ from gatewright.checks.reconcile import MANIFEST_ORDER
 from gatewright.functions.columns import first_label
 from gatewright.operators.frames import union_all
 from gatewright.sources.storage import StoragePath
-from gatewright.streaming.base import StreamJob, UpsertTable
+from gatewright.streaming.base import StreamJob, UpsertTable, first_arrivals
 
 
 class LoadTracker(StreamJob):
@@ -25,7 +25,7 @@ class LoadTracker(StreamJob):
         self._states = UpsertTable(folder / "loads", ["load_id"])
 
     def start(self, rows: DataFrame, manifests: DataFrame) -> StreamingQuery:
-        arrivals = rows.select("load_id", "ingest_id").dropDuplicates()
+        arrivals = first_arrivals(rows.select("load_id", "ingest_id"), ["ingest_id"])
         declarations = manifests.select("load_id", F.struct(*MANIFEST_ORDER, "declared_rows").alias("manifest"))
         declared, received = F.col("declared_rows"), F.col("received_rows")
         state = first_label(

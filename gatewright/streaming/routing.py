@@ -18,7 +18,7 @@ from gatewright.plans.rules import RuleSet
 from gatewright.plans.verdicts import grade, judge_rows, merge_verdicts, tally
 from gatewright.sources.storage import StoragePath
 from gatewright.sources.tables import FolderTable
-from gatewright.streaming.base import MICRO_BATCH, StreamJob, UpsertTable
+from gatewright.streaming.base import MICRO_BATCH, StreamJob, UpsertTable, first_arrivals
 
 
 class RowGate(StreamJob):
@@ -42,7 +42,7 @@ class RowGate(StreamJob):
                 share = (time.monotonic() - started) / max(len(rules), 1)
                 self.targets.log.partition(micro_batch).replace(audit_rows(grades, Batch(), self.targets, share))
 
-        return self._start(rows.dropDuplicates([row_id]), store)
+        return self._start(first_arrivals(rows, [row_id]), store)
 
     def read(self) -> DataFrame:
         return self.targets.read_outputs().drop(MICRO_BATCH)

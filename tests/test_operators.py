@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import statistics
 from collections import defaultdict
 from fractions import Fraction
@@ -67,7 +68,8 @@ def test_only_facts_that_prove_small_are_broadcast(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
         few = joins.lookup(rows, rows.groupBy("grp").count(), ["grp"]).where("id + count < 0")
         assert "Exchange hashpartitioning" not in final_plan(few)
-        assert "SortMergeJoin" in final_plan(joins.lookup(rows, rows.select("id"), ["id"]).groupBy().count())
+        many = joins.lookup(rows, rows.select("id"), ["id"]).groupBy().count()
+        assert re.search(r"ShuffledHashJoin \[.*_salt", final_plan(many))
 
 
 def test_salting_spreads_even_exact_copies(spark):

@@ -4,13 +4,25 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gatewright import CheckError, RuleSet
+from gatewright.cli import main
 from gatewright.operators.frames import small_frame
+from gatewright.session import BYTES_PER_BATCH
 from gatewright.streaming.alerts import AlertBundler
-from gatewright.streaming.base import UpsertTable
+from gatewright.streaming.base import UpsertTable, first_arrivals
 from gatewright.streaming.loads import LoadTracker
 from gatewright.streaming.routing import GoodVersions, RowGate
 from gatewright.streaming.verdicts import DailyGrades, LiveVerdicts
-from tests.support import at, custom_rules, interrupt_writing, rows_of, standard_rule, values_of
+from tests.support import (
+    at,
+    custom_rules,
+    interrupt_writing,
+    rows_of,
+    settings,
+    staged,
+    standard_rule,
+    table,
+    values_of,
+)
 
 ROWS = "ingest_id INT, record_id STRING, age INT, loaded_at TIMESTAMP_NTZ"
 RULES = RuleSet(
@@ -122,6 +134,30 @@ def test_a_late_failure_joins_two_alerts_into_one(folder):
     ]
 
 
+def test_copies_of_a_row_are_thinned_out_before_they_reach_the_state(folder, inbox):
+    copies = inbox.after(*[(1, None, 1, NEW)] * 5000, (2, None, 1, NEW), (None, "a", 1, NEW))
+    writer = first_arrivals(copies, ["ingest_id", "record_id"]).writeStream.format("noop").trigger(availableNow=True)
+    query = writer.option("checkpointLocation", str(folder / "checkpoint")).start()
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.customMetrics["numDroppedDuplicateRows"]) == (3, 0)
+
+
+def test_the_command_works_off_a_backlog_in_bounded_batches(spark, folder):
+    for ingest_id in (1, 2, 1):
+        delivery = staged(spark, "staging_payments", [{"ingest_id": ingest_id}])
+        delivery.write.parquet(str(folder / "staging_payments.parquet"), mode="append")
+    manifest = table(spark, "load_manifests", [{"manifest_id": 1, "load_id": 1, "sent_at": NEW, "declared_rows": 2}])
+    manifest.write.parquet(str(folder / "load_manifests.parquet"))
+
+    command = ["stream", "stream_load_completeness", "--data-dir", str(folder), "--output-dir", str(folder / "out")]
+    with settings(spark, {BYTES_PER_BATCH: "1"}):
+        assert main(command, spark) == 0
+    assert rows_of(LoadTracker(folder / "out").read()) == [(1, 2, 2, "complete")]
+    assert (folder / "out" / "checkpoint" / "commits" / "2").exists()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_a_rule_that_needs_a_subquery_is_refused_ahead_of_streaming_state(folder, inbox):
     rules = custom_rules("SELECT record_id FROM (SELECT * FROM {table_name}) WHERE age > 1", row_level=True)
     with pytest.raises(CheckError, match="on a stream"):

@@ -78,7 +78,8 @@ def test_the_splittable_forms_of_the_standard_joins_find_the_same_keys(spark):
 
 @pytest.mark.parametrize("rule", JOINING_RULES, ids=lambda rule: str(rule.check_id))
 def test_spark_can_split_a_hot_value_in_the_standard_joins(spark, rule):
-    source = spark.range(0, 40_000, numPartitions=8).selectExpr("id AS record_id", "if(id % 2 = 0, 0, id) code", "id age")
+    ids = spark.range(0, 40_000, numPartitions=8)
+    source = ids.selectExpr("id AS record_id", "if(id % 2 = 0, 0, id) AS code", "id AS age")
     known = spark.range(0, 500).toDF("code")
     low_thresholds = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

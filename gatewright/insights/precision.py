@@ -17,15 +17,16 @@ def rule_precision(verdicts: DataFrame, rules: RuleSet, decisions: DataFrame) ->
     rejections with that of all reviewed keys: a hard rule near 1 mostly quarantines keys that a
     person would accept, and a soft rule far above 1 may deserve to be hard.
     """
-    by_decision = grade(tally(verdicts.join(decisions, KEY), rules, ["rejected"]), rules)
+    by_decision = grade(tally(verdicts.join(decisions, KEY, "left"), rules, ["rejected"]), rules)
     return (
         by_decision.groupBy("rule_id", "criticality")
         .agg(
-            F.sum("failed_rows").alias("reviewed_keys"),
+            F.expr("sum(if(rejected IS NULL, 0, failed_rows))").alias("reviewed_keys"),
             F.expr("sum(if(rejected, failed_rows, 0))").alias("rejected_keys"),
-            F.expr("sum(if(rejected, total_rows, 0)) / sum(total_rows)").alias("usual_share"),
+            F.expr("sum(if(rejected IS NULL, 0, total_rows))").alias("all_reviewed"),
+            F.expr("sum(if(rejected, total_rows, 0))").alias("all_rejected"),
         )
         .withColumn("rejected_share", F.try_divide("rejected_keys", "reviewed_keys"))
-        .withColumn("lift", F.try_divide("rejected_share", "usual_share"))
-        .drop("usual_share")
+        .withColumn("lift", F.try_divide("rejected_share", F.try_divide("all_rejected", "all_reviewed")))
+        .drop("all_reviewed", "all_rejected")
     )

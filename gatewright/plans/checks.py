@@ -11,6 +11,7 @@ import re
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Mapping
+from contextlib import suppress
 from dataclasses import replace
 from typing import NamedTuple, Protocol
 
@@ -22,7 +23,7 @@ from gatewright.functions.columns import quote
 from gatewright.operators.frames import union_all
 from gatewright.plans.mask import FailureMask
 from gatewright.plans.rules import Rule, RuleSet
-from gatewright.plans.standard import SPLITTABLE_FORMS
+from gatewright.plans.standard import TUNED_FORMS
 
 KEY = "record_id"
 SOURCE = "checked_rows"
@@ -56,18 +57,14 @@ def failure_marks(source: DataFrame, rules: RuleSet, lookups: Lookups | None = N
     returns gives one with 0. Templates reach ``lookups`` by name, besides the session's tables.
     """
     mask = FailureMask(rules)
-    queries = _filled_in(rules)
-    conditions = _row_conditions(source, queries)
-    separate = {rule: sql for rule, sql in queries.items() if rule not in conditions}
+    conditions = _row_conditions(source, _filled_in(rules))
     marks = [_with_mask(source, mask, conditions).selectExpr(KEY, "1L AS row_count", *mask.columns)]
     key_type = marks[0].schema[0].dataType.simpleString()
     with _Scope(source.sparkSession, lookups) as scope:
         scope.add(SOURCE, source)
-        for rule, sql in separate.items():
+        for rule in rules.where(lambda rule: rule not in conditions):
             columns = [f"try_cast({KEY} AS {key_type}) AS {KEY}", "0L AS row_count", *mask.pack({rule: "true"})]
-            # As a subquery, a template can only read: statements that write do not parse here.
-            query = f"SELECT {', '.join(columns)} FROM (\n{sql}\n)"
-            marks.append(scope.analyze(rule, query, source.sparkSession.sql))
+            marks.append(scope.failing_keys(rule).selectExpr(*columns))
     return union_all(marks)
 
 
@@ -89,9 +86,7 @@ def with_row_failures(source: DataFrame, rules: RuleSet, lookups: Lookups | None
 
 def _filled_in(rules: RuleSet) -> dict[Rule, str]:
     """Fill in every rule before any is analyzed, so that bad parameters are reported first."""
-    return {
-        rule: replace(rule, template=SPLITTABLE_FORMS.get(rule.template, rule.template)).sql(SOURCE) for rule in rules
-    }
+    return {rule: rule.sql(SOURCE) for rule in rules}
 
 
 def _row_conditions(source: DataFrame, queries: Mapping[Rule, str]) -> dict[Rule, _RowCondition]:
@@ -153,6 +148,14 @@ class _Scope:
         entries = ", ".join(f"{quote(name)} AS (SELECT * FROM {view})" for name, view in self._views.items())
         return f"WITH {entries} {query}" if entries else query
 
+    def failing_keys(self, rule: Rule) -> DataFrame:
+        """The keys that a rule's query returns, from its tuned form if it has one that suits the column."""
+        if rule.template in TUNED_FORMS:
+            with suppress(CheckError):
+                return self.failing_keys(replace(rule, template=TUNED_FORMS[rule.template]))
+        # As a subquery, a template can only be a query: commands do not parse here.
+        return self.analyze(rule, f"SELECT {KEY} FROM (\n{rule.sql(SOURCE)}\n)", self._spark.sql)
+
     def analyze(self, rule: Rule, query: str, run: Callable[[str], DataFrame]) -> DataFrame:
         """Have ``run`` analyze a rule's query, with the lookup tables that it names in scope."""
         # Lookups must win over session tables of the same name, so likely ones are added first.

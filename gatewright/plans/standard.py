@@ -1,4 +1,4 @@
-"""A catalog of common checks to start from, and the forms in which its joins are run."""
+"""A catalog of common checks to start from, and the forms in which the costly ones are run."""
 
 from __future__ import annotations
 
@@ -51,24 +51,28 @@ STANDARD_CHECKS = (
     Check(15, "free_predicate", True, "SELECT * FROM {table_name} WHERE {predicate}"),
 )
 
+# The forms below return the same keys as the standard checks that compare rows, but scale better.
+# Only these exact texts are replaced; an edited template runs as it is written.
+#
 # Spark can only split a hot join key if both sides come straight from a shuffle. Joining rows to
 # an aggregate on its own grouping column reuses the aggregate's shuffle, so all rows with the most
-# common value would meet in one task. The forms below return the same keys but join with <=>,
-# which shuffles the finished aggregate anew: Spark then sees its real size and either broadcasts
-# it or splits the hot partitions. Only these exact texts are replaced; an edited template runs as
-# it is written.
-_SPLITTABLE_REPEATS = """
+# common value would meet in one task. Joining with <=> shuffles the finished aggregate anew: Spark
+# then sees its real size and either broadcasts it or splits the hot partitions. And comparing a
+# group's extremes tells if it has two values with one shuffle, where a distinct count takes two.
+_TUNED_REPEATS = """
     SELECT s.record_id
     FROM (SELECT record_id, {column_name} AS checked FROM {table_name}) s
     LEFT SEMI JOIN (
         SELECT checked FROM (SELECT record_id, {column_name} AS checked FROM {table_name})
-        WHERE checked IS NOT NULL GROUP BY checked HAVING %s > 1
+        WHERE checked IS NOT NULL GROUP BY checked HAVING %s
     ) repeated ON s.checked <=> repeated.checked
     WHERE s.checked IS NOT NULL"""
 
-SPLITTABLE_FORMS = {
-    UNIQUE_AMONG_ROWS: _SPLITTABLE_REPEATS % "COUNT(*)",
-    UNIQUE_AMONG_RECORDS: _SPLITTABLE_REPEATS % "COUNT(DISTINCT record_id)",
+TUNED_FORMS = {
+    UNIQUE_AMONG_ROWS: _TUNED_REPEATS % "COUNT(*) > 1",
+    UNIQUE_AMONG_RECORDS: _TUNED_REPEATS % "MIN(record_id) != MAX(record_id)",
+    VERSIONS_AGREE: """
+        SELECT record_id FROM {table_name} GROUP BY record_id HAVING MIN({column_name}) != MAX({column_name})""",
     EXISTS_ELSEWHERE: """
         SELECT s.record_id
         FROM {table_name} s

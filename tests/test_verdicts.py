@@ -61,7 +61,7 @@ def test_templates_of_any_shape_find_what_they_find_alone(spark):
     assert failures(source, rules) == failures_one_by_one(spark, source, rules)
 
 
-def test_the_splittable_forms_of_the_standard_joins_find_the_same_keys(spark):
+def test_the_tuned_forms_of_the_standard_checks_find_the_same_keys(spark):
     chance = random.Random(1)
     rows = [
         (chance.choice([None, *range(60)]), chance.choice([None, *range(70)]), chance.choice([None, 1, 2, 9]))
@@ -70,10 +70,16 @@ def test_the_splittable_forms_of_the_standard_joins_find_the_same_keys(spark):
     source = small_frame(spark, [*rows, (61, None, 99), (62, None, 1)], "record_id INT, code INT, age INT")
     known = small_frame(spark, [(None,), (3,), *[(code,) for code in range(40)]], "code BIGINT")
     known.createOrReplaceTempView("known")
-    rules = RuleSet([*JOINING_RULES, standard_rule(5, "unique_among_rows", "abs(code - 30)")])
+    on_expressions = [
+        standard_rule(5, "unique_among_rows", "abs(code - 30)"),
+        standard_rule(6, "versions_agree", "age"),
+        standard_rule(7, "versions_agree", "CASE age WHEN 1 THEN -0.0D WHEN 2 THEN 0.0D ELSE double('NaN') END"),
+        standard_rule(8, "versions_agree", "array(age)"),
+    ]
+    rules = RuleSet([*JOINING_RULES, *on_expressions])
     found = failures(source, rules)
     assert found == failures_one_by_one(spark, source, rules)
-    assert {rule_id for rule_id, _ in found} == {1, 2, 3, 4, 5}
+    assert {rule_id for rule_id, _ in found} == {rule.rule_id for rule in rules}
 
 
 @pytest.mark.parametrize("rule", JOINING_RULES, ids=lambda rule: str(rule.check_id))

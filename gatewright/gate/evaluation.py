@@ -16,6 +16,7 @@ from gatewright.operators.joins import lookup, split_by_keys
 from gatewright.plans.checks import KEY, Lookups
 from gatewright.plans.rules import RuleSet
 from gatewright.plans.verdicts import CLEAN, QUARANTINED, SOFT_ONLY, VERDICTS, grade, judge_keys, tally
+from gatewright.session import COMPILABLE_CODE, default_settings
 from gatewright.sources.scratch import stage
 
 _SPARK_ERRORS = (PySparkException, Py4JJavaError)
@@ -75,6 +76,7 @@ def evaluate(
 ) -> Evaluation:
     """Run all rules to the end, raising a ``GateError`` for an empty source or a broken rule.
 
+    The source is scanned more than once and must not change meanwhile; see ``Table.snapshot``.
     The rules share one plan, so each is charged an equal part of its time. ``time_rules`` also
     runs every rule alone to measure it, at the price of one more scan per rule.
     """
@@ -83,7 +85,8 @@ def evaluate(
     started = time.monotonic()
     planned = judge_keys(source, rules, key=key, lookups=lookups)
     try:
-        verdicts = stage(planned, "verdicts")
+        with default_settings(source.sparkSession, COMPILABLE_CODE):
+            verdicts = stage(planned, "verdicts")
     except _SPARK_ERRORS:
         _run_alone(source, rules, key, lookups)
         raise

@@ -28,13 +28,14 @@ def change_impact(source: DataFrame, current: RuleSet, proposed: RuleSet, lookup
     Both sets are evaluated in the same pass. A proposal may be unfinished: its rules that cannot
     be filled in yet are left out with a warning.
     """
-    # The sets may use the same ids, so within the shared plan they get the even and the odd ones.
-    before = [replace(rule, rule_id=rule.rule_id * 2) for rule in current.hard]
-    after = [replace(rule, rule_id=rule.rule_id * 2 + 1) for rule in proposed.hard.where(_can_be_filled)]
-    both = RuleSet([*before, *after])
+    originals = [*current.hard, *proposed.hard.where(_can_be_filled)]
+    # The sets may use the same ids, so within the shared plan their rules are numbered anew.
+    both = RuleSet(replace(rule, rule_id=number) for number, rule in enumerate(originals))
+    before, after, mask = both[: len(current.hard)], both[len(current.hard) :], FailureMask(both)
 
     def lowest_failed(rules: Sequence[Rule]) -> Column:
-        return F.shiftright(F.array_min(F.expr(FailureMask(both).rule_ids(rules))), 1)
+        failed_ids = [F.when(F.expr(mask.fails(rule)), originals[rule.rule_id].rule_id) for rule in rules]
+        return F.coalesce(*failed_ids, F.lit(None).cast("long"))
 
     return (
         judge_keys(source, both, lookups=lookups)

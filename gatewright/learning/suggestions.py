@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatewright.functions.columns import labelled_rows, labelled_structs
@@ -73,19 +73,16 @@ def suggest_allowed_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame
     )
 
 
-def as_inactive_rules(
-    suggestions: DataFrame, catalog: DataFrame, rule_set: str, target_table: str, first_rule_id: int = 1
-) -> DataFrame:
+def as_inactive_rules(suggestions: DataFrame, catalog: DataFrame, rule_set: str, target_table: str) -> DataFrame:
     """The suggestions in the rule table's layout, soft and switched off until somebody adopts them.
 
-    Each refers to the catalogued check whose ``check_name`` is its kind.
+    Each refers to the catalogued check whose ``check_name`` is its kind. Its id is a hash, so it
+    stays the same when the rules are learned again and keeps clear of hand-numbered rules.
     """
     checks = catalog.groupBy(F.col("check_name").alias("check_kind")).agg(F.min("check_id").alias("check_id"))
     params = F.expr("to_json(named_struct('min', low_bound, 'max', high_bound, 'values', allowed))")
-    # There are at most three suggestions per column, so one task may number them all.
-    position = F.row_number().over(Window.orderBy("column_name", "check_kind"))
     return suggestions.join(checks, "check_kind").select(
-        (position.cast("long") + first_rule_id - 1).alias("rule_id"),
+        F.shiftrightunsigned(F.xxhash64(F.lit(rule_set), "column_name", "check_kind"), 1).alias("rule_id"),
         F.lit(rule_set).alias("rule_set"),
         "check_id",
         F.lit(target_table).alias("target_table"),

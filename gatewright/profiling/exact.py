@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from itertools import combinations, permutations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, StringType, StructField
+from pyspark.sql.types import DataType, FractionalType, StringType
 
 from gatewright.functions.columns import labelled_rows, leaf_name, quote
 from gatewright.functions.text import shape
@@ -20,25 +21,32 @@ _MAX_COMPARED_COLUMNS = 63
 def column_profiles(rows: DataFrame) -> DataFrame:
     """One row per column with its counts, and its spread if fractional or its lengths if text.
 
-    Each column is aggregated on its own. Columnar files are then still read only once in total,
-    and no row is copied once per column, as several distinct counts in one aggregate would do.
+    The columns of each type are stacked into one and aggregated together. Columnar files are then
+    read once in total, and each value is shuffled alone, where several distinct counts in one
+    aggregate would pad it to the width of the table.
     """
-    return union_all(_column_profile(rows, field) for field in rows.schema.fields)
+    names_by_type = defaultdict(list)
+    for field in rows.schema:
+        names_by_type[field.dataType].append(field.name)
+    measured = union_all(_measures(rows, names, data_type) for data_type, names in names_by_type.items())
+    all_columns = small_frame(rows.sparkSession, [(name,) for name in rows.columns], "column_name STRING")
+    return all_columns.join(measured, "column_name", "left").fillna(0, ["row_count", "null_count", "distinct_count"])
 
 
-def _column_profile(rows: DataFrame, field: StructField) -> DataFrame:
+def _measures(rows: DataFrame, columns: Sequence[str], data_type: DataType) -> DataFrame:
     finite = "if(abs(double(value)) < double('Infinity'), double(value), NULL)"
     spread = {"min_value": "min", "max_value": "max", "mean_value": "avg", "stddev_value": "stddev_pop"}
     lengths = {"min_length": "min", "max_length": "max"}
-    is_fractional, is_text = isinstance(field.dataType, FractionalType), isinstance(field.dataType, StringType)
-    measures = rows.selectExpr(f"{quote(field.name)} AS value").selectExpr(
+    is_fractional, is_text = isinstance(data_type, FractionalType), isinstance(data_type, StringType)
+    measures = [
         "count(*) AS row_count",
         "count_if(value IS NULL) AS null_count",
         "count(DISTINCT value) AS distinct_count",
         *[f"{how}({finite}) AS {name}" if is_fractional else f"double(NULL) AS {name}" for name, how in spread.items()],
         *[f"{how}(length(value)) AS {name}" if is_text else f"int(NULL) AS {name}" for name, how in lengths.items()],
-    )
-    return measures.select(F.lit(field.name).alias("column_name"), "*")
+    ]
+    stacked = rows.unpivot([], [quote(name) for name in columns], "column_name", "value")
+    return stacked.groupBy("column_name").agg(*map(F.expr, measures))
 
 
 def value_shapes(rows: DataFrame, row_id: str, columns: Sequence[str]) -> DataFrame:

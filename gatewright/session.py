@@ -13,7 +13,12 @@ DEFAULT_ROWS_PER_SLICE = 50_000
 BYTES_PER_BATCH = "spark.gatewright.bytesPerBatch"
 DEFAULT_BYTES_PER_BATCH = 4 * 2**30
 
+# The JVM never compiles a method above 8000 bytes, which the conditions of some forty rules fill.
+# With this limit Spark divides such a method instead.
+COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 RECOMMENDED_SETTINGS = {
+    **COMPILABLE_CODE,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -117,6 +117,19 @@ def test_a_split_read_is_parallel_and_returns_every_row_unchanged(spark, in_data
     assert rows_of(table.snapshot()) == rows
 
 
+def test_rows_that_a_repeated_task_inserted_twice_do_not_stay(spark, in_database, monkeypatch):
+    save = DatabaseTable._save
+
+    def save_and_repeat(table, rows, mode):
+        monkeypatch.undo()
+        save(table, rows, mode)
+        save(table, rows.limit(1), "append")
+
+    monkeypatch.setattr(DatabaseTable, "_save", save_and_repeat)
+    in_database.table("numbers").replace(spark.range(0, 3, numPartitions=1))
+    assert values_of(in_database["numbers"], "id") == [0, 1, 2]
+
+
 def test_an_unreachable_database_is_not_mistaken_for_a_missing_table(spark):
     with pytest.raises(Py4JJavaError):
         DatabaseTable(spark, Database("jdbc:derby:memory:never_created"), "audit").exists()

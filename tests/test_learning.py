@@ -9,7 +9,7 @@ from gatewright.learning.jobs import learn_review_triage, learn_rules_from_histo
 from gatewright.learning.sql import REVIEW_LABELS
 from gatewright.learning.triage import with_risk
 from gatewright.sources.folder import DataFolder
-from tests.support import at, data_folder, duckdb_over, rows_of, sorted_rows, staged, table, values_of
+from tests.support import CHECKS, at, data_folder, duckdb_over, rows_of, sorted_rows, staged, table, values_of
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +58,10 @@ def test_suggested_rules_are_inactive_and_once_adopted_find_the_predicted_failur
 
     adopted = load_rules(stored.withColumn("active", F.lit(True)), data["check_catalog"])
     found = evaluate(data["staging_payments"], adopted, key="ingest_id").failed_keys
-    assert list(found.values()) == [row[-2] + row[-1] for row in rows_of(suggestions)]
+    assert {(rule.target_column, rule.check_id): found[rule.rule_id] for rule in adopted} == {
+        (row.column_name, CHECKS[row.check_kind].check_id): row.train_failures + row.test_failures
+        for row in suggestions.collect()
+    }
 
 
 def test_a_column_without_training_values_gets_no_suggestion(spark, tiny_dir, tmp_path):

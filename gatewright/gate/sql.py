@@ -56,8 +56,8 @@ PAYMENT_RULES = {
     115: _repeated("invoice_ref", "DISTINCT record_id"),
     116: """EXISTS (SELECT 1 FROM source other
                     WHERE other.record_id IS NOT DISTINCT FROM source.record_id AND other.amount <> source.amount)""",
-    117: """(SELECT source.amount * count(other.amount) > 15 * sum(other.amount)
-             FROM source other WHERE other.currency = source.currency)""",
+    117: """amount * (SELECT count(other.amount) FROM source other WHERE other.currency = source.currency)
+            > 15 * (SELECT sum(other.amount) FROM source other WHERE other.currency = source.currency)""",
 }
 PEOPLE_ROW_RULES = {
     134: "coalesce(trim(name, ' '), '') = ''",

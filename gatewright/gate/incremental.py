@@ -45,7 +45,8 @@ class IncrementalGate:
     def advance(self, rules: RuleSet, until: datetime | None = None) -> int | None:
         """Gate the rows loaded since the last increment and before ``until``, by default all of them.
 
-        Returns the increment's number, or None if that time had been reached already.
+        Returns the increment's number, or None if that time had been reached already. No row may
+        be stored later with an earlier time, so if loads can lag, let ``until`` trail the clock.
         """
         self._journal.recover()
         note = self._journal.last_note()

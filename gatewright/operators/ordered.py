@@ -58,15 +58,15 @@ def slice_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
     if most_per_group == 0:
         return rows.selectExpr("*", "0 AS _slice", "false AS _ends_slice", "false AS _in_cut_group")
 
-    sliced = null_safe_join(rows, F.broadcast(cuts), group, "left").withColumn("_slice", F.lit(0))
+    sliced = null_safe_join(rows, F.broadcast(cuts), group, "left").selectExpr("*", f"{place} AS _place", "0 AS _slice")
     # A binary search, unrolled because a lambda function would leave generated code and copy the
     # array of cuts for every row.
     for step in (2**power for power in reversed(range(most_per_group.bit_length()))):
-        further = f"get(_cuts, _slice + {step - 1}) < {place}"
+        further = f"get(_cuts, _slice + {step - 1}) < _place"
         sliced = sliced.withColumn("_slice", F.expr(f"if({further}, _slice + {step}, _slice)"))
     # The result leaves through a generator. Catalyst would otherwise trace later joins and filters
     # back through the steps, each of which triples the expression.
-    found = f"struct(_slice, get(_cuts, _slice) <=> {place} AS _ends_slice, _cuts IS NOT NULL AS _in_cut_group)"
+    found = "struct(_slice, get(_cuts, _slice) <=> _place AS _ends_slice, _cuts IS NOT NULL AS _in_cut_group)"
     return sliced.selectExpr(*rows.columns, f"inline(array({found}))")
 
 

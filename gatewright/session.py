@@ -17,19 +17,22 @@ DEFAULT_BYTES_PER_BATCH = 4 * 2**30
 # With this limit Spark divides such a method instead.
 COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
-RECOMMENDED_SETTINGS = {
-    **COMPILABLE_CODE,
+# Settings that only take effect when the session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A run compiles more plans than the default keeps, and the next source or batch needs them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Check templates join on whatever their authors chose, so Spark must be free to split them.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Above 2000 partitions Spark averages shuffle block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+}
+
+# Settings that give way to those of the cluster or of spark-submit.
+QUERY_DEFAULTS = {
+    **COMPILABLE_CODE,
+    "spark.sql.session.timeZone": "UTC",
+    # Check templates join on whatever their authors chose, so Spark must be free to split them.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Where a partition's keys prove small, hash them instead of sorting the wide rows they route.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
@@ -37,20 +40,19 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(app_name: str = "gatewright", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get a session with the recommended settings, overridden by ``settings``."""
-    options = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    _set_if_unset(spark, QUERY_DEFAULTS)
+    return spark
 
 
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those ``defaults`` that the session has not set itself."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+    applied = _set_if_unset(spark, defaults)
     try:
         yield
     finally:
-        for name in unset:
+        for name in applied:
             spark.conf.unset(name)
 
 
@@ -62,3 +64,10 @@ def rows_per_slice(spark: SparkSession) -> int:
 def bytes_per_batch(spark: SparkSession) -> int:
     """How many bytes of new files a stream takes into one micro-batch, however large its backlog."""
     return int(spark.conf.get(BYTES_PER_BATCH, str(DEFAULT_BYTES_PER_BATCH)))
+
+
+def _set_if_unset(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset

@@ -18,7 +18,8 @@ class Journal:
     Spark cannot overwrite files that it is reading, and a job that stopped halfway through an
     overwrite would have lost them. So all new contents are drafted first, then a marker says that
     the drafts are complete, and only then are they copied over the tables, in the given order.
-    The journal expects to be the tables' only writer until it has finished.
+    The drafts stay until the next rewrite. The journal expects to be the tables' only writer until
+    it has finished.
     """
 
     def __init__(self, folder: StoragePath):

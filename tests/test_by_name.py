@@ -85,7 +85,8 @@ def test_a_ready_made_job_stores_its_report(spark, tiny_dir, tmp_path):
 
 def test_database_targets_keep_their_definition(spark, in_database):
     fill(in_database)
-    execute(in_database, "CREATE TABLE bad (note VARCHAR(9) DEFAULT 'kept', age INT, record_id BIGINT)")
+    texts = "signup_date CLOB, country CLOB, email CLOB, name CLOB"
+    execute(in_database, f"CREATE TABLE bad (note VARCHAR(9) DEFAULT 'kept', age INT, record_id BIGINT, {texts})")
     execute(in_database, "INSERT INTO bad (record_id) VALUES (-1)")
     execute(in_database, "CREATE TABLE audit (log_id INT GENERATED ALWAYS AS IDENTITY, status CHAR(4), check_id INT)")
 
@@ -95,7 +96,7 @@ def test_database_targets_keep_their_definition(spark, in_database):
 
     fill(in_database, RULES[2:3])
     assert main([*flags(in_database), "--jdbc-url", in_database.database.url], spark) == 0
-    assert in_database["bad"].columns == ["NOTE", "AGE", "RECORD_ID"]
+    assert in_database["bad"].columns == ["NOTE", "AGE", "RECORD_ID", "SIGNUP_DATE", "COUNTRY", "EMAIL", "NAME"]
     assert (in_database["bad"].count(), in_database["good"].count()) == (0, 10)
     assert values_of(in_database["audit"], "log_id") == [1, 2, 3, 4, 5, 6, 7]
 
@@ -117,6 +118,14 @@ def test_a_split_read_is_parallel_and_returns_every_row_unchanged(spark, in_data
     assert rows_of(table.snapshot()) == rows
 
 
+def test_a_table_that_cannot_hold_all_columns_is_left_as_it_is(spark, in_database):
+    narrow = in_database.table("narrow")
+    narrow.append(people(spark).select("record_id").coalesce(1))
+    with pytest.raises(ValueError, match="would be lost"):
+        narrow.replace(people(spark).limit(1))
+    assert narrow.read().count() == 10
+
+
 def test_rows_that_a_repeated_task_inserted_twice_do_not_stay(spark, in_database, monkeypatch):
     save = DatabaseTable._save
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,6 +13,14 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(stem: str, *frames: DataFrame) -> str:
+    """A name for a helper column that none of the frames has, in any case."""
+    taken = {name.lower() for frame in frames for name in frame.columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
+
+
 def leaf_name(path: str) -> str:
     """The name under which reports show a column or nested field: ``a.b`` becomes ``b``."""
     return path.rsplit(".", 1)[-1]

@@ -65,13 +65,13 @@ class DailyGate:
         elapsed = time.monotonic() - started
 
         bad_keys = verdicts.where("hard_failures > 0").select(LOAD_DAY, KEY)
-        with split_by_keys(dated, bad_keys, load=verdicts.withColumnRenamed("row_count", "_load")) as halves:
-            for table, rows in zip((self.targets.passed, self.targets.quarantine), halves, strict=True):
-                if only_day is None:
-                    # Otherwise every task would write a small file for every day. Spark splits large days.
-                    table.replace(rows.hint("rebalance", LOAD_DAY))
-                else:
-                    table.partition(only_day).replace(rows.drop(LOAD_DAY))
+        halves = split_by_keys(dated, bad_keys, load=verdicts.select(LOAD_DAY, KEY, "row_count"))
+        for table, rows in zip((self.targets.passed, self.targets.quarantine), halves, strict=True):
+            if only_day is None:
+                # Otherwise every task would write a small file for every day. Spark splits large days.
+                table.replace(rows.hint("rebalance", LOAD_DAY))
+            else:
+                table.partition(only_day).replace(rows.drop(LOAD_DAY))
 
         audit_row_count = len(rules) * (1 if only_day else len(self.days()))
         grades = grade(tally(verdicts, rules, [LOAD_DAY]), rules)

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import time
 from collections.abc import Mapping
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from gatewright.errors import CheckError, EmptySource
-from gatewright.operators.joins import lookup, split_by_keys
+from gatewright.operators.joins import split_by_keys
 from gatewright.plans.checks import KEY, Lookups
 from gatewright.plans.rules import RuleSet
 from gatewright.plans.verdicts import CLEAN, QUARANTINED, SOFT_ONLY, VERDICTS, grade, judge_keys, tally
@@ -54,21 +54,17 @@ class Evaluation:
 
     def passed(self) -> DataFrame:
         """The source rows whose key fails no hard rule."""
-        return lookup(self.source, self._quarantined_keys(), [self.key], "left_anti", load=self._load())
+        return self._halves[0]
 
     def quarantined(self) -> DataFrame:
         """All source rows, good ones too, of the keys that fail a hard rule."""
-        return lookup(self.source, self._quarantined_keys(), [self.key], "left_semi", load=self._load())
+        return self._halves[1]
 
-    def split(self) -> AbstractContextManager[tuple[DataFrame, DataFrame]]:
-        """The passed and the quarantined rows, from at most one shuffle of the source."""
-        return split_by_keys(self.source, self._quarantined_keys(), load=self._load())
-
-    def _quarantined_keys(self) -> DataFrame:
-        return self.verdicts.where("hard_failures > 0").select(KEY).toDF(self.key)
-
-    def _load(self) -> DataFrame:
-        return self.verdicts.select(KEY, "row_count").toDF(self.key, "_load")
+    @cached_property
+    def _halves(self) -> tuple[DataFrame, DataFrame]:
+        bad_keys = self.verdicts.where("hard_failures > 0").select(KEY).toDF(self.key)
+        load = self.verdicts.select(KEY, "row_count").toDF(self.key, f"{self.key}_rows")
+        return split_by_keys(self.source, bad_keys, load=load)
 
 
 def evaluate(

@@ -87,11 +87,10 @@ class IncrementalGate:
 
         moved = lookup(passed.read(self._row_layout).where(earlier), newly_bad, [KEY], "left_semi")
         touched = sorted(row[0] for row in moved.select(INCREMENT).distinct().collect())
-        load = verdicts.withColumnRenamed("row_count", "_load")
-        with split_by_keys(arrived, bad_keys.select(KEY), load=load) as (good, bad):
-            moved = moved.where(F.col(INCREMENT).isin(touched)).drop(INCREMENT)
-            self.targets.quarantine.partition(number).replace(bad.unionByName(moved))
-            passed.partition(number).replace(good)
+        good, bad = split_by_keys(arrived, bad_keys.select(KEY), load=verdicts.select(KEY, "row_count"))
+        moved = moved.where(F.col(INCREMENT).isin(touched)).drop(INCREMENT)
+        self.targets.quarantine.partition(number).replace(bad.unionByName(moved))
+        passed.partition(number).replace(good)
 
         partitions = [passed.partition(increment) for increment in touched]
         changes = [(part, lookup(part.read(arrived.schema), newly_bad, [KEY], "left_anti")) for part in partitions]

@@ -26,7 +26,7 @@ from gatewright.gate.reprocess import correction_effects, reprocess
 from gatewright.gate.run import gate_tables, run_gate
 from gatewright.gate.targets import LOG, PASSED, QUARANTINE, Targets, create_schema
 from gatewright.operators.frames import small_frame, union_all
-from gatewright.operators.joins import lookup, split_by_keys
+from gatewright.operators.joins import SparseLookup
 from gatewright.plans.checks import KEY
 from gatewright.plans.verdicts import VERDICTS, judge_keys
 from gatewright.sources.folder import VERSION_ORDER, DataFolder
@@ -228,11 +228,11 @@ def cascade_quarantine(spark: SparkSession, data_dir: str, output_dir: str | Non
     bad_accounts = verdicts.where("hard_failures > 0").select(KEY).toDF("account_id")
     affected = stage(spread_downwards(accounts, bad_accounts, "account_id", "parent_id"), "affected")
 
-    with split_by_keys(accounts, affected.select("account_id")) as (passed, quarantined):
-        FolderTable(folder / "accounts" / PASSED).replace(passed)
-        FolderTable(folder / "accounts" / QUARANTINE).replace(quarantined)
+    quarantined = SparseLookup(affected.select("account_id"), ["account_id"])
+    FolderTable(folder / "accounts" / PASSED).replace(quarantined.join(accounts, "left_anti"))
+    FolderTable(folder / "accounts" / QUARANTINE).replace(quarantined.join(accounts, "left_semi"))
     payments = FolderTable(folder / "staging_payments" / QUARANTINE)
-    payments.replace(lookup(data["staging_payments"], affected.select("account_id"), ["account_id"], "left_semi"))
+    payments.replace(quarantined.join(data["staging_payments"], "left_semi"))
 
     payment_rows = payments.read().groupBy("account_id").agg(F.count("*").alias("payment_rows"))
     return affected.join(payment_rows, "account_id", "left").fillna({"payment_rows": 0})

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from gatewright.operators.joins import lookup
+from gatewright.operators.joins import SparseLookup
 from gatewright.plans.checks import KEY, Lookups
 from gatewright.plans.mask import FailureMask
 from gatewright.plans.rules import RuleSet
@@ -15,13 +15,10 @@ from gatewright.sources.scratch import stage
 def with_reasons(source: DataFrame, rules: RuleSet, lookups: Lookups | None = None) -> DataFrame:
     """The rows of quarantined keys with ``hard_rules`` and ``soft_rules``, the ids their key fails."""
     mask = FailureMask(rules)
-    quarantined = judge_keys(source, rules, lookups=lookups).where("hard_failures > 0")
-    reasons = stage(
-        quarantined.selectExpr(
-            KEY,
-            f"array_join(CAST({mask.rule_ids(rules.hard)} AS ARRAY<STRING>), ',') AS hard_rules",
-            f"array_join(CAST({mask.rule_ids(rules.soft)} AS ARRAY<STRING>), ',') AS soft_rules",
-        ),
-        "reasons",
+    verdicts = stage(judge_keys(source, rules, lookups=lookups), "verdicts")
+    reasons = verdicts.where("hard_failures > 0").selectExpr(
+        KEY,
+        f"array_join(CAST({mask.rule_ids(rules.hard)} AS ARRAY<STRING>), ',') AS hard_rules",
+        f"array_join(CAST({mask.rule_ids(rules.soft)} AS ARRAY<STRING>), ',') AS soft_rules",
     )
-    return lookup(source, reasons, [KEY])
+    return SparseLookup(reasons, [KEY], load=verdicts.select(KEY, "row_count")).join(source)

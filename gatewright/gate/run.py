@@ -76,9 +76,8 @@ def run_gate(
 def publish(evaluation: Evaluation, targets: Targets, batch: Batch | None = None) -> GateRun:
     """Write both outputs and then the log, so that a logged batch is always a complete one."""
     run = GateRun(batch or Batch(), evaluation)
-    with evaluation.split() as (passed, quarantined):
-        targets.passed.replace(passed)
-        targets.quarantine.replace(quarantined)
+    targets.passed.replace(evaluation.passed())
+    targets.quarantine.replace(evaluation.quarantined())
     if evaluation.rules:
         # The rows come from one task, so they arrive as one file or one transaction.
         targets.log.append(audit_rows(evaluation.grades(), run.batch, targets, evaluation.seconds))

@@ -1,20 +1,18 @@
 """Equi-joins in which null is an ordinary key and no key is too frequent.
 
 The large side is called ``rows`` and the side that describes its keys ``facts``. Both have the
-join columns under the same names, and the result has them once.
+join columns under the same names, and the result has them once. Any other column names are allowed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatewright.functions.columns import quote
-from gatewright.operators.frames import cached
+from gatewright.functions.columns import quote, unused_name
+from gatewright.operators.screening import KeyFilter
 from gatewright.session import rows_per_slice
 from gatewright.sources.scratch import stage
 
@@ -38,14 +36,14 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 def null_safe_join(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """A plain join, for sides in which no key has many rows."""
-    aliases = {name: f"_key_{position}" for position, name in enumerate(on)}
+    aliases = {name: unused_name(f"_key_{position}", rows, facts) for position, name in enumerate(on)}
     condition = F.expr(" AND ".join(f"{quote(name)} <=> {alias}" for name, alias in aliases.items()))
     return rows.join(facts.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
 def rows_per_key(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The ``load`` of a join in which every row is the same amount of work."""
-    return rows.groupBy(*map(quote, on)).agg(F.count("*").alias("_load"))
+    return rows.groupBy(*map(quote, on)).agg(F.count("*").alias(unused_name("_load", rows)))
 
 
 def salted_join(
@@ -59,7 +57,7 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that deals each hot key's rows out to many tasks and copies its facts to each.
 
-    ``load`` has the join columns and a column ``_load``, the work that the key causes. By default
+    ``load`` has the join columns and one more, the work that the key causes. By default
     that is its number of rows, which takes one more pass over the keys of ``rows``.
 
     The salt comes from a row's partition, so it also separates exact copies and is the same when
@@ -69,17 +67,19 @@ def salted_join(
     per_slice = rows_per_slice(rows.sparkSession)
     if load is None:
         load = rows_per_key(rows, on)
+    (work,) = (quote(name) for name in load.columns if name not in on)
+    salt, salts = (unused_name(stem, rows, facts) for stem in ("_salt", "_salts"))
     hot = F.broadcast(
-        load.where(f"_load > {per_slice}")
-        .orderBy(F.desc("_load"), *keys)
+        load.where(f"{work} > {per_slice}")
+        .orderBy(F.desc(work), *keys)
         .limit(MAX_HOT_KEYS)
-        .selectExpr(*keys, f"least(ceil(_load / {per_slice}), {MAX_SALTS}) AS _salts")
+        .selectExpr(*keys, f"least(ceil({work} / {per_slice}), {MAX_SALTS}) AS {salts}")
     )
     draw = ", ".join(["spark_partition_id()", *map(quote, spread_by)])
-    one_salt, every_salt = f"pmod(xxhash64({draw}), nvl(_salts, 1))", "explode(sequence(0L, nvl(_salts, 1) - 1))"
-    dealt = null_safe_join(rows, hot, on, "left").selectExpr("*", f"{one_salt} AS _salt")
-    copied = null_safe_join(facts, hot, on, "left").selectExpr("*", f"{every_salt} AS _salt")
-    return null_safe_join(dealt.drop("_salts"), copied.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+    one_salt, every_salt = f"pmod(xxhash64({draw}), nvl({salts}, 1))", f"explode(sequence(0L, nvl({salts}, 1) - 1))"
+    dealt = null_safe_join(rows, hot, on, "left").selectExpr("*", f"{one_salt} AS {salt}")
+    copied = null_safe_join(facts, hot, on, "left").selectExpr("*", f"{every_salt} AS {salt}")
+    return null_safe_join(dealt.drop(salts), copied.drop(salts), [*on, salt], how).drop(salt)
 
 
 def lookup(
@@ -95,24 +95,32 @@ def lookup(
     return salted_join(rows, facts, on, how, load=load)
 
 
-@contextmanager
-def split_by_keys(
-    rows: DataFrame, keys: DataFrame, *, load: DataFrame | None = None
-) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Yield the rows whose key is not among the distinct ``keys``, and those whose key is.
+class SparseLookup:
+    """As ``lookup``, for wide rows of which a minority has facts.
 
-    With few keys the rows are never shuffled. With many they are shuffled once for both halves,
-    and kept on disk, with their lineage, for as long as the block runs.
+    If the facts are too many to broadcast, a filter of their keys is broadcast instead. Rows that
+    it rules out never leave the task that read them, and only the rest are shuffled and joined.
     """
-    on = keys.columns
-    keys, small = _measured(keys)
-    if small:
-        keys = F.broadcast(keys)
-        yield null_safe_join(rows, keys, on, "left_anti"), null_safe_join(rows, keys, on, "left_semi")
-        return
-    marked = salted_join(rows, keys.withColumn("_listed", F.lit(True)), on, "left", load=load)
-    with cached(marked, StorageLevel.DISK_ONLY):
-        yield marked.where("_listed IS NULL").drop("_listed"), marked.where("_listed").drop("_listed")
+
+    def __init__(self, facts: DataFrame, on: Sequence[str], *, load: DataFrame | None = None):
+        self._facts, self._small = _measured(facts)
+        self._filter = None if self._small else KeyFilter.of(self._facts.select(*map(quote, on)))
+        self._on, self._load = on, load
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        if self._small:
+            return null_safe_join(rows, F.broadcast(self._facts), self._on, how)
+        if self._filter is None:
+            return salted_join(rows, self._facts, self._on, how, load=self._load)
+        absent, possible = self._filter.split(rows)
+        joined = salted_join(possible, self._facts, self._on, how, load=self._load)
+        return joined.unionByName(absent, allowMissingColumns=True) if how in ("left", "left_anti") else joined
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame, *, load: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is not among ``keys``, and those whose key is."""
+    listed = SparseLookup(keys, keys.columns, load=load)
+    return listed.join(rows, "left_anti"), listed.join(rows, "left_semi")
 
 
 def _measured(facts: DataFrame) -> tuple[DataFrame, bool]:

@@ -13,6 +13,9 @@ DEFAULT_ROWS_PER_SLICE = 50_000
 BYTES_PER_BATCH = "spark.gatewright.bytesPerBatch"
 DEFAULT_BYTES_PER_BATCH = 4 * 2**30
 
+KEY_FILTER_BYTES = "spark.gatewright.keyFilterBytes"
+DEFAULT_KEY_FILTER_BYTES = 128 * 2**20
+
 # The JVM never compiles a method above 8000 bytes, which the conditions of some forty rules fill.
 # With this limit Spark divides such a method instead.
 COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
@@ -66,6 +69,11 @@ def bytes_per_batch(spark: SparkSession) -> int:
     return int(spark.conf.get(BYTES_PER_BATCH, str(DEFAULT_BYTES_PER_BATCH)))
 
 
+def key_filter_bytes(spark: SparkSession) -> int:
+    """How large a broadcast filter of keys may grow, however many keys there are."""
+    return int(spark.conf.get(KEY_FILTER_BYTES, str(DEFAULT_KEY_FILTER_BYTES)))
+
+
 def _set_if_unset(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:

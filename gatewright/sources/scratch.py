@@ -7,10 +7,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gatewright.session import default_settings
 from gatewright.sources.storage import StoragePath
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
+# Without this, the shuffle files of a finished step stay on disk until a garbage collection finds them.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _application_folders: dict[tuple[str, str], str] = {}
 
 
@@ -45,5 +49,6 @@ def stage(rows: DataFrame, label: str = "rows") -> DataFrame:
     This cuts the lineage, gives every later reader the same rows, and tells the planner their size.
     """
     path = str(scratch_path(rows.sparkSession, label))
-    rows.write.parquet(path)
+    with default_settings(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -28,14 +28,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample tables in {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return tables("sf0.001")
 
 
 @pytest.fixture

@@ -133,3 +133,18 @@ def final_plan(frame):
     """The physical plan as it was really run."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled_rows(frame, column):
+    """How many rows that carry ``column`` cross a shuffle while the frame is computed."""
+
+    def below(node):
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        children = node.children()
+        carries = node.nodeName() == "Exchange" and column in list(node.schema().fieldNames())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if carries else 0
+        return own + sum(below(children.apply(position)) for position in range(children.size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan().executedPlan())

@@ -204,6 +204,5 @@ def test_only_hard_failures_decide_and_every_row_ends_up_once(spark, rows, limit
 
     evaluation = evaluate(small_frame(spark, rows, "record_id INT, size INT"), rules)
     assert list(evaluation.failed_keys.values()) == [len(keys) for keys in failing]
-    with evaluation.split() as (passed, quarantined):
-        assert rows_of(passed) == sorted_rows(row for row in rows if row[0] not in bad_keys)
-        assert rows_of(quarantined) == sorted_rows(row for row in rows if row[0] in bad_keys)
+    assert rows_of(evaluation.passed()) == sorted_rows(row for row in rows if row[0] not in bad_keys)
+    assert rows_of(evaluation.quarantined()) == sorted_rows(row for row in rows if row[0] in bad_keys)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatewright.llm import kneser_ney
-from gatewright.llm.corpus import DOCUMENT_KEY, TextWork, chunk_slices, keyed, map_texts, task_count
+from gatewright.llm.corpus import DOCUMENT_KEY, TextWork, chunk_slices, keyed, map_texts
 from gatewright.llm.kneser_ney import EMPTY_GRAM, SYMBOL_COUNT, count_grams, grams_of, suffixes
 from gatewright.operators.joins import lookup
 from gatewright.sources.scratch import stage
@@ -53,7 +53,8 @@ def perplexities(docs: DataFrame, model: DataFrame, order: int, block_bytes: int
     document. Even an n-gram that is in every document thus makes only one row per block.
     """
     total_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    block_count = max(task_count(docs.sparkSession), math.ceil(total_bytes / block_bytes))
+    # A small block asks nearly as much as a large one, so blocks shrink only to keep the cores busy.
+    block_count = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(total_bytes / block_bytes))
     block = F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(block_count)).cast("int")
     packed = map_texts(keyed(docs, F.col("lang").cast("string")), _start_packing, "size LONG, packed BINARY")
     blocks = packed.withColumn("block", block).repartitionById(block_count, "block")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatewright.llm.arrays import bounds_of
-from gatewright.llm.corpus import DOCUMENT_KEY, TextWork, keyed, map_texts, numbered
+from gatewright.llm.corpus import DOCUMENT_KEY, keyed, map_texts, numbered
 from gatewright.llm.tokens import Tokenizer
 from gatewright.operators.joins import salted_join
 from gatewright.operators.ordered import with_running_sums
@@ -63,12 +63,11 @@ def plan_batches(
     if not 0 < max_length <= token_budget or bucket_count < 1:
         raise ValueError("There must be a bucket, and a batch must have room for the longest sequence")
 
-    def start_counting() -> TextWork:
-        encode = tokenizer.encoder()
-        return lambda texts: [[len(encode(text)) for text in texts]]
+    def count(texts: list[bytes]) -> list[list[int]]:
+        return [[len(tokenizer.encode(text)) for text in texts]]
 
     sequences = (
-        numbered(map_texts(keyed(docs), start_counting, "doc_tokens BIGINT"), "token-counts")
+        numbered(map_texts(keyed(docs), lambda: count, "doc_tokens BIGINT"), "token-counts")
         .selectExpr("*", f"posexplode(sequence(0L, doc_tokens - 1, {max_length})) AS (piece, token_start)")
         .selectExpr("*", f"int(least(doc_tokens - token_start, {max_length})) AS n_tokens")
     )
@@ -99,11 +98,10 @@ def plan_batches(
 def fill_batches(docs: DataFrame, plan: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """One row per batch of the ``plan`` for ``docs``, with the padded ``input_ids`` and true ``lengths`` by slot."""
 
-    def start_encoding() -> TextWork:
-        encode = tokenizer.encoder()
-        return lambda texts: [[encode(text) for text in texts]]
+    def encode(texts: list[bytes]) -> list[list[list[int]]]:
+        return [[tokenizer.encode(text) for text in texts]]
 
-    encoded = map_texts(keyed(docs).dropDuplicates(list(DOCUMENT_KEY)), start_encoding, "tokens ARRAY<INT>")
+    encoded = map_texts(keyed(docs).dropDuplicates(list(DOCUMENT_KEY)), lambda: encode, "tokens ARRAY<INT>")
     padding = f"array_repeat({tokenizer.padding}, padded_length - n_tokens)"
     row = F.expr(f"struct(slot, n_tokens, concat(slice(tokens, int(token_start) + 1, n_tokens), {padding}) AS ids)")
     return (

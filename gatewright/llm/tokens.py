@@ -5,7 +5,6 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Callable
 from pathlib import Path
 
 import tiktoken
@@ -31,20 +30,18 @@ class Tokenizer:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, path.read_bytes().splitlines())}
         self.end_of_text = max(ranks.values()) + 1
         self.padding = self.end_of_text + 1
-        self._ranks = spark.sparkContext.broadcast(ranks)
+        encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        # A worker unpacks a broadcast once, so all its tasks share one encoder.
+        self._encoding = spark.sparkContext.broadcast(encoding)
 
+    @property
     def encoding(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks.value, special_tokens={})
-
-    def encoder(self) -> Callable[[bytes], list[int]]:
-        """A function from a UTF-8 text to its token ids, of which the last is ``end_of_text``."""
-        encoding = self.encoding()
-
-        def encode(text: bytes) -> list[int]:
-            tokens = []
-            for segment in _SEGMENT.findall(text.decode(errors="replace")):
-                tokens += encoding.encode_ordinary(segment)
-            tokens.append(self.end_of_text)
-            return tokens
-
-        return encode
+        return self._encoding.value
+
+    def encode(self, text: bytes) -> list[int]:
+        """The token ids of a UTF-8 text, of which the last is ``end_of_text``."""
+        tokens = []
+        for segment in _SEGMENT.findall(text.decode(errors="replace")):
+            tokens += self.encoding.encode_ordinary(segment)
+        tokens.append(self.end_of_text)
+        return tokens

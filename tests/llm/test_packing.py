@@ -51,7 +51,7 @@ def test_every_token_of_the_sample_gets_a_place(spark, sample_dir, tokenizer):
     assert_well_packed(plan, 16, 65_536)
     for row in plan:
         placed[row.doc_id] += row.n_tokens
-    encode, rows = tokenizer.encoding().encode_ordinary, stored(sample_dir, "documents", "doc_id", "text")
+    encode, rows = tokenizer.encoding.encode_ordinary, stored(sample_dir, "documents", "doc_id", "text")
     assert placed == {doc_id: len(encode(text)) + 1 for doc_id, text in rows}
 
 
@@ -67,7 +67,7 @@ def test_filled_batches_hold_exactly_the_documents(spark, tokenizer, either_size
         for ids, length in zip(batch.input_ids, batch.lengths, strict=True):
             assert set(ids[length:]) <= {tokenizer.padding}
             sequences[tuple(ids[:length])] += 1
-    encode, decode = tokenizer.encoder(), tokenizer.encoding().decode
+    encode, decode = tokenizer.encode, tokenizer.encoding.decode
     encoded = [encode((text or "").encode()) for _, text in rows]
     assert [decode(ids[:-1]) for ids in encoded] == [text or "" for _, text in rows]
     assert sequences == Counter(tuple(ids[at : at + 128]) for ids in encoded for at in range(0, len(ids), 128))

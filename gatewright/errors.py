@@ -1,10 +1,12 @@
-"""The reasons for which a gate run stops before it writes anything."""
+"""The reasons for which a gate run stops."""
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+
 
 class GateError(RuntimeError):
-    """A run was stopped. ``outcome`` is a stable code for schedulers and reports."""
+    """A run was stopped before it wrote anything. ``outcome`` is a stable code for schedulers and reports."""
 
     outcome = "stopped"
 
@@ -33,3 +35,23 @@ class CheckError(GateError):
     """A rule's filled-in SQL cannot be analyzed, or throws on the data."""
 
     outcome = "check_error"
+
+
+class UnsafeTarget(GateError, ValueError):
+    """Writing a target would destroy or pollute an input, or another target."""
+
+    outcome = "unsafe_target"
+
+
+class WriteRefused(RuntimeError):
+    """A database refused rows, and their table is as it was. Targets before it have been written."""
+
+
+def sql_states(error: Exception) -> list[str]:
+    """The SQLSTATE codes that Spark or a database gave to an error and its causes, outermost first."""
+    cause = error.java_exception if isinstance(error, Py4JJavaError) else getattr(error, "_origin", None)
+    states = []
+    while cause is not None:
+        states += [getattr(cause, getter)() for getter in {"getSQLState", "getSqlState"}.intersection(dir(cause))]
+        cause = cause.getCause()
+    return list(filter(None, states))

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatewright.errors import UnsafeTarget
+from gatewright.sources.lineage import locations_read_by, overlap
 from gatewright.sources.storage import StoragePath
 from gatewright.sources.tables import CatalogTable, FolderTable, Table
 
@@ -39,6 +43,16 @@ class Targets:
         names = (PASSED, QUARANTINE, LOG)
         return cls(*(CatalogTable(spark, f"{schema}.{name}", file_format=file_format) for name in names))
 
+    def require_apart_from(self, *inputs: DataFrame, beside: Sequence[Table] = ()) -> None:
+        """Refuse a target, or a table written ``beside`` them, that overlaps an input or another of them."""
+        taken = set().union(*map(locations_read_by, inputs))
+        for table in (self.passed, self.quarantine, self.log, *beside):
+            locations = table.locations()
+            for own, other in product(locations, taken):
+                if overlap(own, other):
+                    raise UnsafeTarget(f"The target {table.name} overlaps {other}, which the run also uses")
+            taken |= locations
+
     def read_outputs(self) -> DataFrame:
         """The rows of both outputs, with the ``destination`` in which each lies."""
         # A partitioned output without rows has no files, and so no layout, of its own.

@@ -5,19 +5,17 @@ from __future__ import annotations
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gatewright.functions.columns import quote
+from gatewright.sources.lineage import locations_read_by
 from gatewright.sources.storage import StoragePath
 
 logger = logging.getLogger(__name__)
 
-_NAMES_INSPECTED = 100
-
 
 def conform(rows: DataFrame, layout: StructType, *, fill_absent: bool = False) -> DataFrame:
     """Give ``rows`` a table's column order, spelling and types, matching columns by name.
@@ -45,9 +43,16 @@ class Table(ABC):
     @abstractmethod
     def exists(self) -> bool: ...
 
+    @abstractmethod
+    def locations(self) -> set[str]:
+        """Where its rows are stored, in a spelling that does not depend on how the table was named."""
+
     @abstractmethod
     def read(self) -> DataFrame: ...
 
+    def require_replaceable(self) -> None:
+        """Raise if ``replace`` would be refused for what the table holds now."""
+
     @abstractmethod
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content, even if there are none."""
@@ -74,6 +79,9 @@ class FolderTable(Table):
     def exists(self) -> bool:
         return any(self._visible_names())
 
+    def locations(self) -> set[str]:
+        return {self.path.absolute()}
+
     def read(self, layout: StructType | str | None = None) -> DataFrame:
         """Read the table. One without files reads as empty if its layout is given or was just written."""
         spark = self.path.spark
@@ -89,7 +97,7 @@ class FolderTable(Table):
     def require_replaceable(self) -> None:
         """Refuse a folder that Spark did not write, since replacing empties whatever it is pointed at."""
         partition_prefix = (f"{self.partition_by}=",) if self.partition_by else ()
-        for name in islice(self._visible_names(), _NAMES_INSPECTED):
+        for name in self._visible_names():
             if not name.startswith(("part-", *partition_prefix)):
                 raise FileExistsError(f"{self.name} holds {name!r}, so it is not a table that may be replaced")
 
@@ -122,6 +130,9 @@ class CatalogTable(Table):
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
+    def locations(self) -> set[str]:
+        return locations_read_by(self.read()) if self.exists() else set()
+
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 

@@ -46,3 +46,9 @@ def test_a_folder_with_other_content_is_not_replaced(spark, folder, name):
     with pytest.raises(FileExistsError, match=name):
         FolderTable(folder).replace(spark.range(1))
     assert (folder / name).exists()
+
+
+def test_a_foreign_file_is_noticed_after_any_number_of_part_files(spark, folder, monkeypatch):
+    monkeypatch.setattr(folder, "children", lambda: iter([*(f"part-{n}" for n in range(500)), "thesis.txt"]))
+    with pytest.raises(FileExistsError, match="thesis"):
+        FolderTable(folder).replace(spark.range(1))

@@ -44,7 +44,17 @@ _REQUIRED_NAMES = {
     "passed_table": "replaced by all other rows",
     "log_table": "extended by one row per executed rule",
 }
-_RUN_OPTIONS = ("rule_set", "key", "dedup", "newest_by", "batch_id", "time_rules", "output_schema", "file_format")
+_RUN_OPTIONS = (
+    "rule_set",
+    "key",
+    "dedup",
+    "newest_by",
+    "batch_id",
+    "time_rules",
+    "quoted_identifiers",
+    "output_schema",
+    "file_format",
+)
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -118,7 +128,8 @@ def _parser() -> argparse.ArgumentParser:
     gate.add_argument("--dedup", action="store_true", help="check and write only one row per key")
     gate.add_argument("--newest-by", nargs="+", default=[], metavar="COLUMN", help="which row --dedup keeps")
     gate.add_argument("--batch-id", type=int, help="a fixed id, under which the run can safely be restarted")
-    gate.add_argument("--time-rules", action="store_true", help="also run each rule alone, to log its own time")
+    gate.add_argument("--time-rules", action="store_true", help="run even plain filters alone, to log their own time")
+    gate.add_argument("--quoted-identifiers", action="store_true", help='in rules, "x" is a column and not a text')
     gate.add_argument("--output-schema", help="write the targets to this [catalog.]schema of Spark's catalog")
     gate.add_argument("--file-format", default="parquet", help="of catalog targets (default: %(default)s)")
     database = gate.add_argument_group("for a schema in a SQL database")

@@ -3,36 +3,43 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Mapping
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
-from gatewright.errors import CheckError, EmptySource
+from gatewright.errors import CheckError, EmptySource, sql_states
 from gatewright.operators.joins import split_by_keys
-from gatewright.plans.checks import KEY, Lookups
-from gatewright.plans.rules import RuleSet
-from gatewright.plans.verdicts import CLEAN, QUARANTINED, SOFT_ONLY, VERDICTS, grade, judge_keys, tally
-from gatewright.session import COMPILABLE_CODE, default_settings
+from gatewright.plans.checks import KEY, CheckPlan, Lookups
+from gatewright.plans.rules import Rule, RuleSet
+from gatewright.plans.verdicts import CLEAN, QUARANTINED, SOFT_ONLY, VERDICTS, grade, keyed, merge_marks, tally
+from gatewright.session import COMPILABLE_CODE, default_settings, forced_settings
 from gatewright.sources.scratch import stage
 
 _SPARK_ERRORS = (PySparkException, Py4JJavaError)
+_QUOTED_IDENTIFIERS = {"spark.sql.ansi.enabled": "true", "spark.sql.ansi.doubleQuotedIdentifiers": "true"}
+
+# SQLSTATE classes: too many rows, a bad value, a broken constraint, a throwing function, raise_error.
+_DATA_ERROR_STATES = ("21", "22", "23", "39", "P0")
 
 
 @dataclass(frozen=True)
 class Evaluation:
     """A judged source. The verdicts are stored, so nothing here runs a rule again.
 
-    ``key_counts`` counts keys by verdict; ``failed_keys`` and ``seconds`` are by rule id.
+    ``inputs`` are frames that between them read all that the rules read. ``key_counts`` counts keys
+    by verdict; ``failed_keys`` and ``seconds`` are by rule id.
     """
 
     source: DataFrame
     key: str
     rules: RuleSet
     verdicts: DataFrame
+    inputs: Sequence[DataFrame]
     key_counts: Mapping[str, int]
     failed_keys: Mapping[int, int]
     seconds: Mapping[int, float]
@@ -68,52 +75,76 @@ class Evaluation:
 
 
 def evaluate(
-    source: DataFrame, rules: RuleSet, *, key: str = KEY, lookups: Lookups | None = None, time_rules: bool = False
+    source: DataFrame,
+    rules: RuleSet,
+    *,
+    key: str = KEY,
+    lookups: Lookups | None = None,
+    time_rules: bool | Collection[Rule] = False,
+    quoted_identifiers: bool = False,
 ) -> Evaluation:
     """Run all rules to the end, raising a ``GateError`` for an empty source or a broken rule.
 
     The source is scanned more than once and must not change meanwhile; see ``Table.snapshot``.
-    The rules share one plan, so each is charged an equal part of its time. ``time_rules`` also
-    runs every rule alone to measure it, at the price of one more scan per rule.
+    Rules that are plain filters share one scan and split its time. Every other rule runs as a job
+    of its own and is charged its own time, as are the rules in ``time_rules``, or all if it is true.
+    With ``quoted_identifiers`` the rules are read as ANSI SQL, in which ``"x"`` is a column.
     """
     if source.isEmpty():
         raise EmptySource("The source has no rows")
-    started = time.monotonic()
-    planned = judge_keys(source, rules, key=key, lookups=lookups)
-    try:
-        with default_settings(source.sparkSession, COMPILABLE_CODE):
-            verdicts = stage(planned, "verdicts")
-    except _SPARK_ERRORS:
-        _run_alone(source, rules, key, lookups)
-        raise
+
+    def planned(subset: RuleSet, alone: Collection[Rule] = ()) -> CheckPlan:
+        with forced_settings(source.sparkSession, _QUOTED_IDENTIFIERS if quoted_identifiers else {}):
+            return CheckPlan(keyed(source, key), subset, lookups, alone)
+
+    plan = planned(rules, rules if time_rules is True else time_rules or ())
+    failing_keys, seconds = {}, {}
+    with default_settings(source.sparkSession, COMPILABLE_CODE):
+        for rule, query in plan.queries.items():
+            failing_keys[rule], seconds[rule] = _run(query, partial(str, rule))
+        merged = merge_marks(plan.marks(failing_keys), rules)
+        verdicts, scan_seconds = _run(merged, partial(_first_to_throw, plan.scanned, planned))
+    seconds |= {rule: scan_seconds / len(plan.scanned) for rule in plan.scanned}
+
     totals = tally(verdicts, rules).first()
-    share = (time.monotonic() - started) / max(len(rules), 1)
-    rule_ids = [rule.rule_id for rule in rules]
     return Evaluation(
         source,
         key,
         rules,
         verdicts,
+        inputs=(source, *plan.queries.values()),
         key_counts={verdict: totals[verdict] for verdict in VERDICTS},
-        failed_keys=dict(zip(rule_ids, totals["failure_counts"], strict=True)),
-        seconds=_run_alone(source, rules, key, lookups) if time_rules else dict.fromkeys(rule_ids, share),
+        failed_keys={rule.rule_id: count for rule, count in zip(rules, totals["failure_counts"], strict=True)},
+        seconds={rule.rule_id: seconds[rule] for rule in rules},
     )
 
 
-def _run_alone(source: DataFrame, rules: RuleSet, key: str, lookups: Lookups | None) -> dict[int, float]:
-    """Time each rule by itself, and name the first that throws."""
+def _run(checks: DataFrame, blame: Callable[[], object]) -> tuple[DataFrame, float]:
+    """Store and time a result. If a value makes it throw, and only then, ``blame`` is asked for the rule."""
+    started = time.perf_counter()
+    try:
+        return stage(checks, "checked"), time.perf_counter() - started
+    except _SPARK_ERRORS as error:
+        if _is_about_data(error) and (rule := blame()):
+            raise CheckError(f"{rule} failed on the data: {str(error).strip().splitlines()[0]}") from error
+        raise
+
 
-    def seconds_for(subset: RuleSet) -> float:
-        started = time.monotonic()
-        judge_keys(source, subset, key=key, lookups=lookups).write.save(format="noop", mode="append")
-        return time.monotonic() - started
+def _first_to_throw(suspects: RuleSet, planned: Callable[[RuleSet], CheckPlan]) -> Rule | None:
+    """Bisect the rules of a scan that threw. None is to blame if the source throws by itself."""
 
-    # If the source cannot even be read, no rule is to blame.
-    seconds_for(RuleSet())
-    seconds = {}
-    for rule in rules:
+    def throws(subset: Iterable[Rule]) -> bool:
         try:
-            seconds[rule.rule_id] = seconds_for(RuleSet([rule]))
+            planned(RuleSet(subset)).scan.write.save(format="noop", mode="append")
         except _SPARK_ERRORS as error:
-            raise CheckError(f"{rule} failed on the data: {str(error).strip().splitlines()[0]}") from error
-    return seconds
+            if _is_about_data(error):
+                return True
+            raise
+        return False
+
+    culprit = bisect_left(range(len(suspects)), True, key=lambda count: throws(suspects[:count]))
+    return suspects[culprit - 1] if culprit else None
+
+
+def _is_about_data(error: Exception) -> bool:
+    return any(state.startswith(_DATA_ERROR_STATES) for state in sql_states(error))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from gatewright.gate.targets import Targets, require_distinct
 from gatewright.operators.dedup import one_row_per_key
 from gatewright.operators.frames import small_frame
 from gatewright.plans.checks import KEY, Lookups
-from gatewright.plans.rules import RuleSet, load_rules
+from gatewright.plans.rules import Rule, RuleSet, load_rules
 from gatewright.sources.database import Database, DatabaseTable
 from gatewright.sources.scratch import stage
 from gatewright.sources.tables import CatalogTable, Table
@@ -52,14 +52,16 @@ def run_gate(
     dedup: bool = False,
     newest_by: Sequence[str] = (),
     batch_id: int | None = None,
-    time_rules: bool = False,
+    time_rules: bool | Collection[Rule] = False,
+    quoted_identifiers: bool = False,
 ) -> GateRun:
     """Judge ``source``, replace both outputs and append one audit row per rule.
 
     All rows of a key go to the same output: quarantine if the key fails a hard rule, whatever the
     rule's threshold. With ``dedup`` only one row per key is checked and written, the one with the
     highest ``newest_by`` values or, without them, any. A ``GateError`` means that no target was
-    touched.
+    touched; one is raised if a target overlaps anything that the run reads. The other options are
+    those of ``evaluate``.
 
     A fixed ``batch_id`` makes the run restartable: after an interruption it writes everything
     again, and once the batch is logged it does nothing.
@@ -68,14 +70,18 @@ def run_gate(
     if batch_id is not None and is_logged(targets.log, batch_id):
         logger.info("Batch %d is already complete; its targets stay as they are", batch_id)
         return GateRun(batch, None)
+    targets.require_apart_from(source)
     if dedup:
         source = stage(one_row_per_key(source, [key], newest_by=newest_by), "survivors")
-    return publish(evaluate(source, rules, key=key, lookups=lookups, time_rules=time_rules), targets, batch)
+    options = {"time_rules": time_rules, "quoted_identifiers": quoted_identifiers}
+    return publish(evaluate(source, rules, key=key, lookups=lookups, **options), targets, batch)
 
 
 def publish(evaluation: Evaluation, targets: Targets, batch: Batch | None = None) -> GateRun:
     """Write both outputs and then the log, so that a logged batch is always a complete one."""
     run = GateRun(batch or Batch(), evaluation)
+    targets.require_apart_from(*evaluation.inputs)
+    targets.quarantine.require_replaceable()
     targets.passed.replace(evaluation.passed())
     targets.quarantine.replace(evaluation.quarantined())
     if evaluation.rules:

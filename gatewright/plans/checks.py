@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from contextlib import suppress
 from dataclasses import replace
 from typing import NamedTuple, Protocol
@@ -23,13 +23,13 @@ from gatewright.functions.columns import quote
 from gatewright.operators.frames import union_all
 from gatewright.plans.mask import FailureMask
 from gatewright.plans.rules import Rule, RuleSet
-from gatewright.plans.standard import TUNED_FORMS
+from gatewright.plans.standard import tuned_form
 
 KEY = "record_id"
 SOURCE = "checked_rows"
 
 _PLAIN_FILTER = re.compile(
-    rf"SELECT\s+(?:DISTINCT\s+)?(?:(?P<owner>\w+)\.)?(?:{KEY}|\*)\s+"
+    rf"SELECT\s+(?:DISTINCT\s+)?(?:(?P<owner>\w+)\.)?(?:(?P<quote>[\"`]?){KEY}(?P=quote)|\*)\s+"
     rf"FROM\s+{SOURCE}(?:\s+(?:AS\s+)?(?P<alias>\w+))??\s+WHERE\b(?P<condition>.*)",
     re.IGNORECASE | re.DOTALL,
 )
@@ -50,22 +50,36 @@ class _RowCondition(NamedTuple):
     sql: str
 
 
-def failure_marks(source: DataFrame, rules: RuleSet, lookups: Lookups | None = None) -> DataFrame:
-    """Narrow rows of ``record_id``, ``row_count`` and a failure mask, to be merged per key.
+class CheckPlan:
+    """A rule set, analyzed for one source.
 
-    Each source row gives one mark with a ``row_count`` of 1. Each row that a separate query
-    returns gives one with 0. Templates reach ``lookups`` by name, besides the session's tables.
+    ``scanned`` are the rules that share one scan, and ``queries`` has the failing keys of each of
+    the others and of those that are to run ``alone``. Templates reach ``lookups`` by name, besides
+    the session's tables.
     """
-    mask = FailureMask(rules)
-    conditions = _row_conditions(source, _filled_in(rules))
-    marks = [_with_mask(source, mask, conditions).selectExpr(KEY, "1L AS row_count", *mask.columns)]
-    key_type = marks[0].schema[0].dataType.simpleString()
-    with _Scope(source.sparkSession, lookups) as scope:
-        scope.add(SOURCE, source)
-        for rule in rules.where(lambda rule: rule not in conditions):
-            columns = [f"try_cast({KEY} AS {key_type}) AS {KEY}", "0L AS row_count", *mask.pack({rule: "true"})]
-            marks.append(scope.failing_keys(rule).selectExpr(*columns))
-    return union_all(marks)
+
+    def __init__(self, source: DataFrame, rules: RuleSet, lookups: Lookups | None = None, alone: Collection[Rule] = ()):
+        self.mask = FailureMask(rules)
+        may_share = {rule: sql for rule, sql in _filled_in(rules).items() if rule not in alone}
+        conditions = _row_conditions(source, may_share)
+        self.scanned = RuleSet(conditions)
+        self.scan = _with_mask(source, self.mask, conditions).selectExpr(KEY, "1L AS row_count", *self.mask.columns)
+        with _Scope(source.sparkSession, lookups) as scope:
+            scope.add(SOURCE, source)
+            self.queries = {rule: scope.failing_keys(rule) for rule in rules if rule not in conditions}
+
+    def marks(self, failing_keys: Mapping[Rule, DataFrame]) -> DataFrame:
+        """Narrow rows of ``record_id``, ``row_count`` and a failure mask, to be merged per key.
+
+        Each source row gives one mark with a ``row_count`` of 1. Each of the ``failing_keys``, which
+        are the ``queries`` or their stored results, gives one with 0.
+        """
+        key = f"try_cast({KEY} AS {self.scan.schema[0].dataType.simpleString()}) AS {KEY}"
+        found = (
+            keys.selectExpr(key, "0L AS row_count", *self.mask.pack({rule: "true"}))
+            for rule, keys in failing_keys.items()
+        )
+        return union_all([self.scan, *found])
 
 
 def with_row_failures(source: DataFrame, rules: RuleSet, lookups: Lookups | None = None) -> DataFrame:
@@ -150,9 +164,9 @@ class _Scope:
 
     def failing_keys(self, rule: Rule) -> DataFrame:
         """The keys that a rule's query returns, from its tuned form if it has one that suits the column."""
-        if rule.template in TUNED_FORMS:
+        if tuned := tuned_form(rule.template):
             with suppress(CheckError):
-                return self.failing_keys(replace(rule, template=TUNED_FORMS[rule.template]))
+                return self.failing_keys(replace(rule, template=tuned))
         # As a subquery, a template can only be a query: commands do not parse here.
         return self.analyze(rule, f"SELECT {KEY} FROM (\n{rule.sql(SOURCE)}\n)", self._spark.sql)
 

@@ -1,9 +1,9 @@
 """Rules: reusable checks bound to a column, a severity and a tolerated failure rate.
 
 Two control tables describe them. The *catalog* has ``check_id`` and ``query_template``, and
-optionally ``row_level``. The *rule table* has ``check_id``, ``target_table``, ``target_column``,
-``criticality`` and ``active``, and optionally ``rule_id``, ``rule_set``, ``threshold`` and
-``check_params``.
+optionally ``row_level`` and ``check_kind``. The *rule table* has ``check_id``, ``target_table``,
+``target_column``, ``criticality`` and ``active``, and optionally ``rule_id``, ``rule_set``,
+``threshold`` and ``check_params``.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from gatewright.errors import BadControlTable, BadParams, NoActiveRules
 from gatewright.plans import templates
+from gatewright.plans.standard import STANDARD_CHECKS
 
 logger = logging.getLogger(__name__)
 
@@ -102,12 +103,19 @@ def rule_sets_for(rule_table: DataFrame, target_table: str) -> list[str]:
 
 
 def load_catalog(catalog: DataFrame) -> dict[int, tuple[str, bool]]:
-    """Each check's template, and whether it is row-level. An id may repeat, but not disagree."""
+    """Each check's template, and whether it is row-level. An id may repeat, but not disagree.
+
+    A ``check_kind`` declares that a template, however it is worded, means the standard check of that
+    name. It then runs as that one does, with its protection against hot values.
+    """
+    kinds = {check.check_name: (check.query_template, check.row_level) for check in STANDARD_CHECKS}
     checks: dict[int, tuple[str, bool]] = {}
     for row in _control_rows(catalog, "check catalog"):
         if row.get("check_id") is None or row.get("query_template") is None:
             raise BadControlTable(f"A catalog row lacks its check_id or query_template: {row}")
-        check = (row["query_template"], bool(row.get("row_level")))
+        if row.get("check_kind") not in (None, *kinds):
+            raise BadControlTable(f"There is no standard check named {row['check_kind']!r}")
+        check = kinds.get(row.get("check_kind"), (row["query_template"], bool(row.get("row_level"))))
         if checks.setdefault(int(row["check_id"]), check) != check:
             raise BadControlTable(f"The catalog defines check_id={row['check_id']} in two ways")
     return checks

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,7 +53,7 @@ STANDARD_CHECKS = (
 )
 
 # The forms below return the same keys as the standard checks that compare rows, but scale better.
-# Only these exact texts are replaced; an edited template runs as it is written.
+# They replace a template that has the same words in any spelling; others run as they are written.
 #
 # Spark can only split a hot join key if both sides come straight from a shuffle. Joining rows to
 # an aggregate on its own grouping column reuses the aggregate's shuffle, so all rows with the most
@@ -68,7 +69,7 @@ _TUNED_REPEATS = """
     ) repeated ON s.checked <=> repeated.checked
     WHERE s.checked IS NOT NULL"""
 
-TUNED_FORMS = {
+_TUNED_FORMS = {
     UNIQUE_AMONG_ROWS: _TUNED_REPEATS % "COUNT(*) > 1",
     UNIQUE_AMONG_RECORDS: _TUNED_REPEATS % "MIN(record_id) != MAX(record_id)",
     VERSIONS_AGREE: """
@@ -81,6 +82,20 @@ TUNED_FORMS = {
     FAR_ABOVE_GROUP_MEAN: FAR_ABOVE_GROUP_MEAN.replace("= g.grp", "<=> g.grp AND g.grp IS NOT NULL"),
 }
 
+_COMMENT = r"--[^\n]*|/\*(?!\+).*?\*/"
+_TOKEN = re.compile(rf"""{_COMMENT}|(\{{\w+\}})|["`](record_id)["`]|(\w+|\S)""", re.DOTALL)
+
+
+def tuned_form(template: str) -> str | None:
+    """What to run in place of a standard check, whatever its case, spacing, comments and optional words."""
+    words = _words_of(template)
+    return next((tuned for standard, tuned in _TUNED_FORMS.items() if _words_of(standard) == words), None)
+
+
+def _words_of(template: str) -> list[str]:
+    words = (placeholder or key or other.lower() for placeholder, key, other in _TOKEN.findall(template))
+    return [word for word in words if word not in ("", ";", "as", "inner")]
+
 
 def standard_catalog(spark: SparkSession) -> DataFrame:
     """The standard checks as a catalog table, ready to be stored and extended."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gatewright.functions.columns import quote
 from gatewright.functions.grading import rule_status
-from gatewright.plans.checks import KEY, Lookups, failure_marks, with_row_failures
+from gatewright.plans.checks import KEY, CheckPlan, Lookups, with_row_failures
 from gatewright.plans.mask import FailureMask
 from gatewright.plans.rules import RuleSet
 
@@ -46,11 +46,13 @@ def judge_keys(source: DataFrame, rules: RuleSet, *, key: str = KEY, lookups: Lo
     Null is a key like any other. Keys that a template returns but the source lacks are ignored.
     All rules share one shuffle, of marks that were merged per key within each task.
     """
-    merged = (
-        failure_marks(keyed(source, key), rules, lookups)
-        .groupBy(KEY)
-        .agg(F.sum("row_count").alias("row_count"), *FailureMask(rules).merged())
-    )
+    plan = CheckPlan(keyed(source, key), rules, lookups)
+    return merge_marks(plan.marks(plan.queries), rules)
+
+
+def merge_marks(marks: DataFrame, rules: RuleSet) -> DataFrame:
+    """The verdicts per key that the ``marks`` of a ``CheckPlan`` amount to."""
+    merged = marks.groupBy(KEY).agg(F.sum("row_count").alias("row_count"), *FailureMask(rules).merged())
     return with_verdict(merged.where("row_count > 0"), rules)
 
 

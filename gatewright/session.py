@@ -59,6 +59,22 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+@contextmanager
+def forced_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply ``values`` whatever the session has set."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def rows_per_slice(spark: SparkSession) -> int:
     """How many rows of one key a task takes before joins and windows split that key."""
     return int(spark.conf.get(ROWS_PER_SLICE, str(DEFAULT_ROWS_PER_SLICE)))

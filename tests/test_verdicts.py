@@ -1,14 +1,16 @@
 """However the rules are combined into one plan, each must find what its SQL finds alone."""
 
 import random
+from dataclasses import replace
 
 import pytest
 
-from gatewright import CheckError, RuleSet
+from gatewright import BadControlTable, CheckError, RuleSet, load_rules
 from gatewright.operators.frames import small_frame
+from gatewright.plans.standard import tuned_form
 from gatewright.plans.verdicts import failed_rules, judge_keys, judge_rows
 from gatewright.sources.folder import DataFolder
-from tests.people import people, people_rules
+from tests.people import people, people_rules, rule_table
 from tests.support import custom_rules, final_plan, rows_of, settings, sorted_rows, standard_rule, values_of
 
 JOINING_RULES = [
@@ -19,6 +21,11 @@ JOINING_RULES = [
 ]
 
 
+def respelled(rule):
+    spaced = rule.template.lower().replace(" ", "\n  ").replace("(", " ( ").replace("}\n  s\n", "} as s\n")
+    return replace(rule, template=f"-- reformatted\n{spaced} ;\n")
+
+
 def failures(source, rules, **options):
     return rows_of(failed_rules(judge_keys(source, rules, **options), rules), "rule_id", "record_id")
 
@@ -79,11 +86,13 @@ def test_the_tuned_forms_of_the_standard_checks_find_the_same_keys(spark):
     rules = RuleSet([*JOINING_RULES, *on_expressions])
     found = failures(source, rules)
     assert found == failures_one_by_one(spark, source, rules)
+    assert found == failures(source, RuleSet(map(respelled, rules)))
     assert {rule_id for rule_id, _ in found} == {rule.rule_id for rule in rules}
 
 
 @pytest.mark.parametrize("rule", JOINING_RULES, ids=lambda rule: str(rule.check_id))
-def test_spark_can_split_a_hot_value_in_the_standard_joins(spark, rule):
+@pytest.mark.parametrize("spelling", [replace, respelled])
+def test_spark_can_split_a_hot_value_in_the_standard_joins(spark, rule, spelling):
     ids = spark.range(0, 40_000, numPartitions=8)
     source = ids.selectExpr("id AS record_id", "if(id % 2 = 0, 0, id) AS code", "id AS age")
     known = spark.range(0, 500).toDF("code")
@@ -94,10 +103,24 @@ def test_spark_can_split_a_hot_value_in_the_standard_joins(spark, rule):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
     with settings(spark, low_thresholds):
-        verdicts = judge_keys(source, RuleSet([rule]), lookups={"known": known})
+        verdicts = judge_keys(source, RuleSet([spelling(rule)]), lookups={"known": known})
         assert "skew=true" in final_plan(verdicts.groupBy("verdict").count())
 
 
+def test_a_template_with_other_words_is_only_tuned_if_its_kind_is_declared(spark):
+    assert tuned_form(JOINING_RULES[0].template.replace("> 1", "> 2")) is None
+    assert tuned_form(JOINING_RULES[3].template.replace("{factor}", "{FACTOR}")) is None
+
+    def load(kind):
+        template = "FROM (SELECT *, count(*) OVER (PARTITION BY {column_name}) AS n FROM {table_name}) WHERE n > 1"
+        catalog = small_frame(spark, [(5, template, kind)], "check_id INT, query_template STRING, check_kind STRING")
+        return load_rules(rule_table(spark), catalog)[0]
+
+    assert tuned_form(load("unique_among_rows").template) and not tuned_form(load(None).template)
+    with pytest.raises(BadControlTable, match="uniq"):
+        load("uniq")
+
+
 def test_all_plain_conditions_share_one_scan_and_one_shuffle(spark, tiny_dir):
     data = DataFolder(spark, tiny_dir)
     rules = data.rules("payments").row_level

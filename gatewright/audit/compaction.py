@@ -8,49 +8,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatewright.audit.history import SERIES, entries, is_failure
+from gatewright.functions.columns import quote
 from gatewright.functions.times import instant, month_of
 from gatewright.operators.frames import union_all
-from gatewright.sources.journal import Journal
-from gatewright.sources.tables import FolderTable
+from gatewright.operators.joins import null_safe_join
+from gatewright.sources.ledger import Change, LedgerTable
 
+SUMMARIES = "audit_months"
+FOLDED = "folded_entries"
+
+_IDENTITY = ("batch_id", "entry_hash")
 _GRAIN = (*SERIES, "run_month")
 _FIGURES = ("entry_count", "fail_count", "checked_keys", "failed_keys")
 
 
-def monthly_figures(log: DataFrame) -> DataFrame:
-    return (
-        entries(log)
-        .groupBy(*SERIES, month_of(F.col("run_timestamp")).alias("run_month"))
-        .agg(
-            F.count("*").alias("entry_count"),
-            F.count_if(is_failure()).alias("fail_count"),
-            F.sum("total_rows").alias("checked_keys"),
-            F.sum("failed_rows").alias("failed_keys"),
-        )
+def monthly_figures(distinct_entries: DataFrame) -> DataFrame:
+    return distinct_entries.groupBy(*SERIES, month_of(F.col("run_timestamp")).alias("run_month")).agg(
+        F.count("*").alias("entry_count"),
+        F.count_if(is_failure()).alias("fail_count"),
+        F.sum("total_rows").alias("checked_keys"),
+        F.sum("failed_rows").alias("failed_keys"),
     )
 
 
-def compact(log: FolderTable, summaries: FolderTable, keep_from: date) -> None:
-    """Fold the months before that of ``keep_from`` into ``summaries`` and take them out of the log.
+def compact(log: LedgerTable, keep_from: date) -> None:
+    """Fold the months before that of ``keep_from`` into summaries beside the log, and take them out of it.
 
-    Rows that reach an already folded month are added to its summary. Both tables change in one
-    journalled step, summaries first, so no row is lost or counted twice. No run may append meanwhile.
+    Rows that reach a folded month late are added to it, unless they repeat a folded entry, of which
+    two integers are kept for that purpose. All of this is one commit, so no row is lost or counted
+    twice, and only log files with old rows are touched.
     """
-    journal = Journal.beside(log)
-    journal.recover()
-    rows = log.read()
     is_old = (F.col("run_timestamp") < instant(keep_from.replace(day=1))).eqNullSafe(True)
-    if rows.where(is_old).isEmpty():
-        return
-    folded = monthly_figures(rows.where(is_old))
-    if summaries.exists():
-        totals = [F.sum(name).alias(name) for name in _FIGURES]
-        folded = folded.unionByName(summaries.read()).groupBy(*_GRAIN).agg(*totals)
-    journal.rewrite([(summaries, folded), (log, rows.where(~is_old))])
-
-
-def monthly_history(log: FolderTable, summaries: FolderTable) -> DataFrame:
-    """The monthly figures of both tables, with the ``tier`` that holds each: summary or detail."""
-    detail = monthly_figures(log.read())
-    tiers = {"summary": summaries.read(detail.schema), "detail": detail}
+    removal, old = log.removal(lambda rows: (rows.where(~is_old), rows.where(is_old)), log.read().schema)
+    if removal.retired:
+        fresh = _not_folded(log, old)
+        summaries = Change(log.ledger.table(SUMMARIES), monthly_figures(fresh))
+        log.ledger.commit(summaries, Change(log.ledger.table(FOLDED), fresh.select(*_IDENTITY)), removal)
+
+
+def monthly_history(log: LedgerTable) -> DataFrame:
+    """The monthly figures of a compacted log, with the ``tier`` that holds each: summary or detail."""
+    detail = monthly_figures(_not_folded(log, log.read()))
+    totals = [F.sum(name).alias(name) for name in _FIGURES]
+    tiers = {"summary": log.ledger.table(SUMMARIES).read(detail.schema).groupBy(*_GRAIN).agg(*totals), "detail": detail}
     return union_all(rows.select(*_GRAIN, F.lit(tier).alias("tier"), *_FIGURES) for tier, rows in tiers.items())
+
+
+def _not_folded(log: LedgerTable, rows: DataFrame) -> DataFrame:
+    rows = entries(rows)
+    content = [F.col(quote(name)) for name in rows.columns]
+    # The hash skips nulls, so it is also told where they are.
+    hashed = rows.withColumn("entry_hash", F.xxhash64(*content, *map(F.isnull, content)))
+    folded = log.ledger.table(FOLDED).read(hashed.select(*_IDENTITY).schema)
+    return null_safe_join(hashed, folded, _IDENTITY, "left_anti")

@@ -11,7 +11,6 @@ from gatewright.audit.compaction import compact, monthly_history
 from gatewright.audit.integrity import log_problems
 from gatewright.sources.folder import DataFolder
 from gatewright.sources.scratch import output_folder
-from gatewright.sources.tables import FolderTable
 
 KEEP_DETAIL_FROM = date(2023, 12, 1)
 
@@ -51,7 +50,6 @@ def audit_log_compaction(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, keep_from: date = KEEP_DETAIL_FROM
 ) -> DataFrame:
     """Compact a working copy of the log, and return the monthly figures that it holds afterwards."""
-    folder = output_folder(spark, output_dir)
-    log, summaries = DataFolder(spark, data_dir).working_copy("audit_log", folder), FolderTable(folder / "audit_months")
-    compact(log, summaries, keep_from)
-    return monthly_history(log, summaries)
+    log = DataFolder(spark, data_dir).ledger_copy("audit_log", output_folder(spark, output_dir))
+    compact(log, keep_from)
+    return monthly_history(log)

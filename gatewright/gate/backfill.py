@@ -59,17 +59,20 @@ class DailyGate:
         )
 
     def _run(self, source: DataFrame, rules: RuleSet, only_day: date | None) -> None:
+        self.targets.require_apart_from(source)
         started = time.monotonic()
         dated = source.withColumn(LOAD_DAY, day_of(self._loaded_at))
         verdicts = stage(merge_verdicts(judge_rows(dated, rules), rules, [LOAD_DAY, KEY]), "verdicts")
         elapsed = time.monotonic() - started
 
         bad_keys = verdicts.where("hard_failures > 0").select(LOAD_DAY, KEY)
-        halves = split_by_keys(dated, bad_keys, load=verdicts.select(LOAD_DAY, KEY, "row_count"))
-        for table, rows in zip((self.targets.passed, self.targets.quarantine), halves, strict=True):
+        passed, quarantined = split_by_keys(dated, bad_keys, load=verdicts.select(LOAD_DAY, KEY, "row_count"))
+        # Passed rows are written by the task that read them, and a source file holds few load days.
+        # The others may come out of a shuffle, whose every task would write a small file for every day.
+        outputs = {self.targets.passed: passed, self.targets.quarantine: quarantined.hint("rebalance", LOAD_DAY)}
+        for table, rows in outputs.items():
             if only_day is None:
-                # Otherwise every task would write a small file for every day. Spark splits large days.
-                table.replace(rows.hint("rebalance", LOAD_DAY))
+                table.replace(rows)
             else:
                 table.partition(only_day).replace(rows.drop(LOAD_DAY))
 

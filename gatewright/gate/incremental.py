@@ -2,97 +2,110 @@
 
 from __future__ import annotations
 
+import re
 import time
-from datetime import datetime, timedelta
+from collections import defaultdict
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatewright.functions.times import instant
 from gatewright.gate.log import Batch, audit_rows
-from gatewright.gate.targets import LOG, Targets, with_destinations
-from gatewright.operators.joins import lookup, null_safe_join, split_by_keys
+from gatewright.gate.targets import LOG, PASSED, QUARANTINE, Targets, with_destinations
+from gatewright.operators.frames import union_all
+from gatewright.operators.joins import SparseLookup, lookup, null_safe_join, split_by_keys
 from gatewright.plans.checks import KEY
 from gatewright.plans.rules import RuleSet
 from gatewright.plans.verdicts import grade, judge_rows, merge_verdicts, tally
-from gatewright.sources.journal import Journal
+from gatewright.sources.ledger import Change, Ledger
 from gatewright.sources.scratch import stage
 from gatewright.sources.storage import StoragePath
-from gatewright.sources.tables import FolderTable
 
 INCREMENT = "increment"
 
+# Spark spells the same file as file:///x in a listing and as file:/x in a row.
+_AFTER_SCHEME = ":/+"
+
 
 class IncrementalGate:
     """Checks each row of ``source`` once, yet ends up where one run over everything would.
 
-    Once a key fails a hard rule, its later rows go to quarantine and its earlier ones are moved
-    there. All tables have one partition per increment. An increment writes its own partitions,
-    which is safe to repeat, and then in one journalled step takes the moved rows out of earlier
-    partitions and records how far the source has been read. Rules must be row-level.
+    ``source`` reads files that are added but never changed. Progress is kept per file, so a row is
+    gated however late it is stored, and a file that is used up is not opened again. Once a key
+    fails a hard rule, its later rows go to quarantine and its earlier ones are moved there, which
+    rewrites only the files that hold them. An increment is one commit of a ``Ledger``, with both
+    outputs, the log and the progress. Rules must be row-level.
     """
 
     def __init__(self, source: DataFrame, folder: StoragePath, *, loaded_at: str = "loaded_at"):
-        log = FolderTable(folder / LOG, partition_by=INCREMENT)
-        self.targets = Targets.in_folder(folder, partition_by=INCREMENT, log=log)
+        self._ledger = Ledger(folder)
+        self.targets = Targets(*map(self._ledger.table, (PASSED, QUARANTINE, LOG)))
+        self.targets.require_apart_from(source)
         self._source = source
-        self._bad_keys = FolderTable(folder / "bad_keys", partition_by=INCREMENT)
-        self._journal = Journal(folder / "progress")
+        self._file = F.regexp_replace(source.metadataColumn("_metadata")["file_path"], _AFTER_SCHEME, ":/")
         self._loaded_at = F.col(loaded_at)
-        self._row_layout = f"{source.schema.toDDL()}, {INCREMENT} INT"
-        self._key_layout = f"{source.select(KEY).schema.toDDL()}, {INCREMENT} INT"
+        self._bad_keys = self._ledger.table("bad_keys")
+        self._key_layout = f"{source.select(KEY).schema.toDDL()}, quarantined_in INT"
 
     def advance(self, rules: RuleSet, until: datetime | None = None) -> int | None:
-        """Gate the rows loaded since the last increment and before ``until``, by default all of them.
+        """Gate the rows that no increment has had, except those loaded at ``until`` or later.
 
-        Returns the increment's number, or None if that time had been reached already. No row may
-        be stored later with an earlier time, so if loads can lag, let ``until`` trail the clock.
+        Returns the increment's number, or None if every file had been read that far already.
         """
-        self._journal.recover()
-        note = self._journal.last_note()
-        since = datetime.fromisoformat(note) if note else None
-        until = until or self._end_of_source()
-        if until is None or (since is not None and until <= since):
+        until = until or datetime.max
+        unread = self._files_by_mark(until)
+        if not unread:
             return None
-        arrived = self._source.where(self._loaded_at < instant(until))
-        if since is not None:
-            arrived = arrived.where(self._loaded_at >= instant(since))
-        number = self._journal.rewrite_count() + 1
-        self._journal.rewrite(self._write_increment(arrived, rules, number), note=until.isoformat())
+        arrived = union_all(self._rows_between(files, mark, until) for mark, files in unread.items())
+        number = len(self._ledger.commits) + 1
+        progress = {"until": until.isoformat(), "files": [file for files in unread.values() for file in files]}
+        self._ledger.commit(*self._changes(arrived, rules, number), note=progress)
         return number
 
     def read_outputs(self) -> DataFrame:
         """All rows with their ``destination`` and ``quarantined_in``, their key's first bad increment."""
-        first_failures = self._bad_keys.read(self._key_layout).withColumnRenamed(INCREMENT, "quarantined_in")
-        passed = self.targets.passed.read(self._row_layout).withColumn("quarantined_in", F.lit(None))
-        quarantined = lookup(self.targets.quarantine.read(self._row_layout), first_failures, [KEY])
-        return with_destinations(passed, quarantined).drop(INCREMENT)
-
-    def _end_of_source(self) -> datetime | None:
-        latest = self._source.agg(F.max(self._loaded_at).cast("timestamp_ntz")).first()[0]
-        return latest and latest + timedelta(microseconds=1)
-
-    def _write_increment(self, arrived: DataFrame, rules: RuleSet, number: int) -> list[tuple[FolderTable, DataFrame]]:
-        """Write the increment's own output partitions, and return what is left for the journal."""
+        passed = self.targets.passed.read(self._source.schema).withColumn("quarantined_in", F.lit(None))
+        quarantined = self.targets.quarantine.read(self._source.schema)
+        return with_destinations(passed, lookup(quarantined, self._bad_keys.read(self._key_layout), [KEY]))
+
+    def _files_by_mark(self, until: datetime) -> dict[datetime | None, list[str]]:
+        """The files that may hold unread rows before ``until``, by the time up to which they were read."""
+        marks = {}
+        for commit in self._ledger.commits:
+            marks |= dict.fromkeys(commit["note"]["files"], datetime.fromisoformat(commit["note"]["until"]))
+        unread = defaultdict(list)
+        for file in (re.sub(_AFTER_SCHEME, ":/", listed) for listed in self._source.inputFiles()):
+            if file not in marks or marks[file] < until:
+                unread[marks.get(file)].append(file)
+        return unread
+
+    def _rows_between(self, files: list[str], mark: datetime | None, until: datetime) -> DataFrame:
+        """Rows without a time are taken when their file is first seen."""
+        rows = self._source.where(self._file.isin(files))
+        if mark is not None:
+            rows = rows.where(self._loaded_at >= instant(mark))
+        if until < datetime.max:
+            rows = rows.where((self._loaded_at < instant(until)) | self._loaded_at.isNull())
+        return rows
+
+    def _changes(self, arrived: DataFrame, rules: RuleSet, number: int) -> list[Change]:
         started = time.monotonic()
         verdicts = stage(merge_verdicts(judge_rows(arrived, rules), rules, [KEY]), "verdicts")
         share = (time.monotonic() - started) / max(len(rules), 1)
-        earlier, passed = F.col(INCREMENT) < number, self.targets.passed
 
+        already_bad = self._bad_keys.read(self._key_layout).select(KEY)
         failing = verdicts.where("hard_failures > 0").select(KEY)
-        already_bad = self._bad_keys.read(self._key_layout).where(earlier)
-        self._bad_keys.partition(number).replace(null_safe_join(failing, already_bad, [KEY], "left_anti"))
-        bad_keys = self._bad_keys.read(self._key_layout)
-        newly_bad = bad_keys.where(~earlier).select(KEY)
-
-        moved = lookup(passed.read(self._row_layout).where(earlier), newly_bad, [KEY], "left_semi")
-        touched = sorted(row[0] for row in moved.select(INCREMENT).distinct().collect())
-        good, bad = split_by_keys(arrived, bad_keys.select(KEY), load=verdicts.select(KEY, "row_count"))
-        moved = moved.where(F.col(INCREMENT).isin(touched)).drop(INCREMENT)
-        self.targets.quarantine.partition(number).replace(bad.unionByName(moved))
-        passed.partition(number).replace(good)
-
-        partitions = [passed.partition(increment) for increment in touched]
-        changes = [(part, lookup(part.read(arrived.schema), newly_bad, [KEY], "left_anti")) for part in partitions]
+        newly_bad = stage(null_safe_join(failing, already_bad, [KEY], "left_anti"), "bad-keys")
+        good, bad = split_by_keys(arrived, already_bad.union(newly_bad), load=verdicts.select(KEY, "row_count"))
+
+        turned_bad, passed = SparseLookup(newly_bad, [KEY]), self.targets.passed
+        removal, moved = passed.removal(turned_bad.split, arrived.schema)
         audit = audit_rows(grade(tally(verdicts, rules), rules), Batch(), self.targets, share)
-        return [*changes, (self.targets.log.partition(number), audit)]
+        return [
+            removal,
+            Change(passed, good),
+            Change(self.targets.quarantine, bad.unionByName(moved)),
+            Change(self._bad_keys, newly_bad.withColumn("quarantined_in", F.lit(number))),
+            Change(self.targets.log, audit.withColumn(INCREMENT, F.lit(number))),
+        ]

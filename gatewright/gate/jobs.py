@@ -18,17 +18,18 @@ from gatewright.functions.grading import FAIL
 from gatewright.functions.times import day_of
 from gatewright.gate.backfill import DailyGate
 from gatewright.gate.cascade import spread_downwards
+from gatewright.gate.consolidation import best_records
 from gatewright.gate.incremental import IncrementalGate
 from gatewright.gate.log import AUDIT_FIELDS
 from gatewright.gate.merge import merge_newer
 from gatewright.gate.reasons import with_reasons
 from gatewright.gate.reprocess import correction_effects, reprocess
 from gatewright.gate.run import gate_tables, run_gate
-from gatewright.gate.targets import LOG, PASSED, QUARANTINE, Targets, create_schema
+from gatewright.gate.targets import LOG, PASSED, QUARANTINE, Targets, create_schema, destination
 from gatewright.operators.frames import small_frame, union_all
 from gatewright.operators.joins import SparseLookup
 from gatewright.plans.checks import KEY
-from gatewright.plans.verdicts import VERDICTS, judge_keys
+from gatewright.plans.verdicts import VERDICTS, judge_keys, judge_rows
 from gatewright.sources.folder import VERSION_ORDER, DataFolder
 from gatewright.sources.scratch import output_folder, stage
 from gatewright.sources.tables import FolderTable
@@ -86,6 +87,19 @@ def gate_append_audit_log(spark: SparkSession, data_dir: str, output_dir: str |
     return log.read().where(F.col("batch_id") == run.batch.batch_id).select(*AUDIT_FIELDS)
 
 
+def gate_timed_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Gate the payments, and rank the rules by their logged time. Only row-level rules share a measurement."""
+    data = DataFolder(spark, data_dir)
+    rules, targets = data.rules("payments"), Targets.in_folder(output_folder(spark, output_dir))
+    cross_row = rules.where(lambda rule: not rule.row_level)
+    evaluation = run_gate(data["staging_payments"], rules, targets, lookups=data, time_rules=cross_row).evaluation
+    failed, seconds = evaluation.failed_keys, evaluation.seconds
+    ranked = enumerate(sorted(rules, key=lambda rule: -seconds[rule.rule_id]), start=1)
+    rows = [(rule.rule_id, rule.check_id, failed[rule.rule_id], seconds[rule.rule_id], rank) for rank, rule in ranked]
+    layout = "rule_id BIGINT, check_id BIGINT, failed_rows BIGINT, execution_time DOUBLE, slow_rank INT"
+    return small_frame(spark, rows, layout)
+
+
 def gate_entry_point(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Register the payment tables in a catalog schema and gate them by name. Returns the summary."""
     data = DataFolder(spark, data_dir)
@@ -167,11 +181,26 @@ def gate_upsert_master(spark: SparkSession, data_dir: str, output_dir: str | Non
     data, folder = DataFolder(spark, data_dir), output_folder(spark, output_dir)
     targets = Targets.in_folder(folder)
     run_gate(data["staging_people"], data.rules("people"), targets, lookups=data, dedup=True, newest_by=VERSION_ORDER)
-    master = data.working_copy("people_master", folder)
+    master = data.ledger_copy("people_master", folder)
     actions = merge_newer(master, targets.passed.read())
     return master.read().join(actions, KEY, "left").fillna({"merge_action": "kept"})
 
 
+def consolidate_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge each person's versions field by field into their best record, and gate those records.
+
+    Returns each record's sign-up fields, which of them an older version supplied, and its destination.
+    """
+    data = DataFolder(spark, data_dir)
+    people, rules = data["staging_people"], data.rules("people").row_level
+    judged = judge_rows(best_records(people, rules, [*SIGN_UP_FIELDS, "phone"], VERSION_ORDER), rules.hard)
+    routed = stage(judged.select(*people.columns, "borrowed_fields", destination().alias("destination")), "records")
+    folder = output_folder(spark, output_dir)
+    for name in (PASSED, QUARANTINE):
+        FolderTable(folder / name).replace(routed.where(F.col("destination") == name).select(people.columns))
+    return routed.select(KEY, *SIGN_UP_FIELDS, "phone", "borrowed_fields", "destination")
+
+
 def gate_daily_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Gate every load day of the payments, refresh the latest day, and count the outputs per day."""
     data = DataFolder(spark, data_dir)

@@ -5,32 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatewright.operators.joins import SparseLookup
 from gatewright.plans.checks import KEY
-from gatewright.sources.journal import Journal
+from gatewright.sources.ledger import Change, LedgerTable
 from gatewright.sources.scratch import stage
-from gatewright.sources.tables import FolderTable
 
 
-def merge_newer(master: FolderTable, records: DataFrame, *, key: str = KEY, version: str = "loaded_at") -> DataFrame:
+def merge_newer(master: LedgerTable, records: DataFrame, *, key: str = KEY, version: str = "loaded_at") -> DataFrame:
     """Insert new keys, and replace a stored row wholly if the record's ``version`` is strictly later.
 
     Both sides have one row per key. Records with a null key are left out and nothing is deleted,
-    so merging the same records again changes nothing. Returns the changed keys with their
-    ``merge_action``, inserted or updated.
+    so merging the same records again changes nothing. Only files with a replaced row are written
+    anew. Returns the changed keys with their ``merge_action``, inserted or updated.
     """
-    journal = Journal.beside(master)
-    journal.recover()
     stored = master.read()
     versions = stored.select(key, F.struct(version).alias("_stored"))
     is_new, is_later = F.col("_stored").isNull(), F.col(version) > F.col("_stored")[version]
-    changes = stage(
+    actions = stage(
         records.where(F.col(key).isNotNull())
         .join(versions, key, "left")
         .where(is_new | is_later)
-        .select(*stored.columns, F.when(is_new, "inserted").otherwise("updated").alias("merge_action")),
-        "changes",
+        .select(key, F.when(is_new, "inserted").otherwise("updated").alias("merge_action")),
+        "merge-actions",
     )
-    if not changes.isEmpty():
-        kept = stored.join(changes, key, "left_anti").select(stored.columns)
-        journal.rewrite([(master, kept.unionByName(changes.drop("merge_action")))])
-    return changes.select(key, "merge_action")
+    if not actions.isEmpty():
+        # Keys are unique, so none needs salting.
+        changed = SparseLookup(actions.select(key), [key], load=actions.select(key, F.lit(1).alias("rows")))
+        removal, _ = master.removal(changed.split, stored.schema)
+        master.ledger.commit(removal, Change(master, changed.join(records, "left_semi").to(stored.schema)))
+    return actions

@@ -9,7 +9,7 @@ from gatewright.plans.checks import KEY
 from gatewright.plans.rules import RuleSet, load_rules, rule_sets_for
 from gatewright.plans.verdicts import judge_keys
 from gatewright.session import bytes_per_batch
-from gatewright.sources.journal import Journal
+from gatewright.sources.ledger import Ledger, LedgerTable
 from gatewright.sources.storage import StoragePath
 from gatewright.sources.tables import FolderTable
 
@@ -87,9 +87,15 @@ class DataFolder:
         return one_row_per_key(self[name], [KEY], newest_by=VERSION_ORDER, columns=columns)
 
     def working_copy(self, name: str, folder: StoragePath) -> FolderTable:
-        """The copy of a table in ``folder`` that jobs may change. It is made on first use."""
+        """The copy of a table in ``folder`` that jobs may append to. It is made on first use."""
         table = FolderTable(folder / name)
-        Journal.beside(table).recover()
+        if not table.exists():
+            table.replace(self[name])
+        return table
+
+    def ledger_copy(self, name: str, folder: StoragePath) -> LedgerTable:
+        """As ``working_copy``, in a ledger of its own, for jobs that also change or remove rows."""
+        table = Ledger(folder / f"{name}_ledger").table(name)
         if not table.exists():
             table.replace(self[name])
         return table

@@ -30,8 +30,8 @@ class Journal:
     def beside(cls, table: FolderTable) -> Journal:
         return cls(StoragePath(table.path.spark, f"{table.name.rstrip('/')}.journal"))
 
-    def rewrite(self, changes: Sequence[tuple[FolderTable, DataFrame]], note: str | None = None) -> None:
-        """Apply all ``changes`` or, if stopped while drafting, none. ``note`` is stored with them."""
+    def rewrite(self, changes: Sequence[tuple[FolderTable, DataFrame]]) -> None:
+        """Apply all ``changes`` or, if stopped while drafting, none."""
         if self._is_unfinished():
             raise RuntimeError(f"{self._folder} holds an unfinished rewrite; call recover() before reading its tables")
         tables = []
@@ -41,7 +41,7 @@ class Journal:
             layout = rows.schema.toDDL()
             tables.append({"path": table.name, "format": table.file_format, "by": table.partition_by, "layout": layout})
         marker = self._markers / f"{self.rewrite_count() + 1}.drafted"
-        marker.create_text(json.dumps({"tables": tables, "note": note}))
+        marker.create_text(json.dumps({"tables": tables}))
         self.recover()
 
     def recover(self) -> None:
@@ -57,9 +57,6 @@ class Journal:
     def rewrite_count(self) -> int:
         return sum(name.endswith(".drafted") for name in self._markers.child_names())
 
-    def last_note(self) -> str | None:
-        return self._last_marker()["note"] if self.rewrite_count() else None
-
     def _is_unfinished(self) -> bool:
         count = self.rewrite_count()
         return count > 0 and not (self._markers / f"{count}.copied").exists()

@@ -1,7 +1,6 @@
 """Building small inputs and comparing results."""
 
 import math
-from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -11,10 +10,14 @@ from pyspark.sql.types import StructType
 from gatewright import FolderTable, Rule, RuleSet
 from gatewright.operators.frames import small_frame
 from gatewright.plans.standard import STANDARD_CHECKS
+from gatewright.session import forced_settings
+from gatewright.sources import ledger
 from gatewright.sources.folder import LAYOUTS
 
 CHECKS = {check.check_name: check for check in STANDARD_CHECKS}
 
+settings = forced_settings
+
 
 class Interrupted(Exception):
     pass
@@ -27,19 +30,18 @@ class BrokenTable(FolderTable):
         raise Interrupted
 
 
-@contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def interrupt_committing(monkeypatch, suffix):
+    """Make the next commit of a ledger stop after it has written the files of one table."""
+    write = ledger._write_new_files
+
+    def stop_afterwards(rows, folder):
+        files = write(rows, folder)
+        if str(folder).endswith(suffix):
+            monkeypatch.setattr(ledger, "_write_new_files", write)
+            raise Interrupted
+        return files
+
+    monkeypatch.setattr(ledger, "_write_new_files", stop_afterwards)
 
 
 def interrupt_writing(monkeypatch, suffix):

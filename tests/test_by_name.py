@@ -5,13 +5,23 @@ import uuid
 
 import pytest
 from py4j.protocol import Py4JJavaError
-
-from gatewright import Database, DatabaseTable, gate_tables, standard_catalog
+from pyspark.sql import DataFrameWriter
+
+from gatewright import (
+    Database,
+    DatabaseTable,
+    Targets,
+    UnsafeTarget,
+    WriteRefused,
+    gate_tables,
+    run_gate,
+    standard_catalog,
+)
 from gatewright.cli import main
 from gatewright.gate.run import Schema
 from gatewright.gate.targets import create_schema
 from gatewright.operators.frames import small_frame
-from tests.people import PASSED_KEYS, QUARANTINED_KEYS, RULES, people, rule_table
+from tests.people import PASSED_KEYS, QUARANTINED_KEYS, RULES, people, people_rules, rule_table
 from tests.support import rows_of, values_of
 
 NAMES = {
@@ -129,16 +139,38 @@ def test_a_table_that_cannot_hold_all_columns_is_left_as_it_is(spark, in_databas
 def test_rows_that_a_repeated_task_inserted_twice_do_not_stay(spark, in_database, monkeypatch):
     save = DatabaseTable._save
 
-    def save_and_repeat(table, rows, mode):
+    def save_and_repeat(table, rows):
         monkeypatch.undo()
-        save(table, rows, mode)
-        save(table, rows.limit(1), "append")
+        save(table, rows)
+        save(table, rows.limit(1))
 
+    execute(in_database, "CREATE TABLE numbers (id BIGINT PRIMARY KEY)")
     monkeypatch.setattr(DatabaseTable, "_save", save_and_repeat)
     in_database.table("numbers").replace(spark.range(0, 3, numPartitions=1))
     assert values_of(in_database["numbers"], "id") == [0, 1, 2]
 
 
+def test_a_refused_write_leaves_the_table_as_it_was_and_no_side_table(spark, in_database, monkeypatch):
+    modes, set_mode = [], DataFrameWriter.mode
+    monkeypatch.setattr(DataFrameWriter, "mode", lambda writer, mode: modes.append(mode) or set_mode(writer, mode))
+    execute(in_database, "CREATE TABLE numbers (id BIGINT CHECK (id < 90))")
+    numbers = in_database.table("numbers")
+    numbers.replace(spark.range(3))
+    for write in (numbers.replace, numbers.append):
+        with pytest.raises(WriteRefused):
+            write(spark.range(10, 100, numPartitions=3))
+    assert values_of(numbers.read(), "id") == [0, 1, 2]
+    assert "append" in modes and "overwrite" not in modes
+    own_tables = DatabaseTable(spark, in_database.database, "SYS.SYSTABLES").read().where("tabletype = 'T'")
+    assert values_of(own_tables, "tablename") == ["NUMBERS"]
+
+
+def test_a_database_target_cannot_be_gated_into_itself(spark, in_database):
+    targets = Targets(*map(fill(in_database).table, ("good", "PEOPLE", "audit")))
+    with pytest.raises(UnsafeTarget):
+        run_gate(in_database["people"], people_rules(spark), targets)
+
+
 def test_an_unreachable_database_is_not_mistaken_for_a_missing_table(spark):
     with pytest.raises(Py4JJavaError):
         DatabaseTable(spark, Database("jdbc:derby:memory:never_created"), "audit").exists()

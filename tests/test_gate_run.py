@@ -4,6 +4,8 @@ from decimal import Decimal
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from gatewright import (
     BadParams,
@@ -13,12 +15,14 @@ from gatewright import (
     FolderTable,
     RuleSet,
     Targets,
+    UnsafeTarget,
     evaluate,
     run_gate,
 )
+from gatewright.gate import evaluation as evaluating
 from gatewright.gate.log import AUDIT_FIELDS
 from gatewright.gate.targets import create_schema
-from gatewright.operators.frames import small_frame
+from gatewright.operators.frames import cached, small_frame
 from tests.people import PASSED_KEYS, PEOPLE, QUARANTINED_KEYS, RULES, people, people_rules
 from tests.support import BrokenTable, Interrupted, custom_rules, rows_of, sorted_rows, standard_rule, values_of
 
@@ -165,6 +169,60 @@ def test_one_table_cannot_be_two_targets(targets):
         replace(targets, quarantine=targets.passed)
 
 
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_a_run_that_reads_its_own_target_is_refused_and_harms_none(spark, rules, folder, in_catalog):
+    targets = Targets.in_schema(spark, create_schema(folder)) if in_catalog else Targets.in_folder(folder)
+    run_gate(people(spark), rules, targets)
+    one_file = spark.read.parquet(*targets.passed.read().inputFiles())
+    respelled = spark.read.parquet(f"file://{folder}/./quarantine/")
+    with cached(targets.quarantine.read()) as in_memory:
+        for source, dedup in [(in_memory, False), (one_file, False), (respelled.where("age > 0"), True)]:
+            with pytest.raises(UnsafeTarget):
+                run_gate(source, rules, targets, dedup=dedup)
+    seen_before = custom_rules("SELECT record_id FROM {table_name} WHERE age > (SELECT max(age) FROM earlier)")
+    with pytest.raises(UnsafeTarget):
+        run_gate(people(spark), seen_before, targets, lookups={"earlier": targets.passed.read()})
+    assert (keys_in(targets.passed), keys_in(targets.quarantine)) == (PASSED_KEYS, QUARANTINED_KEYS)
+    assert targets.log.read().count() == len(rules)
+
+
+def test_targets_may_lie_beside_the_source_but_not_within_it_or_each_other(spark, rules, folder, targets):
+    source = FolderTable(folder / "passed_on")
+    source.replace(people(spark))
+    for unsafe in (Targets.in_folder(source.path), replace(targets, log=FolderTable(folder / "passed" / "_log"))):
+        with pytest.raises(UnsafeTarget):
+            run_gate(source.read(), rules, unsafe)
+    assert run_gate(source.read(), rules, targets).summary()["passed"] == len(PASSED_KEYS)
+
+
+def test_double_quotes_can_name_columns(spark):
+    source = people(spark).withColumnRenamed("name", "full name")
+    rules = custom_rules(
+        'SELECT "record_id" FROM {table_name} WHERE "full name" IS NULL',
+        """SELECT "record_id" FROM {table_name} GROUP BY 1 HAVING max("full name") IN ('Ada', '"full name"')""",
+    )
+    assert evaluate(source, rules, quoted_identifiers=True).failed_keys == {1: 2, 2: 1}
+    assert spark.sql('SELECT "text"').first()[0] == "text"
+
+
+@pytest.mark.parametrize("culprit", [1, 4, 7])
+def test_the_rule_that_throws_on_a_value_is_found_among_many(spark, culprit):
+    conditions = ["int(name) > 0" if number == culprit else f"age = {number}" for number in range(1, 8)]
+    with pytest.raises(CheckError, match=f"check_id={culprit}"):
+        evaluate(people(spark), custom_rules(*(f"SELECT record_id FROM {{table_name}} WHERE {c}" for c in conditions)))
+
+
+def test_no_rule_is_run_again_after_an_error_that_is_not_about_values(spark, rules, tmp_path, monkeypatch):
+    people(spark).coalesce(1).write.parquet(str(tmp_path / "people"))
+    source = spark.read.parquet(str(tmp_path / "people"))
+    monkeypatch.setattr(source, "isEmpty", lambda: False)
+    # The file is damaged on purpose.
+    next((tmp_path / "people").glob("part-*")).write_text("damaged")
+    monkeypatch.setattr(evaluating, "_first_to_throw", lambda *_: pytest.fail("A rule was suspected"))
+    with pytest.raises((PySparkException, Py4JJavaError), match="FAILED_READ_FILE"):
+        evaluate(source, rules.hard)
+
+
 def test_an_interrupted_run_logs_nothing_and_can_be_restarted_under_its_id(spark, rules, targets):
     with pytest.raises(Interrupted):
         run_gate(people(spark), rules, replace(targets, quarantine=BrokenTable(targets.quarantine.path)), batch_id=42)

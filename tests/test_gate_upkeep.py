@@ -13,13 +13,30 @@ from gatewright.gate.merge import merge_newer
 from gatewright.gate.reprocess import reprocess
 from gatewright.operators.frames import small_frame
 from gatewright.sources.journal import Journal
-from tests.support import Interrupted, at, interrupt_writing, rows_of, standard_rule, table, values_of
+from gatewright.sources.ledger import Change, Ledger
+from tests.support import (
+    Interrupted,
+    at,
+    interrupt_committing,
+    interrupt_writing,
+    rows_of,
+    standard_rule,
+    table,
+    values_of,
+)
 
 LAYOUT = "record_id INT, age INT, loaded_at TIMESTAMP_NTZ"
 AGE_REQUIRED = RuleSet([standard_rule(1, "not_null", "age")])
 DAY_1, DAY_2, DAY_3 = at("2024-01-01"), at("2024-01-02"), at("2024-01-03")
 
 
+def deliver(folder, *rows):
+    """Add a file to a source, and read all that the source then holds."""
+    path = str(folder / "source 100%")
+    small_frame(folder.spark, rows, LAYOUT).coalesce(1).write.parquet(path, mode="append")
+    return folder.spark.read.schema(LAYOUT).parquet(path)
+
+
 def test_a_day_is_replaced_alone_even_where_it_becomes_empty(spark, folder):
     gate = DailyGate(folder)
     gate.backfill(small_frame(spark, [(1, 5, DAY_1), (1, 5, DAY_2), (1, None, DAY_2)], LAYOUT), AGE_REQUIRED)
@@ -38,12 +55,12 @@ def test_a_backfill_without_failures_can_be_read_by_a_later_job(spark, folder):
     assert rows_of(DailyGate(folder).daily_counts()) == [(DAY_1.date(), 1, 0, 1, 0)]
 
 
-@pytest.mark.parametrize("stop_at", ["quarantine/increment=2", "passed/increment=1"])
+@pytest.mark.parametrize("stop_at", ["quarantine", "passed", "log"])
 def test_increments_move_earlier_rows_and_survive_an_interruption(spark, folder, monkeypatch, stop_at):
     rows = [(1, 1, DAY_1), (None, 2, DAY_1), (3, None, DAY_1), (None, None, DAY_2), (3, 4, DAY_2), (1, 5, DAY_2)]
-    source = small_frame(spark, rows, LAYOUT).coalesce(1)
+    source = deliver(folder, *rows)
     assert IncrementalGate(source, folder).advance(AGE_REQUIRED, DAY_2) == 1
-    interrupt_writing(monkeypatch, stop_at)
+    interrupt_committing(monkeypatch, stop_at)
     with pytest.raises(Interrupted):
         IncrementalGate(source, folder).advance(AGE_REQUIRED)
 
@@ -61,15 +78,68 @@ def test_increments_move_earlier_rows_and_survive_an_interruption(spark, folder,
     assert rows_of(gate.targets.log.read(), "increment", "total_rows", "failed_rows") == [(1, 3, 1), (2, 3, 1)]
 
 
+def test_rows_stored_out_of_load_order_end_where_one_run_puts_them(spark, folder, either_size):
+    deliveries = [
+        ([(1, 1, DAY_1), (2, 2, DAY_2), (3, 3, DAY_3)], DAY_3),
+        ([(1, None, DAY_1), (4, 4, DAY_1), (5, 5, DAY_2), (6, 6, None)], DAY_2),
+        ([(7, 7, DAY_3)], None),
+        ([(5, None, DAY_1), (8, 8, DAY_1), (8, 8, DAY_1), (1, 9, DAY_2)], None),
+    ]
+    for number, (rows, until) in enumerate(deliveries, start=1):
+        source = deliver(folder, *rows)
+        assert IncrementalGate(source, folder).advance(AGE_REQUIRED, until) == number
+    at_once, gate = Targets.in_folder(folder / "at_once"), IncrementalGate(source, folder)
+    run_gate(source, AGE_REQUIRED, at_once)
+    assert rows_of(gate.read_outputs().drop("quarantined_in")) == rows_of(at_once.read_outputs())
+    assert rows_of(gate.targets.log.read(), "increment", "total_rows") == [(1, 2), (2, 3), (3, 3), (4, 3)]
+
+
+def test_an_increment_opens_no_used_file_and_rewrites_only_files_with_a_moved_key(folder, tmp_path):
+    for key in (1, 2):
+        gate = IncrementalGate(deliver(folder, (key, 1, DAY_1), (key + 10, 1, DAY_1)), folder)
+        gate.advance(AGE_REQUIRED)
+    homes = dict(gate.targets.passed.read().select("record_id", "_metadata.file_path").collect())
+    # The used files are damaged on purpose, so that opening one would throw.
+    for used in (tmp_path / "source 100%").glob("part-*"):
+        used.write_text("damaged")
+
+    gate = IncrementalGate(deliver(folder, (2, None, DAY_1)), folder)
+    gate.advance(AGE_REQUIRED)
+    now = dict(gate.targets.passed.read().select("record_id", "_metadata.file_path").collect())
+    assert {key: file == homes[key] for key, file in now.items()} == {1: True, 11: True, 12: False}
+
+
+def test_a_merge_rewrites_only_the_files_with_a_replaced_row(spark, folder, either_size):
+    master = Ledger(folder).table("master")
+    for key in (1, 2):
+        master.append(small_frame(spark, [(key, 10, DAY_1), (key + 10, 10, DAY_1)], LAYOUT).coalesce(1))
+    merge_newer(master, small_frame(spark, [(2, 0, DAY_2), (3, 0, DAY_2)], LAYOUT))
+    assert rows_of(master.read(), "record_id", "age") == [(1, 10), (2, 0), (3, 0), (11, 10), (12, 10)]
+    ever_written = spark.read.parquet(f"{master.path}/*")
+    assert (len(master.retired_files()), values_of(ever_written, "record_id")) == (1, [1, 2, 2, 3, 11, 12, 12])
+
+
+def test_a_ledger_refuses_a_commit_that_has_not_seen_the_one_before(spark, folder):
+    first, second = Ledger(folder).table("numbers"), Ledger(folder).table("numbers")
+    first.ledger.commit(Change(first, spark.range(2)), note="first")
+    with pytest.raises(FileExistsError):
+        second.replace(spark.range(5))
+    reopened = Ledger(folder)
+    assert (values_of(reopened.table("numbers").read(), "id"), reopened.commits[-1]["note"]) == ([0, 1], "first")
+
+
 def test_a_merge_takes_only_newer_records_and_loses_nothing_if_interrupted(spark, folder, monkeypatch):
-    master = FolderTable(folder / "master")
+    master = Ledger(folder).table("master")
     master.replace(small_frame(spark, [(key, 10, DAY_2) for key in (1, 2, 3, 4)], LAYOUT))
     arrivals = [(1, 0, DAY_1), (2, 0, DAY_2), (3, None, DAY_3), (5, 0, DAY_1), (None, 0, DAY_3)]
     records = small_frame(spark, arrivals, LAYOUT)
-    interrupt_writing(monkeypatch, "master")
+    interrupt_committing(monkeypatch, "master")
     with pytest.raises(Interrupted):
         merge_newer(master, records)
+    master = Ledger(folder).table("master")
+    assert values_of(master.read(), "age") == [10] * 4
 
+    assert rows_of(merge_newer(master, records)) == [(3, "updated"), (5, "inserted")]
     assert rows_of(merge_newer(master, records)) == []
     assert rows_of(master.read()) == [(1, 10, DAY_2), (2, 10, DAY_2), (3, None, DAY_3), (4, 10, DAY_2), (5, 0, DAY_1)]
 
@@ -78,11 +148,11 @@ def test_an_unfinished_rewrite_must_be_recovered_before_the_next(spark, folder,
     numbers = FolderTable(folder / "numbers")
     interrupt_writing(monkeypatch, "numbers")
     with pytest.raises(Interrupted):
-        Journal.beside(numbers).rewrite([(numbers, spark.range(2))], note="first")
+        Journal.beside(numbers).rewrite([(numbers, spark.range(2))])
     with pytest.raises(RuntimeError, match="unfinished"):
         Journal.beside(numbers).rewrite([(numbers, spark.range(3))])
     Journal.beside(numbers).recover()
-    assert (values_of(numbers.read(), "id"), Journal.beside(numbers).last_note()) == ([0, 1], "first")
+    assert values_of(numbers.read(), "id") == [0, 1]
 
 
 def test_corrected_records_are_released_exactly_once(spark, folder, monkeypatch):
@@ -125,18 +195,22 @@ def test_compaction_counts_each_row_once_through_interruptions_repeats_and_late_
         rows = [{"log_id": number, "run_timestamp": at(day)} for number, day in enumerate(days)]
         return table(spark, "audit_log", rows, target_table="t", total_rows=10, failed_rows=1, status="FAIL")
 
-    log, summaries = FolderTable(folder / "log"), FolderTable(folder / "summaries")
-    log.replace(entries("2023-11-01", "2023-11-01", "2023-11-30 23:59:59", "2023-12-01"))
-    interrupt_writing(monkeypatch, "/log")
+    def history():
+        return rows_of(monthly_history(Ledger(folder).table("log")), "run_month", "tier", "entry_count", "checked_keys")
+
+    log, november, december = Ledger(folder).table("log"), date(2023, 11, 1), date(2023, 12, 1)
+    log.replace(entries("2023-11-01", "2023-11-01", "2023-11-30 23:59:59", "2023-12-01").coalesce(1))
+    interrupt_committing(monkeypatch, "/log")
     with pytest.raises(Interrupted):
-        compact(log, summaries, date(2023, 12, 9))
-    assert values_of(summaries.read(), "entry_count") == [2]
+        compact(log, date(2023, 12, 9))
+    assert history() == [(november, "detail", 2, 20), (december, "detail", 1, 10)]
 
-    compact(log, summaries, date(2023, 12, 9))
+    compact(log, date(2023, 12, 9))
+    recent_files = set(log.files())
+    log.append(entries("2023-11-01"))
+    assert history() == [(november, "summary", 2, 20), (december, "detail", 1, 10)]
     log.append(entries("2023-11-15"))
-    compact(log, summaries, date(2023, 12, 9))
-    assert values_of(log.read(), "run_timestamp") == [at("2023-12-01")]
-    assert rows_of(monthly_history(log, summaries), "run_month", "tier", "entry_count", "checked_keys") == [
-        (date(2023, 11, 1), "summary", 3, 30),
-        (date(2023, 12, 1), "detail", 1, 10),
-    ]
+    for _ in range(2):
+        compact(log, date(2023, 12, 9))
+    assert values_of(log.read(), "run_timestamp") == [at("2023-12-01")] and recent_files <= set(log.files())
+    assert history() == [(november, "summary", 3, 30), (december, "detail", 1, 10)]

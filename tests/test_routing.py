@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatewright import evaluate
+from gatewright.gate.backfill import DailyGate
 from gatewright.gate.reasons import with_reasons
 from gatewright.operators.joins import SparseLookup
 from gatewright.operators.screening import KeyFilter
@@ -39,6 +40,14 @@ def test_clean_rows_bypass_the_shuffle(source, as_if_large):
         assert routed.count() == count
 
 
+def test_a_backfill_does_not_shuffle_its_clean_rows(source, folder, as_if_large, monkeypatch):
+    gate, written = DailyGate(folder), []
+    monkeypatch.setattr(gate.targets.passed, "replace", written.append)
+    loaded_at = F.expr("make_timestamp_ntz(2024, 1, age % 3 + 1, 0, 0, 0)")
+    gate.backfill(source.withColumn("loaded_at", loaded_at), EVERY_TENTH)
+    assert 2_000 <= shuffled_rows(written[0], "payload") < 2_300
+
+
 @pytest.mark.parametrize("filter_bytes", [0, 512, 2**20])
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_full_filter_costs_no_rows(spark, source, as_if_large, filter_bytes, how):

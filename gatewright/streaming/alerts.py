@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gatewright.audit.history import is_failure
 from gatewright.functions.times import duration, instant, seconds_between
 from gatewright.operators.frames import cached
-from gatewright.operators.joins import lookup
+from gatewright.operators.joins import null_safe_join, salted_join
 from gatewright.plans.rules import HARD
 from gatewright.sources.storage import StoragePath
 from gatewright.streaming.base import StreamJob, UpsertTable
@@ -25,35 +25,37 @@ class AlertBundler(StreamJob):
 
     A session window could only forget an alert by dropping late rows, and a late row may join two
     alerts of any age. So the stream counts failures per run, and the alerts of each source that
-    got a new failure are worked out again from these counts and replaced together.
+    got a new failure are worked out again from its bucket of these counts and replaced together.
     """
 
     def __init__(self, folder: StoragePath, quiet: timedelta, interval: str | None = None):
         super().__init__(folder, interval)
         self._quiet = quiet
-        self._failing_runs = UpsertTable(folder / "failing_runs", _RUN)
-        self._alerts = UpsertTable(folder / "alerts", [_SOURCE])
+        self._failing_runs = UpsertTable(folder / "failing_runs", _RUN, bucket_by=_SOURCE)
+        self._alerts = UpsertTable(folder / "alerts", [_SOURCE, "stretch"])
 
     def start(self, log: DataFrame) -> StreamingQuery:
         failures = log.where((F.col("criticality") == HARD) & is_failure())
         return self._start(failures.groupBy(*_RUN).agg(F.count("*").alias("failures")), self._store)
 
     def read(self) -> DataFrame:
-        return self._alerts.read().select(_SOURCE, F.inline("alerts"))
+        return self._alerts.read().where("opened_at IS NOT NULL").drop("stretch")
 
     def _store(self, changed_runs: DataFrame, micro_batch: int) -> None:
         with cached(changed_runs):
             self._failing_runs.upsert(changed_runs, micro_batch)
-            runs = lookup(self._failing_runs.read(), changed_runs.select(_SOURCE).distinct(), [_SOURCE], "left_semi")
-            alert = F.struct("opened_at", "last_failure_at", "failure_count", "batch_count")
-            # Alerts lie more than `quiet` apart, so the calendar bounds a source's list.
-            per_source = bundle(runs, self._quiet).groupBy(_SOURCE).agg(F.collect_list(alert).alias("alerts"))
-            self._alerts.upsert(per_source, micro_batch)
+            nearby, sources = self._failing_runs.read_near(changed_runs), changed_runs.select(_SOURCE).distinct()
+            with cached(salted_join(nearby, sources, [_SOURCE], "left_semi")) as runs:
+                self._alerts.upsert(bundle(runs, self._quiet), micro_batch)
 
 
 def bundle(failing_runs: DataFrame, quiet: timedelta) -> DataFrame:
-    """One row per alert, from rows of source, batch, time and number of ``failures``."""
-    # No alert ends within a stretch as long as `quiet`, so the window needs one row per stretch.
+    """The alerts that rows of source, batch, time and number of ``failures`` amount to.
+
+    Time is cut into stretches as long as ``quiet``. Each ``stretch`` with a failure has one row:
+    the alert that opens in it, or else nulls, which replace an alert that has since been joined.
+    """
+    # No alert ends within a stretch, so the window needs only one row for each.
     at = F.col("run_timestamp")
     stretch = F.floor(seconds_between(instant(date(1970, 1, 1)), at) / int(quiet.total_seconds())).cast("long")
     runs = failing_runs.withColumn("stretch", stretch)
@@ -65,12 +67,14 @@ def bundle(failing_runs: DataFrame, quiet: timedelta) -> DataFrame:
         .withColumn("opens_at", F.when(continues, None).otherwise(F.col("first_at")))
         .select(_SOURCE, "stretch", F.max("opens_at").over(in_order).alias("opened_at"))
     )
-    return (
-        lookup(runs, stretches, [_SOURCE, "stretch"])
+    alerts = (
+        salted_join(runs, stretches, [_SOURCE, "stretch"])
         .groupBy(_SOURCE, "opened_at")
         .agg(
+            F.min("stretch").alias("stretch"),
             F.max(at).alias("last_failure_at"),
             F.sum("failures").alias("failure_count"),
             F.count_distinct("batch_id").alias("batch_count"),
         )
     )
+    return null_safe_join(stretches.drop("opened_at"), alerts, [_SOURCE, "stretch"], "left")

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gatewright.functions.columns import unused_name
 from gatewright.operators.dedup import one_row_per_key
 from gatewright.session import default_settings
 from gatewright.sources.storage import StoragePath
@@ -19,6 +18,7 @@ from gatewright.sources.tables import FolderTable
 MICRO_BATCH = "micro_batch"
 
 _SLOT = "slot"
+_BUCKET = "bucket"
 
 # No row is too late for these jobs, so their state must be able to outgrow the heap.
 _STATE_ON_DISK = {
@@ -51,17 +51,11 @@ def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The first row of each key that the stream ever delivers.
 
     On a stream ``dropDuplicates`` shuffles every row, so all copies of one row would meet in one
-    task. They are therefore thinned out within each Arrow batch first.
+    task. They are therefore first reduced to one per input partition, in as many different tasks.
     """
-    key = list(key)
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(key)).append_column("_row", pa.array(np.arange(len(batch))))
-            firsts = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])["_row_min"]
-            yield batch if len(firsts) == len(batch) else batch.take(firsts.combine_chunks())
-
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(key)
+    salt = unused_name("_salt", rows)
+    thinned = rows.withColumn(salt, F.spark_partition_id()).dropDuplicates([*key, salt])
+    return thinned.drop(salt).dropDuplicates(list(key))
 
 
 class UpsertTable:
@@ -72,25 +66,50 @@ class UpsertTable:
     batches the whole table is written instead, into one of two alternating partitions, after which
     the others are reused. So storage stays bounded, and a partition is only ever overwritten once
     all that matters in it is held elsewhere.
+
+    With ``bucket_by``, a column of the key, partitions are divided by its hash for ``read_near``.
     """
 
-    def __init__(self, path: StoragePath, key: Sequence[str], *, newest_by: Sequence[str] = (), fold_every: int = 32):
+    def __init__(
+        self,
+        path: StoragePath,
+        key: Sequence[str],
+        *,
+        newest_by: Sequence[str] = (),
+        fold_every: int = 32,
+        bucket_by: str | None = None,
+        bucket_count: int = 64,
+    ):
         self._files = FolderTable(path, partition_by=_SLOT)
         self._key = list(key)
         self._newest_by = [*newest_by, MICRO_BATCH]
         self._fold_every = fold_every
+        self._bucket = None if bucket_by is None else F.pmod(F.hash(bucket_by), F.lit(bucket_count))
 
     def upsert(self, changes: DataFrame, micro_batch: int) -> None:
         """Store a batch's rows, one per changed key. Call it for every batch, also an empty one."""
         rows = changes.withColumn(MICRO_BATCH, F.lit(micro_batch).cast("long"))
         cycle, step = divmod(micro_batch + 1, self._fold_every)
         slot = f"changes-{step}" if step else f"whole-{cycle % 2}"
-        if not step and self._files.exists():
-            rows = self._newest(self._files.read().where(F.col(_SLOT) != slot).drop(_SLOT).unionByName(rows))
-        self._files.partition(slot).replace(rows)
+        if not step:
+            rows = self._newest(self._stored(changes).where(F.col(_SLOT) != slot).select(rows.columns).union(rows))
+        partition = self._files.partition(slot)
+        if self._bucket is not None:
+            partition = FolderTable(partition.path, partition_by=_BUCKET)
+            rows = rows.withColumn(_BUCKET, self._bucket).hint("rebalance", _BUCKET)
+        partition.replace(rows)
 
     def read(self) -> DataFrame:
-        return self._newest(self._files.read().drop(_SLOT)).drop(MICRO_BATCH)
+        return self._newest(self._files.read().drop(_SLOT, _BUCKET)).drop(MICRO_BATCH)
+
+    def read_near(self, changes: DataFrame) -> DataFrame:
+        """The rows of just those buckets into which ``changes`` fall."""
+        buckets = [row[0] for row in changes.select(self._bucket).distinct().collect()]
+        rows = self._stored(changes).where(F.col(_BUCKET).isin(buckets))
+        return self._newest(rows.drop(_SLOT, _BUCKET)).drop(MICRO_BATCH)
+
+    def _stored(self, like: DataFrame) -> DataFrame:
+        return self._files.read(f"{like.schema.toDDL()}, {MICRO_BATCH} BIGINT, {_SLOT} STRING, {_BUCKET} INT")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return one_row_per_key(rows, self._key, newest_by=self._newest_by)

@@ -1,4 +1,6 @@
+import re
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -7,6 +9,7 @@ from gatewright import CheckError, RuleSet
 from gatewright.cli import main
 from gatewright.operators.frames import small_frame
 from gatewright.session import BYTES_PER_BATCH
+from gatewright.sources.scratch import SHARED_FOLDER
 from gatewright.streaming.alerts import AlertBundler
 from gatewright.streaming.base import UpsertTable, first_arrivals
 from gatewright.streaming.loads import LoadTracker
@@ -139,8 +142,32 @@ def test_copies_of_a_row_are_thinned_out_before_they_reach_the_state(folder, inb
     writer = first_arrivals(copies, ["ingest_id", "record_id"]).writeStream.format("noop").trigger(availableNow=True)
     query = writer.option("checkpointLocation", str(folder / "checkpoint")).start()
     query.awaitTermination()
-    (state,) = query.lastProgress.stateOperators
-    assert (state.numRowsTotal, state.customMetrics["numDroppedDuplicateRows"]) == (3, 0)
+    by_key, _ = query.lastProgress.stateOperators
+    assert (by_key.numRowsTotal, by_key.customMetrics["numDroppedDuplicateRows"]) == (3, 0)
+    assert not re.search("Arrow|Python|Pandas", query._jsq.explainInternal(False))
+
+
+def test_alerts_leave_no_scratch_tables_however_many_batches_pass(spark, folder, as_if_large):
+    layout = "target_table STRING, batch_id INT, run_timestamp TIMESTAMP_NTZ, criticality INT, status STRING"
+    log, job = Inbox(folder / "log", layout), AlertBundler(folder, timedelta(hours=36))
+    scratch = Path(spark.conf.get(SHARED_FOLDER))
+    before = set(scratch.glob("*/*"))
+    for batch_id, status in enumerate(["PASS", "FAIL", "FAIL"]):
+        job.start(log.after(("orders", batch_id, NEW, 1, status))).awaitTermination()
+    assert rows_of(job.read()) == [("orders", NEW, NEW, 2, 2)] and set(scratch.glob("*/*")) == before
+
+
+def test_a_bucketed_table_reads_only_near_the_changed_keys(spark, folder, tmp_path):
+    table = UpsertTable(folder, ["id"], fold_every=2, bucket_by="id", bucket_count=8)
+    for batch in range(3):
+        table.upsert(spark.range(100 - batch).selectExpr("id", f"{batch} AS version"), batch)
+    change = spark.sql("SELECT 7L AS id, 3 AS version")
+    bucket = change.selectExpr("pmod(hash(id), 8)").first()[0]
+    expected = rows_of(table.read().where(f"pmod(hash(id), 8) = {bucket}"))
+    # The other buckets are damaged on purpose, so that opening one would throw.
+    for file in set(tmp_path.glob("*/*/part-*")) - set(tmp_path.glob(f"*/bucket={bucket}/part-*")):
+        file.write_text("damaged")
+    assert rows_of(table.read_near(change)) == expected and (7, 2) in expected
 
 
 def test_the_command_works_off_a_backlog_in_bounded_batches(spark, folder):

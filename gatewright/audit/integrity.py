@@ -7,18 +7,27 @@ from pyspark.sql import functions as F
 
 from gatewright.functions.columns import labelled_rows
 from gatewright.functions.grading import rule_status
-from gatewright.operators.joins import lookup
+from gatewright.operators.frames import union_all
+from gatewright.operators.joins import SparseLookup, lookup
+from gatewright.sources.scratch import stage
 
 
 def log_problems(log: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per log row and ``problem``: bad_counts, wrong_status, repeat or unknown_check."""
-    content = [name for name in log.columns if name != "log_id"]
-    originals = (
+    """One row per log row and ``problem``: bad_counts, wrong_status, repeat or unknown_check.
+
+    Of rows that are equal in all but ``log_id``, all except the one with the lowest id are repeats.
+    Logs on plain files give no ids; such rows rank last and are reported with a null one.
+    """
+    content = [name for name in log.columns if name.lower() != "log_id"]
+    if content == log.columns:
+        log = log.withColumn("log_id", F.lit(None).cast("long"))
+    twins = stage(
         log.groupBy(*content)
-        .agg(F.min("log_id").alias("original_id"), F.count("*").alias("copies"))
-        .where("copies > 1")
-        .drop("copies")
+        .agg(F.min("log_id").alias("original_id"), F.count("*").alias("copies"), F.count("log_id").alias("numbered"))
+        .where("copies > 1"),
+        "twins",
     )
+    repeats_without_id = F.array_repeat(F.lit("repeat"), F.expr("int(copies - greatest(numbered, 1))"))
     known = catalog.select("check_id", F.lit(True).alias("catalogued")).distinct()
     total, passed, failed = F.col("total_rows"), F.col("passed_rows"), F.col("failed_rows")
     problems = {
@@ -28,5 +37,6 @@ def log_problems(log: DataFrame, catalog: DataFrame) -> DataFrame:
         "unknown_check": F.col("catalogued").isNull(),
     }
     candidates = labelled_rows("problem", {name: {"found": condition} for name, condition in problems.items()})
-    described = lookup(lookup(log, originals, content, "left"), known, ["check_id"], "left")
-    return described.select("log_id", candidates, "batch_id").where("found").drop("found")
+    described = SparseLookup(twins, content, load=twins.select(*content, "copies")).join(log, "left")
+    found = lookup(described, known, ["check_id"], "left").select("log_id", candidates, "batch_id").where("found")
+    return union_all([found.drop("found"), twins.select(F.explode(repeats_without_id).alias("problem"), "batch_id")])

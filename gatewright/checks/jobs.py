@@ -219,7 +219,8 @@ def check_double_posting(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_rolling_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments at which an account's total of the last 24 hours, per currency, exceeds its limit."""
     limits = DataFolder(spark, data_dir)["accounts"].select("account_id", "daily_limit").dropna()
-    payments, group = _current_payments(spark, data_dir), ["account_id", "currency"]
+    payments = lookup(_current_payments(spark, data_dir), limits.select("account_id"), ["account_id"], "left_semi")
+    payments, group = stage(payments, "limited-payments"), ["account_id", "currency"]
     totals = sequences.rolling_totals(payments, KEY, group, "event_time", "amount", timedelta(hours=24))
     return (
         lookup(totals, limits, ["account_id"], load=rows_per_key(payments, ["account_id"]))

@@ -316,3 +316,22 @@ ORDER_SUMMARY = WITH_ORDERS + _KEY_COUNTS
 ROUTED_ORDERS = f"{WITH_ORDERS} SELECT * EXCLUDE (record_id) FROM routed"
 PASSED_ORDERS = f"SELECT * EXCLUDE (destination) FROM ({ROUTED_ORDERS}) WHERE destination = 'passed'"
 QUARANTINED_ORDERS = f"SELECT * EXCLUDE (destination) FROM ({ROUTED_ORDERS}) WHERE destination = 'quarantine'"
+
+PAYMENT_RULE_FAILURE_COUNTS = f"{WITH_PAYMENTS} SELECT rule_id, check_id, failed_rows FROM grades"
+
+_MERGED_FIELDS = ("name", "email", "age", "country", "signup_date", "phone")
+_NEWEST_USABLE = """first({{'value': {0}, 'place': place}} ORDER BY place) FILTER ({0} IS NOT NULL AND NOT list_has_any(
+    failed_rules, (SELECT coalesce(list(rule_id), []) FROM check_rules WHERE target_column = '{0}'))) AS usable_{0}"""
+_BEST_RECORDS = f"""(
+    SELECT n.* REPLACE ({", ".join(f"coalesce(usable_{name}.value, n.{name}) AS {name}" for name in _MERGED_FIELDS)}),
+           concat_ws(',', {", ".join(f"if(usable_{name}.place > 1, '{name}', NULL)" for name in _MERGED_FIELDS)})
+               AS borrowed_fields
+    FROM {newest("staging_people")} n
+    JOIN (SELECT record_id, {", ".join(map(_NEWEST_USABLE.format, _MERGED_FIELDS))}
+          FROM (SELECT *, rank() OVER (PARTITION BY record_id ORDER BY loaded_at DESC, ingest_id DESC) AS place
+                FROM {judged_rows("staging_people", PEOPLE_ROW_RULES)})
+          GROUP BY 1) USING (record_id))"""
+CONSOLIDATED_PEOPLE = f"""
+    SELECT record_id, {", ".join(_MERGED_FIELDS)}, borrowed_fields,
+           if(hard_failures > 0, 'quarantine', 'passed') AS destination
+    FROM {judged_rows(_BEST_RECORDS, PEOPLE_ROW_RULES)}"""

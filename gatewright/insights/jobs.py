@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatewright.functions.times import month_of
-from gatewright.insights import precision, redundancy, rollup, sampling, segments, what_if
+from gatewright.insights import backlog, precision, redundancy, rollup, sampling, segments, what_if
 from gatewright.operators.dedup import one_row_per_key
 from gatewright.plans.checks import KEY
 from gatewright.plans.rules import RuleSet
@@ -40,9 +40,17 @@ def rule_review_precision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that the proposed payment rules would release or newly quarantine."""
+    """The keys that the proposed payment rules would release or newly quarantine, and the broken rules."""
     data = DataFolder(spark, data_dir)
-    return what_if.change_impact(data["staging_payments"], data.rules("payments"), data.rules("payments_next"), data)
+    current, proposed = data.rules("payments"), data.rules("payments_next")
+    return what_if.change_impact(data["staging_payments"], current, proposed, data, report_broken=True)
+
+
+def quarantine_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, how many payments await a good version, how many got one, and how many waited over a week."""
+    data = DataFolder(spark, data_dir)
+    judged = judge_rows(data["staging_payments"], data.rules("payments").row_level.hard)
+    return backlog.daily_backlog(judged, VERSION_ORDER, overdue_days=7)
 
 
 def dedup_mode_differences(spark: SparkSession, data_dir: str) -> DataFrame:

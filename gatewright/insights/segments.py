@@ -29,14 +29,16 @@ def scorecard(source: DataFrame, verdicts: DataFrame, dimensions: Mapping[str, C
     occurrences = source.select(KEY, *named(dimensions)).distinct()
     # Only a key with several rows can reach a subtotal twice. The others are simply added up.
     recurring_key = F.when(F.col("row_count") > 1, F.struct(KEY)).alias("recurring_key")
+    overall_even_if_empty = source.sparkSession.sql("SELECT 0L AS keys")
     return (
         null_safe_join(occurrences, verdicts, [KEY])
         .select(recurring_key, "verdict", F.inline(levels))
         .groupBy(*names, "verdict", "recurring_key")
         .agg(F.expr("if(recurring_key IS NULL, count(*), 1)").alias("keys"))
+        .unionByName(overall_even_if_empty, allowMissingColumns=True)
         .groupBy(*names)
         .agg(*[F.expr(f"sum(if(verdict = '{verdict}', keys, 0))").alias(verdict) for verdict in VERDICTS])
-        .withColumn("pass_share", F.expr("(soft_only + clean) / (quarantined + soft_only + clean)"))
+        .withColumn("pass_share", F.expr("try_divide(soft_only + clean, quarantined + soft_only + clean)"))
     )
 
 

@@ -1,6 +1,6 @@
 """What the rule reports return, stated in plain DuckDB SQL for the tests to compare with."""
 
-from gatewright.gate.sql import JUDGED_PAYMENT_ROWS, PAYMENT_RULES, WITH_PAYMENTS, judged_keys, newest
+from gatewright.gate.sql import JUDGED_PAYMENT_ROWS, PAYMENT_RULES, RULE_STATES, WITH_PAYMENTS, judged_keys, newest
 
 _PROPOSED_HARD_RULES = {
     123: PAYMENT_RULES[101],
@@ -46,7 +46,25 @@ RULE_CHANGE_IMPACT = f"""
           UNION ALL
           SELECT *, 'newly_quarantined'
           FROM ({judged_keys("staging_payments", _PROPOSED_HARD_RULES)} {_LOWEST_HARD_RULE}))
-    QUALIFY count(*) OVER (PARTITION BY record_id) = 1"""
+    QUALIFY count(*) OVER (PARTITION BY record_id) = 1
+    UNION ALL
+    SELECT NULL, 'broken_rule', rule_id FROM ({RULE_STATES})
+    WHERE rule_set IN ('payments', 'payments_next') AND rule_state IN ('bad_params', 'unfilled')"""
+
+DAILY_BACKLOG = f"""
+    WITH days AS (
+        SELECT unnest(generate_series(min(loaded_at::DATE), max(loaded_at::DATE), INTERVAL 1 DAY))::DATE AS load_day
+        FROM staging_payments),
+    states AS (
+        SELECT load_day, record_id, first(hard_failures > 0 ORDER BY loaded_at DESC, ingest_id DESC) AS held
+        FROM days JOIN {JUDGED_PAYMENT_ROWS} ON loaded_at::DATE <= load_day GROUP BY 1, 2),
+    histories AS (
+        SELECT *, lag(held, 1, false) OVER own AS held_before,
+               sum(held::INT) OVER (own ROWS BETWEEN 7 PRECEDING AND CURRENT ROW) AS days_held
+        FROM states WINDOW own AS (PARTITION BY record_id ORDER BY load_day))
+    SELECT load_day, count(*) FILTER (held) AS held_keys, count(*) FILTER (held AND NOT held_before) AS entered_keys,
+           count(*) FILTER (held_before AND NOT held) AS released_keys, count(*) FILTER (days_held = 8) AS overdue_keys
+    FROM histories GROUP BY 1"""
 
 DEDUP_IMPACT = f"""
     SELECT a.record_id, a.destination AS with_all_rows, n.destination AS with_newest_row, a.row_count

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 from gatewright.errors import BadParams
 from gatewright.gate.targets import destination
 from gatewright.operators.dedup import one_row_per_key
+from gatewright.operators.frames import small_frame, union_all
 from gatewright.operators.joins import null_safe_join
 from gatewright.plans.checks import KEY, SOURCE, Lookups
 from gatewright.plans.mask import FailureMask
@@ -19,31 +19,41 @@ from gatewright.plans.rules import Rule, RuleSet
 from gatewright.plans.verdicts import judge_keys
 from gatewright.sources.scratch import stage
 
-logger = logging.getLogger(__name__)
 
-
-def change_impact(source: DataFrame, current: RuleSet, proposed: RuleSet, lookups: Lookups | None = None) -> DataFrame:
+def change_impact(
+    source: DataFrame,
+    current: RuleSet,
+    proposed: RuleSet,
+    lookups: Lookups | None = None,
+    *,
+    report_broken: bool = False,
+) -> DataFrame:
     """The keys that only one of two rule sets quarantines, with the lowest rule of it that does.
 
-    Both sets are evaluated in the same pass. A proposal may be unfinished: its rules that cannot
-    be filled in yet are left out with a warning.
+    Both sets are evaluated in the same pass. A rule of either that cannot be filled in would stop
+    a gate run, and raises ``BadParams`` here too. With ``report_broken`` it fails no key instead,
+    and gets a row of its own with the ``effect`` broken_rule.
     """
-    originals = [*current.hard, *proposed.hard.where(_can_be_filled)]
+    broken = [rule for rule in dict.fromkeys([*current, *proposed]) if _is_broken(rule, tolerate=report_broken)]
+    current, proposed = (rules.hard.where(lambda rule: rule not in broken) for rules in (current, proposed))
+    originals = [*current, *proposed]
     # The sets may use the same ids, so within the shared plan their rules are numbered anew.
     both = RuleSet(replace(rule, rule_id=number) for number, rule in enumerate(originals))
-    before, after, mask = both[: len(current.hard)], both[len(current.hard) :], FailureMask(both)
+    before, after, mask = both[: len(current)], both[len(current) :], FailureMask(both)
 
     def lowest_failed(rules: Sequence[Rule]) -> Column:
         failed_ids = [F.when(F.expr(mask.fails(rule)), originals[rule.rule_id].rule_id) for rule in rules]
         return F.coalesce(*failed_ids, F.lit(None).cast("long"))
 
-    return (
+    moved = (
         judge_keys(source, both, lookups=lookups)
         .where("hard_failures > 0")
         .select(KEY, lowest_failed(before).alias("old"), lowest_failed(after).alias("new"))
         .where("old IS NULL OR new IS NULL")
         .selectExpr(KEY, "if(new IS NULL, 'released', 'newly_quarantined') AS effect", "nvl(old, new) AS rule_id")
     )
+    stoppers = [("broken_rule", rule.rule_id) for rule in broken]
+    return union_all([moved, small_frame(source.sparkSession, stoppers, "effect STRING, rule_id BIGINT")])
 
 
 def dedup_impact(
@@ -60,10 +70,11 @@ def dedup_impact(
     )
 
 
-def _can_be_filled(rule: Rule) -> bool:
+def _is_broken(rule: Rule, *, tolerate: bool) -> bool:
     try:
         rule.sql(SOURCE)
-    except BadParams as error:
-        logger.warning("Leaving out a proposed rule: %s", error)
-        return False
-    return True
+    except BadParams:
+        if tolerate:
+            return True
+        raise
+    return False

@@ -11,6 +11,7 @@ from gatewright.functions import json_text
 from gatewright.functions.columns import first_label
 from gatewright.functions.times import day_of, instant
 from gatewright.operators.ordered import with_running_sums
+from gatewright.sources.scratch import stage
 
 BINS = 10
 
@@ -32,7 +33,7 @@ def distribution_drift(rows: DataFrame, column: str, current_from: date) -> Data
     # A value lies above the k-th decile exactly if k tenths of the baseline lie below it, so the
     # running sums give its bin without the edges ever being joined back.
     bins = (
-        with_running_sums(histogram, ["feed"], ["value"], ["old", "new"])
+        with_running_sums(stage(histogram, "histogram"), ["feed"], ["value"], ["old", "new"])
         .where("old_overall > 0 AND new_overall > 0")
         .selectExpr(
             "feed",

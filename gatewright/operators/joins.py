@@ -116,11 +116,14 @@ class SparseLookup:
         joined = salted_join(possible, self._facts, self._on, how, load=self._load)
         return joined.unionByName(absent, allowMissingColumns=True) if how in ("left", "left_anti") else joined
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows without facts, and those with."""
+        return self.join(rows, "left_anti"), self.join(rows, "left_semi")
+
 
 def split_by_keys(rows: DataFrame, keys: DataFrame, *, load: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The rows whose key is not among ``keys``, and those whose key is."""
-    listed = SparseLookup(keys, keys.columns, load=load)
-    return listed.join(rows, "left_anti"), listed.join(rows, "left_semi")
+    return SparseLookup(keys, keys.columns, load=load).split(rows)
 
 
 def _measured(facts: DataFrame) -> tuple[DataFrame, bool]:

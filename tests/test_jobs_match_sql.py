@@ -13,7 +13,7 @@ from gatewright.learning import sql as learning
 from gatewright.matching import sql as matching
 from gatewright.monitors import sql as monitors
 from gatewright.profiling import sql as profiling
-from tests.support import assert_matches_sql, duckdb_over
+from tests.support import assert_matches_sql, duckdb_over, rows_of
 
 EXPECTED = {
     "gate_keep_duplicates": gate.ROUTED_PAYMENTS,
@@ -24,6 +24,7 @@ EXPECTED = {
     "gate_abort_guards": gate.RULE_SET_OUTCOMES,
     "gate_many_sources": gate.SOURCE_SCORES,
     "gate_upsert_master": gate.MERGED_PEOPLE,
+    "consolidate_versions": gate.CONSOLIDATED_PEOPLE,
     "gate_daily_backfill": gate.DAILY_OUTPUT_COUNTS,
     "gate_incremental": gate.INCREMENTALLY_ROUTED_PAYMENTS,
     "quarantine_reprocess": gate.REPROCESSED_PEOPLE,
@@ -54,6 +55,7 @@ EXPECTED = {
     "rule_sole_cause": insights.SOLE_CAUSES,
     "rule_review_precision": insights.RULE_PRECISION,
     "rule_change_impact": insights.RULE_CHANGE_IMPACT,
+    "quarantine_backlog": insights.DAILY_BACKLOG,
     "dedup_mode_differences": insights.DEDUP_IMPACT,
     "segment_scorecard": insights.SEGMENT_SCORECARD,
     "failure_root_causes": insights.ROOT_CAUSES,
@@ -119,7 +121,12 @@ PARTLY_EXPECTED = {
 # The jobs that join or order by a key that may be hot.
 SENSITIVE_TO_SKEW = [
     "gate_keep_duplicates",
+    "gate_dedup_first",
+    "gate_daily_backfill",
     "gate_incremental",
+    "gate_upsert_master",
+    "quarantine_backlog",
+    "audit_log_compaction",
     "quarantine_with_reasons",
     "cascade_quarantine",
     "check_group_outliers",
@@ -185,6 +192,15 @@ def test_stated_columns_match_their_sql(spark, sample_dir, name):
     assert assert_matches_sql(stated, PARTLY_EXPECTED[name], sample_dir)
 
 
+def test_timed_rules_are_ranked_by_the_times_in_the_log(spark, sample_dir, tmp_path):
+    report = available_jobs()["gate_timed_rules"](spark, sample_dir, str(tmp_path))
+    assert_matches_sql(report.drop("execution_time", "slow_rank"), gate.PAYMENT_RULE_FAILURE_COUNTS, sample_dir)
+    ranked = [(-row.execution_time, row.rule_id) for row in report.orderBy("slow_rank").collect()]
+    assert ranked == sorted(ranked) and ranked[-1][0] < 0 and len({seconds for seconds, _ in ranked}) == 5
+    logged = spark.read.parquet(str(tmp_path / "log"))
+    assert rows_of(logged, "check_id", "execution_time") == rows_of(report, "check_id", "execution_time")
+
+
 @pytest.mark.parametrize("name", SENSITIVE_TO_SKEW)
 def test_splitting_hot_keys_changes_no_result(spark, skewed_dir, as_if_large, name):
     assert assert_matches_sql(available_jobs()[name](spark, skewed_dir), EXPECTED[name], skewed_dir)

@@ -30,12 +30,13 @@ TextWork = Callable[..., Sequence]
 
 def keyed(docs: DataFrame, *columns: Column | str) -> DataFrame:
     """The documents' key, ``text`` and ``columns``, and nothing that could clash with an operator's names."""
-    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text", *columns)
+    text = F.col("text").cast("string")
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), text, *columns)
 
 
 def utf8(column: str) -> Column:
     """A text's bytes. Null has none."""
-    return F.coalesce(F.col(column).cast("binary"), F.lit(b""))
+    return F.coalesce(F.col(column).cast("string").cast("binary"), F.lit(b""))
 
 
 def task_count(spark: SparkSession) -> int:
@@ -79,20 +80,31 @@ def numbered(rows: DataFrame, label: str) -> DataFrame:
     return stage(rows.withColumn("row_id", F.monotonically_increasing_id()), label)
 
 
-def join_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+def join_findings(docs: DataFrame, findings: DataFrame, how: str, *, copies: str | None = None) -> DataFrame:
     """Join documents to ``findings``: their key and any columns that ``docs`` lacks.
 
-    No row is multiplied, and texts without a finding are not shuffled.
+    No row is multiplied, and texts without a finding are not shuffled. A much repeated document is
+    spread over many tasks. For that its finding is repeated as often, or has the number in ``copies``.
     """
-    text_hash, copies = (unused_name(stem, docs, findings) for stem in ("_text_hash", "_copies"))
-    values = [F.first(name).alias(name) for name in findings.columns if name not in DOCUMENT_KEY]
+    text_hash, load = (unused_name(stem, docs, findings) for stem in ("_text_hash", "_copies"))
+    values = [F.first(name).alias(name) for name in findings.columns if name not in (*DOCUMENT_KEY, copies)]
     on = ["doc_id", text_hash]
-    distinct = findings.withColumnRenamed("text_hash", text_hash).groupBy(*on).agg(F.count("*").alias(copies), *values)
-    distinct = stage(distinct, "findings")
-    found = SparseLookup(distinct.drop(copies), on, load=distinct.select(*on, copies))
+    grouped = findings.withColumnRenamed("text_hash", text_hash).groupBy(*on)
+    distinct = stage(grouped.agg(F.sum(copies or F.lit(1)).alias(load), *values), "findings")
+    found = SparseLookup(distinct.drop(load), on, load=distinct.select(*on, load))
     return found.join(docs.withColumn(text_hash, F.xxhash64("text")), how).drop(text_hash)
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, unchanged, that are not among the ``unwanted`` rows of an operator's result."""
     return join_findings(docs, unwanted.select(*DOCUMENT_KEY), "left_anti")
+
+
+def thinned(docs: DataFrame, surplus: DataFrame) -> DataFrame:
+    """The documents without the ``count`` rows of each key in ``surplus``, or with just one where ``keep_one``."""
+    surplus = stage(surplus.select(*DOCUMENT_KEY, "count", "keep_one"), "surplus")
+    others = join_findings(docs, surplus.drop("keep_one"), "left_anti", copies="count")
+    spared = surplus.where("keep_one").drop("keep_one")
+    if spared.isEmpty():
+        return others
+    return others.union(join_findings(docs, spared, "left_semi", copies="count").dropDuplicates(["doc_id", "text"]))

@@ -13,13 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatewright.llm import kneser_ney
-from gatewright.llm.corpus import DOCUMENT_KEY, TextWork, chunk_slices, keyed, map_texts
+from gatewright.llm.corpus import DOCUMENT_KEY, TextWork, chunk_slices, keyed, map_texts, thinned
 from gatewright.llm.kneser_ney import EMPTY_GRAM, SYMBOL_COUNT, count_grams, grams_of, suffixes
 from gatewright.operators.joins import lookup
 from gatewright.sources.scratch import stage
 
-_CARRIED = [*DOCUMENT_KEY, "lang"]
-
 
 def rate_by_perplexity(
     docs: DataFrame, trusted: DataFrame, *, order: int = 5, keep_share: float = 0.9, block_bytes: int = 2**26
@@ -47,16 +45,19 @@ def rate_by_perplexity(
 def perplexities(docs: DataFrame, model: DataFrame, order: int, block_bytes: int) -> DataFrame:
     """Each row's key, ``lang`` and ``perplexity`` per byte under a table from ``kneser_ney.train``.
 
-    The model is never broadcast. Documents are dealt, compressed, to blocks of about
+    The model may be of any size. Distinct documents are dealt, compressed, to blocks of about
     ``block_bytes``. A block asks for each of its distinct n-grams once, the questions are joined
     to the model shard by shard, and the answers return to the block, which adds them up per
     document. Even an n-gram that is in every document thus makes only one row per block.
     """
-    total_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    rows = stage(keyed(docs, "lang", F.octet_length("text").alias("size")).drop("text"), "sized-documents")
+    repeated = rows.groupBy(*DOCUMENT_KEY).count().where("count > 1").withColumn("keep_one", F.lit(True))
+    packed = map_texts(keyed(thinned(docs, repeated)), _start_packing, "size LONG, packed BINARY")
+
     # A small block asks nearly as much as a large one, so blocks shrink only to keep the cores busy.
+    total_bytes = rows.agg(F.sum("size")).first()[0] or 0
     block_count = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(total_bytes / block_bytes))
     block = F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(block_count)).cast("int")
-    packed = map_texts(keyed(docs, F.col("lang").cast("string")), _start_packing, "size LONG, packed BINARY")
     blocks = packed.withColumn("block", block).repartitionById(block_count, "block")
 
     def ask(key: tuple, held: pa.Table) -> pa.Table:
@@ -68,12 +69,13 @@ def perplexities(docs: DataFrame, model: DataFrame, order: int, block_bytes: int
         answers = answers.sort_by("gram")
         known, weights = answers["gram"].to_numpy(), answers["weight"].to_numpy()
         bits = np.concatenate([_bits_per_symbol(texts, order, known, weights) for texts in _unpacked(held)])
-        return held.select(_CARRIED).append_column("perplexity", pa.array(2**bits, mask=held["size"].to_numpy() == 0))
+        perplexity = pa.array(2**bits, mask=held["size"].to_numpy() == 0)
+        return held.select(DOCUMENT_KEY).append_column("perplexity", perplexity)
 
     answers = blocks.groupBy("block").applyInArrow(ask, "asker INT, gram LONG").join(model, "gram")
-    layout = "doc_id LONG, text_hash LONG, lang STRING, perplexity DOUBLE"
-    returned = answers.repartitionById(block_count, "asker").groupBy("asker")
-    return blocks.groupBy("block").cogroup(returned).applyInArrow(add_up, layout)
+    paired = blocks.groupBy("block").cogroup(answers.repartitionById(block_count, "asker").groupBy("asker"))
+    scores = paired.applyInArrow(add_up, "doc_id LONG, text_hash LONG, perplexity DOUBLE")
+    return lookup(rows.drop("size"), scores, DOCUMENT_KEY)
 
 
 def _start_packing() -> TextWork:

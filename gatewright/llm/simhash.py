@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gatewright.llm.anchors import near_links
 from gatewright.llm.arrays import bounds_of, expand_ranges
 from gatewright.llm.components import component_leaders
-from gatewright.llm.corpus import DOCUMENT_KEY, join_findings, keyed, map_texts, without
+from gatewright.llm.corpus import DOCUMENT_KEY, keyed, map_texts, thinned
 from gatewright.llm.words import LOWER_CASE, Words
 from gatewright.operators.joins import lookup
 from gatewright.sources.scratch import stage
@@ -83,9 +83,4 @@ def near_duplicate_groups(docs: DataFrame, *, shingle: int = 3, max_distance: in
 def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """The first document of each of the ``near_duplicate_groups`` of ``docs``, once and unchanged."""
     crowded = groups.where("group_size > 1").groupBy(*DOCUMENT_KEY, "is_first").count()
-    surplus = stage(crowded.where("NOT is_first OR count > 1"), "surplus")
-    repeated_firsts = surplus.where("is_first").select(*DOCUMENT_KEY)
-    if repeated_firsts.isEmpty():
-        return without(docs, surplus)
-    once = join_findings(docs, repeated_firsts, "left_semi").dropDuplicates(["doc_id", "text"])
-    return without(docs, surplus).unionByName(once)
+    return thinned(docs, crowded.where("NOT is_first OR count > 1").withColumnRenamed("is_first", "keep_one"))

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatewright.functions.columns import named
 from gatewright.llm.arrays import bounds_of, struct_lists
 from gatewright.llm.corpus import DOCUMENT_KEY, join_findings, keyed, map_texts
 from gatewright.llm.spans import merged
@@ -55,11 +56,11 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = 50) -> DataFrame:
         raise ValueError("A window has at least one word")
     docs = keyed(docs)
     reaches = stage(_judged_reaches(_shared_anchors(docs, window)), "reaches")
-    copied = reaches.select(*DOCUMENT_KEY, F.inline("copied"))
-    open_ends = reaches.where(F.size("open") > 0).select(*DOCUMENT_KEY, "open")
-    repeated = copied.unionByName(_repeated_windows(join_findings(docs, open_ends, "inner"), window))
-    spans = repeated.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct("start", "end")).alias("removed"))
-    marked = join_findings(docs, spans.withColumn("removed", merged(F.col("removed"))), "left")
+    open_ends = reaches.where(F.size("open") > 0).drop("copied")
+    repeated = _repeated_windows(join_findings(docs, open_ends, "inner", copies="copies"), window)
+    spans = merged(F.concat("copied", F.coalesce("repeated", F.array()))).alias("removed")
+    losses = reaches.join(repeated, list(DOCUMENT_KEY), "left").select(*DOCUMENT_KEY, "copies", spans)
+    marked = join_findings(docs, losses.where(F.size("removed") > 0), "left", copies="copies")
     removed = F.coalesce("removed", F.array())
     layout = "n_words BIGINT, n_removed BIGINT, kept BINARY"
     cut = map_texts(marked.withColumns({"removed": removed, "cuts": removed}), lambda: _cut, layout, using=["cuts"])
@@ -89,24 +90,26 @@ def _judged_reaches(anchors: DataFrame) -> DataFrame:
     forks = stage(_in_several_documents(firsts, "anchor").select("anchor", F.col("places").alias("branches")), "forks")
     described = lookup(firsts.select(*on, F.col("doc_id").alias("first_doc")), forks, ["anchor"], "left", load=forks)
     conditions = {"copied": "doc_id > first_doc", "open": "doc_id = first_doc AND branches IS NOT NULL"}
-    place = F.struct("start", "end")
+    spans = {name: F.collect_set(F.when(F.expr(rule), F.struct("start", "end"))) for name, rule in conditions.items()}
+    copies = F.ceil(F.count("*") / sum(map(F.size, spans.values())))
     return (
         salted_join(anchors, described, on, load=firsts.drop("doc_id"))
         .where(" OR ".join(conditions.values()))
         .groupBy(*DOCUMENT_KEY)
-        .agg(*[F.collect_set(F.when(F.expr(rule), place)).alias(name) for name, rule in conditions.items()])
+        .agg(*named(spans), copies.alias("copies"))
         .withColumns({name: merged(F.col(name)) for name in conditions})
     )
 
 
 def _repeated_windows(docs: DataFrame, window: int) -> DataFrame:
-    """The windows within ``open`` spans that an earlier document has within its own."""
+    """Per document, the windows within its ``open`` spans that an earlier document has within its own."""
     layout = "windows ARRAY<STRUCT<head: BIGINT, tail: BIGINT, start: INT>>"
     hashed = map_texts(docs, lambda: partial(_windows, window=window), layout, using=["open"])
     windows = stage(hashed, "windows").select(*DOCUMENT_KEY, F.inline("windows"))
     firsts = stage(_in_several_documents(windows, "head", "tail"), "first-windows")
     later = lookup(windows, firsts.drop("places"), ["head", "tail"], load=firsts.drop("first_doc"))
-    return later.where("doc_id > first_doc").selectExpr(*DOCUMENT_KEY, "start", f"start + {window} AS end")
+    spans = F.expr(f"collect_set(struct(start, start + {window} AS end)) AS repeated")
+    return later.where("doc_id > first_doc").groupBy(*DOCUMENT_KEY).agg(spans)
 
 
 def _in_several_documents(places: DataFrame, *hashes: str) -> DataFrame:

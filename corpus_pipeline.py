@@ -8,7 +8,6 @@ an empty table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gatewright.llm.corpus import without
 from gatewright.llm.decontamination import find_contamination
@@ -24,8 +23,8 @@ from gatewright.sources.scratch import stage
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or fit two languages about equally well.
 
-    The languages are learned from the rows that have a ``lang``; if none has, nothing is recognized.
-    Repeated rows stay or go together.
+    The languages are learned from the rows that have a ``lang``; with fewer than two, no text is
+    ambiguous. Repeated rows stay or go together.
     """
     return without(docs, identify_languages(docs, train_dictionaries(docs)).where("rejected"))
 
@@ -42,9 +41,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask live-looking credentials and count ``n_chars`` anew. Every row stays, and null texts stay null."""
-    redacted = redact(docs, scan_secrets(docs, repository="doc_id", owner="source"))
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
+    """Mask live-looking credentials. Every row stays, and those without any, null texts too, are unchanged."""
+    return redact(docs, scan_secrets(docs, repository="doc_id", owner="source"), length="n_chars")
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

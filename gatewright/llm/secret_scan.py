@@ -104,16 +104,21 @@ def scan_secrets(
     return every_row.select(*DOCUMENT_KEY, F.coalesce("findings", nothing).alias("findings"))
 
 
-def redact(docs: DataFrame, scan: DataFrame, marker: str = "[REDACTED]") -> DataFrame:
+def redact(docs: DataFrame, scan: DataFrame, *, marker: str = "[REDACTED]", length: str | None = None) -> DataFrame:
     """``docs`` with ``marker`` in place of the spread and owned secrets that ``scan_secrets`` found in them.
 
-    Examples and placeholders stay. Overlapping findings share a marker, and nothing else changes.
+    Examples and placeholders stay. Overlapping findings share a marker. The column ``length``, if
+    named, is set to the new number of characters where a text changes, and nothing else is touched.
     """
     live = F.filter("findings", lambda finding: finding["verdict"].isin(SPREAD, OWNED))
     spans = unused_name("_secrets", docs)
     secrets = scan.select(*DOCUMENT_KEY, merged(live).alias(spans)).where(F.size(spans) > 0)
-    text = F.when(F.col(spans).isNotNull(), masked(F.col("text"), F.col(spans), marker)).otherwise(F.col("text"))
-    return join_findings(docs, secrets, "left").withColumn("text", text).drop(spans)
+    changes, text = F.col(spans).isNotNull(), F.col("text")
+    text = F.when(changes, masked(text, F.col(spans), marker)).otherwise(text)
+    redacted = join_findings(docs, secrets, "left").withColumn("text", text)
+    if length is not None:
+        redacted = redacted.withColumn(length, F.when(changes, F.length("text")).otherwise(F.col(length)))
+    return redacted.drop(spans)
 
 
 def _matches(detector: Detector, priority: int) -> Column:

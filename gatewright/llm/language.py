@@ -19,7 +19,6 @@ UNDETERMINED = "und"
 # Dictionaries are broadcast, so a label column with more values than this is refused.
 MAX_LANGUAGES = 512
 
-_EXCERPT_CHARACTERS = 4096
 _SHARE_BYTES = 512
 _COMPRESSION_LEVEL = 5
 
@@ -47,13 +46,14 @@ def train_dictionaries(
         raise ValueError(f"There are more than {MAX_LANGUAGES} different labels")
     sizes.sort(key=lambda row: (-row[1], row[0]))
 
-    # Only about twice the sample leaves the scan, whatever a language's size.
-    odds = [(lang, 2.0**64 * sample_size / size) for lang, size in sizes]
-    offset = F.pmod("draw", F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(1))).cast("int") + 1
+    # Only about twice the sample leaves the scan, and its excerpts come to twice a dictionary at most.
+    quotas = [(lang, 2.0**64 * sample_size / n, 2 * dictionary_bytes // min(n, sample_size)) for lang, n in sizes]
+    quotas = small_frame(labelled.sparkSession, quotas, "lang STRING, cutoff DOUBLE, characters INT")
+    offset = F.expr("int(pmod(draw, greatest(length(text) - characters, 1))) + 1")
     sample = (
-        usable.join(F.broadcast(small_frame(labelled.sparkSession, odds, "lang STRING, cutoff DOUBLE")), "lang")
+        usable.join(F.broadcast(quotas), "lang")
         .where("draw < cutoff")
-        .select("lang", "draw", F.substring("text", offset, _EXCERPT_CHARACTERS).cast("binary").alias("excerpt"))
+        .select("lang", "draw", F.substring("text", offset, F.col("characters")).cast("binary").alias("excerpt"))
         .distinct()
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
         .where(F.col("place") <= sample_size)
@@ -73,8 +73,8 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], *, mi
     ``min_margin``, typically mixed or very short ones, keep their best guess but are rejected.
 
     Ties go to the earlier dictionary. A text that is null or has no letter is ``und`` with margin
-    0 and rejected, as is every text if there are no dictionaries. Only ``text`` decides, so
-    repeated rows agree and other columns are ignored. No rows give no rows.
+    0 and rejected. Without dictionaries all other texts are ``und`` too, but not rejected. Only
+    ``text`` decides, so repeated rows agree and other columns are ignored. No rows give no rows.
     """
     languages = list(dictionaries) or [UNDETERMINED]
     contents = docs.sparkSession.sparkContext.broadcast(list(dictionaries.values()))
@@ -83,12 +83,12 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], *, mi
         compressors = [_compressor(content) for content in contents.value]
         return lambda texts: _best_and_margin(texts, compressors)
 
-    judged = (_has_letter() & F.lit(bool(dictionaries))).alias("judged")
-    return map_texts(keyed(docs, judged), start, "best INT, margin DOUBLE").select(
+    judged = F.col("has_letter") & F.lit(bool(dictionaries))
+    return map_texts(keyed(docs, _has_letter().alias("has_letter")), start, "best INT, margin DOUBLE").select(
         *DOCUMENT_KEY,
-        F.when(F.col("judged"), F.lit(languages)[F.col("best")]).otherwise(UNDETERMINED).alias("lang_pred"),
-        F.when(F.col("judged"), F.col("margin")).otherwise(0.0).alias("margin"),
-        (~F.col("judged") | (F.col("margin") < min_margin)).alias("rejected"),
+        F.when(judged, F.lit(languages)[F.col("best")]).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(judged, F.col("margin")).otherwise(0.0).alias("margin"),
+        (~F.col("has_letter") | (F.col("margin") < min_margin)).alias("rejected"),
     )
 
 

@@ -63,7 +63,7 @@ def test_the_sample_is_bounded_and_deaf_to_copies_and_order(spark):
 
 def test_with_one_language_none_or_no_documents(spark, dictionaries):
     assert predictions(spark, {"bb": dictionaries["bb"]}, "word") == [("bb", False)]
-    assert predictions(spark, train_dictionaries(documents(spark, [])), "word") == [("und", True)]
+    assert predictions(spark, train_dictionaries(documents(spark, [])), "word", "1") == [("und", False), ("und", True)]
     assert predictions(spark, dictionaries) == []
 
 

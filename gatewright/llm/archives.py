@@ -38,7 +38,7 @@ INDEX_LAYOUT = "archive STRING, offset LONG, length LONG, record_type STRING, re
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
-_BYTES_PER_READER = 2**25
+_BYTES_PER_READER = 2**26
 _BYTES_PER_BATCH = 2**22
 
 
@@ -123,8 +123,11 @@ def fetch_records(index: DataFrame) -> DataFrame:
                 rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    stretch = F.expr(f"offset DIV {_BYTES_PER_READER}")
-    places = index.select("archive", "offset", "length").repartition("archive", stretch)
+    # Tasks are sized by the records' bytes. Left to itself, Spark would go by the much smaller index.
+    total_bytes = index.agg(F.sum("length")).first()[0] or 0
+    readers = max(index.sparkSession.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_READER)
+    stretch = F.expr(f"offset DIV {_BYTES_PER_BATCH}")
+    places = index.select("archive", "offset", "length").repartition(readers, "archive", stretch)
     return places.sortWithinPartitions("archive", "offset").mapInArrow(fetch, layout)
 
 

@@ -7,6 +7,7 @@ side, so no context or suffix is a hot key, however frequent it is in the text.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -112,6 +113,36 @@ def train(trusted: DataFrame, order: int) -> DataFrame:
     return stage(union_all(factors).groupBy("gram").agg(F.sum("weight").alias("weight")), "language-model")
 
 
+class Scorer:
+    """Scores texts, given those ``rows`` of a model whose n-grams occur in them."""
+
+    def __init__(self, rows: pa.Table, order: int):
+        rows = rows.sort_by("gram")
+        self._order = order
+        # The last entry lies beyond all n-grams, so that every search ends on one.
+        self._grams = np.append(rows["gram"].to_numpy(), 2 * 256**order)
+        self._totals = np.append(rows["weight"].to_numpy(), 0.0)
+        self._unseen_bits = math.log2(SYMBOL_COUNT) - self._totals[self._grams == EMPTY_GRAM].sum()
+        # The suffixes of a known n-gram are known too. With their weights added, the longest match says all.
+        for length in range(2, order + 1):
+            own = self._grams >> (8 * length) == 1
+            self._totals[own] += self._totals[np.searchsorted(self._grams, suffixes(self._grams[own], length - 1))]
+
+    def bits_per_symbol(self, texts: Sequence[bytes]) -> np.ndarray:
+        grams, bounds = grams_of(texts, self._order)
+        encoded = pc.dictionary_encode(grams)
+        distinct = encoded.dictionary.to_numpy()
+        totals, unmatched = np.zeros(len(distinct)), np.argsort(distinct)
+        for length in range(self._order, 0, -1):
+            wanted = suffixes(distinct[unmatched], length)
+            at = np.searchsorted(self._grams, wanted)
+            found = self._grams[at] == wanted
+            totals[unmatched[found]] = self._totals[at[found]]
+            unmatched = unmatched[~found]
+        per_text = np.add.reduceat(totals[encoded.indices.to_numpy()], bounds[:-1])
+        return self._unseen_bits - per_text / (np.diff(bounds) - 1)
+
+
 def _summed(tables: Sequence[pa.Table]) -> pa.Table:
     summed = pa.concat_tables(tables).group_by("values", use_threads=False).aggregate([("counts", "sum")])
     return pa.table({"values": summed["values"], "counts": summed["counts_sum"]})

@@ -7,14 +7,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatewright.llm import kneser_ney
 from gatewright.llm.corpus import DOCUMENT_KEY, TextWork, chunk_slices, keyed, map_texts, thinned
-from gatewright.llm.kneser_ney import EMPTY_GRAM, SYMBOL_COUNT, count_grams, grams_of, suffixes
+from gatewright.llm.kneser_ney import Scorer, count_grams, suffixes
 from gatewright.operators.joins import lookup
 from gatewright.sources.scratch import stage
 
@@ -66,9 +65,7 @@ def perplexities(docs: DataFrame, model: DataFrame, order: int, block_bytes: int
         return pa.table({"asker": np.full(len(grams), key[0].as_py(), np.int32), "gram": grams})
 
     def add_up(held: pa.Table, answers: pa.Table) -> pa.Table:
-        answers = answers.sort_by("gram")
-        known, weights = answers["gram"].to_numpy(), answers["weight"].to_numpy()
-        bits = np.concatenate([_bits_per_symbol(texts, order, known, weights) for texts in _unpacked(held)])
+        bits = np.concatenate(list(map(Scorer(answers, order).bits_per_symbol, _unpacked(held))))
         perplexity = pa.array(2**bits, mask=held["size"].to_numpy() == 0)
         return held.select(DOCUMENT_KEY).append_column("perplexity", perplexity)
 
@@ -87,19 +84,3 @@ def _unpacked(held: pa.Table) -> Iterator[list[bytes]]:
     decompressor = zstandard.ZstdDecompressor()
     for chunk in chunk_slices(held["size"].to_numpy()):
         yield list(map(decompressor.decompress, held["packed"][chunk].to_pylist()))
-
-
-def _bits_per_symbol(texts: list[bytes], order: int, known: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    if not len(known):
-        return np.full(len(texts), math.log2(SYMBOL_COUNT))
-
-    def weights_of(grams: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
-        return np.where(known[at] == grams, weights[at], 0.0)
-
-    grams, bounds = grams_of(texts, order)
-    encoded = pc.dictionary_encode(grams)
-    distinct = encoded.dictionary.to_numpy()
-    totals = sum(weights_of(suffixes(distinct, length)) for length in range(1, order + 1))
-    per_text = np.add.reduceat(totals[encoded.indices.to_numpy()], bounds[:-1])
-    return math.log2(SYMBOL_COUNT) - weights_of(np.array(EMPTY_GRAM)) - per_text / (np.diff(bounds) - 1)

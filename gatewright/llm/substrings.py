@@ -107,7 +107,7 @@ def _repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     hashed = map_texts(docs, lambda: partial(_windows, window=window), layout, using=["open"])
     windows = stage(hashed, "windows").select(*DOCUMENT_KEY, F.inline("windows"))
     firsts = stage(_in_several_documents(windows, "head", "tail"), "first-windows")
-    later = lookup(windows, firsts.drop("places"), ["head", "tail"], load=firsts.drop("first_doc"))
+    later = SparseLookup(firsts.drop("places"), ["head", "tail"], load=firsts.drop("first_doc")).join(windows)
     spans = F.expr(f"collect_set(struct(start, start + {window} AS end)) AS repeated")
     return later.where("doc_id > first_doc").groupBy(*DOCUMENT_KEY).agg(spans)
 

@@ -75,7 +75,7 @@ class IncrementalGate:
         for commit in self._ledger.commits:
             marks |= dict.fromkeys(commit["note"]["files"], datetime.fromisoformat(commit["note"]["until"]))
         unread = defaultdict(list)
-        for file in (re.sub(_AFTER_SCHEME, ":/", listed) for listed in self._source.inputFiles()):
+        for file in (re.sub(_AFTER_SCHEME, ":/", listed) for listed in self._source.select(self._file).inputFiles()):
             if file not in marks or marks[file] < until:
                 unread[marks.get(file)].append(file)
         return unread

@@ -5,8 +5,10 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any, NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -46,12 +48,17 @@ class Ledger:
 
     def commit(self, *changes: Change, note: Any = None) -> None:
         """Apply all ``changes`` or none. ``note`` is stored with them, as JSON."""
-        marker, entries = self._markers / str(len(self.commits) + 1), []
-        for table, rows, retired in changes:
-            added = [] if rows is None else _write_new_files(rows, table.path)
-            entries.append({"table": table.entry_name, "added": added, "retired": list(retired)})
-        marker.create_text(json.dumps({"changes": entries, "note": note}))
-        self.commits.append({"changes": entries, "note": note})
+
+        def written(change: Change) -> dict[str, Any]:
+            added = [] if change.added is None else _write_new_files(change.added, change.table.path)
+            return {"table": change.table.entry_name, "added": added, "retired": list(change.retired)}
+
+        # None of the writes is visible yet, so they need no order and can share the cluster.
+        with ThreadPoolExecutor() as pool:
+            writes = [pool.submit(inheritable_thread_target(self.folder.spark)(written), change) for change in changes]
+        commit = {"changes": [write.result() for write in writes], "note": note}
+        (self._markers / str(len(self.commits) + 1)).create_text(json.dumps(commit))
+        self.commits.append(commit)
 
 
 class LedgerTable(Table):

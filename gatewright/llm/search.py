@@ -49,17 +49,23 @@ class Columns:
         query_rest, rest = query_masses.sum(), self._total_masses[alive]
         scores, bar, steps = np.zeros(len(alive), np.int64), -int(MAX_MASS), []
         for block in np.argsort(-query_masses):
-            scores = scores + np.einsum("d,dn->n", parts[block], self._blocks[block].take(alive, axis=1))
-            query_rest, rest = query_rest - query_masses[block], rest - self._masses[block, alive]
+            scores = scores + self._products(parts[block], block, alive)
+            query_rest, rest = query_rest - query_masses[block], rest - self._masses[block].take(alive)
             if len(alive) > k:
                 leading = alive[np.argpartition(scores, -k)[-k:]]
                 bar = max(bar, (query @ self._columns[:, leading]).min())
                 # The factor outweighs rounding, so that a tie is never pruned.
-                hopeful = np.sqrt(rest * float(query_rest)) * (1 + 1e-9) >= bar - scores
+                hopeful = np.flatnonzero(np.sqrt(rest * (query_rest * (1 + 1e-9))) >= bar - scores)
                 alive, scores, rest = alive[hopeful], scores[hopeful], rest[hopeful]
             steps.append((alive, scores))
         return steps
 
+    def _products(self, part: np.ndarray, block: int, alive: np.ndarray) -> np.ndarray:
+        # While many are left, reading whole columns is faster than picking from them.
+        if len(alive) > len(self._ids) // 4:
+            return np.einsum("d,dn->n", part, self._blocks[block]).take(alive)
+        return np.einsum("d,dn->n", part, self._blocks[block].take(alive, axis=1))
+
 
 def top_inner_products(
     queries: DataFrame, candidates: DataFrame, k: int, *, block_width: int = 8, rows_per_side: int = 8192

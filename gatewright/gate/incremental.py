@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gatewright.functions.times import instant
 from gatewright.gate.log import Batch, audit_rows
-from gatewright.gate.targets import LOG, PASSED, QUARANTINE, Targets, with_destinations
+from gatewright.gate.targets import Targets, with_destinations
 from gatewright.operators.frames import union_all
 from gatewright.operators.joins import SparseLookup, lookup, null_safe_join, split_by_keys
 from gatewright.plans.checks import KEY
@@ -40,7 +40,7 @@ class IncrementalGate:
 
     def __init__(self, source: DataFrame, folder: StoragePath, *, loaded_at: str = "loaded_at"):
         self._ledger = Ledger(folder)
-        self.targets = Targets(*map(self._ledger.table, (PASSED, QUARANTINE, LOG)))
+        self.targets = Targets.in_ledger(self._ledger)
         self.targets.require_apart_from(source)
         self._source = source
         self._file = F.regexp_replace(source.metadataColumn("_metadata")["file_path"], _AFTER_SCHEME, ":/")

@@ -31,6 +31,7 @@ from gatewright.operators.joins import SparseLookup
 from gatewright.plans.checks import KEY
 from gatewright.plans.verdicts import VERDICTS, judge_keys, judge_rows
 from gatewright.sources.folder import VERSION_ORDER, DataFolder
+from gatewright.sources.ledger import Ledger
 from gatewright.sources.scratch import output_folder, stage
 from gatewright.sources.tables import FolderTable
 
@@ -226,7 +227,7 @@ def quarantine_reprocess(spark: SparkSession, data_dir: str, output_dir: str | N
     """Gate each person's newest version, then release the quarantined ones that corrections cure."""
     data = DataFolder(spark, data_dir)
     rules = data.rules("people").row_level.hard
-    targets = Targets.in_folder(output_folder(spark, output_dir))
+    targets = Targets.in_ledger(Ledger(output_folder(spark, output_dir)))
     run_gate(data["staging_people"], rules, targets, dedup=True, newest_by=VERSION_ORDER)
     outcomes = reprocess(targets.passed, targets.quarantine, data["corrections"], SIGN_UP_FIELDS, rules)
     return outcomes.select(KEY, *SIGN_UP_FIELDS, "corrections_applied", "outcome")

@@ -8,15 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType
 
-from gatewright.functions.columns import first_label
+from gatewright.functions.columns import first_label, unused_name
 from gatewright.functions.text import whole_number
-from gatewright.operators.joins import lookup, null_safe_join
+from gatewright.operators.joins import SparseLookup, lookup, null_safe_join
 from gatewright.plans.checks import KEY
 from gatewright.plans.rules import RuleSet
 from gatewright.plans.verdicts import judge_rows
-from gatewright.sources.journal import Journal
+from gatewright.sources.ledger import Change, LedgerTable
 from gatewright.sources.scratch import stage
-from gatewright.sources.tables import FolderTable, Table
+from gatewright.sources.tables import Table
 
 RELEASED = "released"
 HELD = "held"
@@ -63,26 +63,30 @@ def correction_effects(records: DataFrame, corrections: DataFrame, fields: Seque
 
 
 def reprocess(
-    passed: Table, quarantine: FolderTable, corrections: DataFrame, fields: Sequence[str], rules: RuleSet
+    passed: Table, quarantine: LedgerTable, corrections: DataFrame, fields: Sequence[str], rules: RuleSet
 ) -> DataFrame:
     """Move the quarantined records that corrections cure to the passed table.
 
     The tables hold one row per key and ``rules`` are row-level. Returns every record that was in
     quarantine, corrected, with ``corrections_applied`` and its ``outcome``, released or held.
     Released records are added before they leave quarantine, and only if their key is not there
-    yet, so an interrupted call can simply be repeated.
+    yet, so an interrupted call can simply be repeated. Of the quarantine, only the files with a
+    released or altered record are written anew.
     """
-    journal = Journal.beside(quarantine)
-    journal.recover()
     waiting = quarantine.read()
     outcome = F.when(F.col("hard_failures") > 0, HELD).otherwise(RELEASED).alias("outcome")
-    judged = judge_rows(apply_corrections(waiting, corrections, fields), rules.hard)
-    outcomes = stage(judged.select(*waiting.columns, "corrections_applied", outcome), "outcomes")
-
-    released, held = (outcomes.where(F.col("outcome") == name).select(waiting.columns) for name in (RELEASED, HELD))
-    passed.append(null_safe_join(released, passed.read().select(KEY), [KEY], "left_anti"))
-    journal.rewrite([(quarantine, held)])
-    return outcomes
+    before, altered = (unused_name(stem, waiting) for stem in ("_before", "_altered"))
+    corrected = apply_corrections(waiting.withColumn(before, F.struct(*fields)), corrections, fields)
+    judged = judge_rows(corrected.withColumn(altered, ~F.col(before).eqNullSafe(F.struct(*fields))), rules.hard)
+    outcomes = stage(judged.select(*waiting.columns, "corrections_applied", outcome, altered), "outcomes")
+
+    changed = outcomes.where(F.col(altered) | (F.col("outcome") == RELEASED))
+    if not changed.isEmpty():
+        released, held = (changed.where(F.col("outcome") == name).select(waiting.columns) for name in (RELEASED, HELD))
+        removal, _ = quarantine.removal(SparseLookup(changed.select(KEY), [KEY]).split, waiting.schema)
+        passed.append(null_safe_join(released, passed.read().select(KEY), [KEY], "left_anti"))
+        quarantine.ledger.commit(removal, Change(quarantine, held))
+    return outcomes.drop(altered)
 
 
 def _latest_fixes(corrections: DataFrame, fields: Sequence[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatewright.errors import UnsafeTarget
+from gatewright.sources.ledger import Ledger
 from gatewright.sources.lineage import locations_read_by, overlap
 from gatewright.sources.storage import StoragePath
 from gatewright.sources.tables import CatalogTable, FolderTable, Table
@@ -37,6 +38,11 @@ class Targets:
         outputs = (FolderTable(folder / name, partition_by=partition_by) for name in (PASSED, QUARANTINE))
         return cls(*outputs, log or FolderTable(folder / LOG))
 
+    @classmethod
+    def in_ledger(cls, ledger: Ledger) -> Targets:
+        """The tables ``passed``, ``quarantine`` and ``log`` of a ledger, which later jobs can change file by file."""
+        return cls(*map(ledger.table, (PASSED, QUARANTINE, LOG)))
+
     @classmethod
     def in_schema(cls, spark: SparkSession, schema: str, *, file_format: str = "parquet") -> Targets:
         """The catalog tables ``passed``, ``quarantine`` and ``log`` of ``[catalog.]schema``."""

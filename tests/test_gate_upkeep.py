@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from gatewright import FolderTable, RuleSet, Targets, run_gate
+from gatewright import RuleSet, Targets, run_gate
 from gatewright.audit.compaction import compact, monthly_history
 from gatewright.gate.backfill import DailyGate
 from gatewright.gate.cascade import spread_downwards
@@ -12,20 +12,11 @@ from gatewright.gate.incremental import IncrementalGate
 from gatewright.gate.merge import merge_newer
 from gatewright.gate.reprocess import reprocess
 from gatewright.operators.frames import small_frame
-from gatewright.sources.journal import Journal
 from gatewright.sources.ledger import Change, Ledger
-from tests.support import (
-    Interrupted,
-    at,
-    interrupt_committing,
-    interrupt_writing,
-    rows_of,
-    standard_rule,
-    table,
-    values_of,
-)
+from tests.support import Interrupted, at, interrupt_committing, rows_of, standard_rule, table, values_of
 
 LAYOUT = "record_id INT, age INT, loaded_at TIMESTAMP_NTZ"
+FIXES = "correction_id INT, record_id STRING, field_name STRING, new_value STRING, corrected_at TIMESTAMP_NTZ"
 AGE_REQUIRED = RuleSet([standard_rule(1, "not_null", "age")])
 DAY_1, DAY_2, DAY_3 = at("2024-01-01"), at("2024-01-02"), at("2024-01-03")
 
@@ -144,19 +135,24 @@ def test_a_merge_takes_only_newer_records_and_loses_nothing_if_interrupted(spark
     assert rows_of(master.read()) == [(1, 10, DAY_2), (2, 10, DAY_2), (3, None, DAY_3), (4, 10, DAY_2), (5, 0, DAY_1)]
 
 
-def test_an_unfinished_rewrite_must_be_recovered_before_the_next(spark, folder, monkeypatch):
-    numbers = FolderTable(folder / "numbers")
-    interrupt_writing(monkeypatch, "numbers")
-    with pytest.raises(Interrupted):
-        Journal.beside(numbers).rewrite([(numbers, spark.range(2))])
-    with pytest.raises(RuntimeError, match="unfinished"):
-        Journal.beside(numbers).rewrite([(numbers, spark.range(3))])
-    Journal.beside(numbers).recover()
-    assert values_of(numbers.read(), "id") == [0, 1]
+def test_reprocessing_rewrites_only_the_files_with_a_changed_record(spark, folder, either_size):
+    targets, layout = Targets.in_ledger(Ledger(folder)), "record_id STRING, age INT, name STRING"
+    targets.passed.replace(small_frame(spark, [("good", 1, None)], layout))
+    for keys in (["cured", "renamed", None], ["untouched"]):
+        targets.quarantine.append(small_frame(spark, [(key, None, None) for key in keys], layout).coalesce(1))
+    fixes = [(1, "cured", "age", "7", DAY_1), (2, "renamed", "name", "N", DAY_1), (3, "untouched", "name", None, DAY_1)]
+    for _ in range(2):
+        reprocess(targets.passed, targets.quarantine, small_frame(spark, fixes, FIXES), ["age", "name"], AGE_REQUIRED)
 
+    assert rows_of(targets.passed.read(), "record_id", "age") == [("cured", 7), ("good", 1)]
+    assert rows_of(targets.quarantine.read().drop("age")) == [(None, None), ("renamed", "N"), ("untouched", None)]
+    ever_written = values_of(spark.read.parquet(f"{targets.quarantine.path}/*"), "record_id")
+    assert ever_written == [None, None, "cured", "renamed", "renamed", "untouched"]
 
-def test_corrected_records_are_released_exactly_once(spark, folder, monkeypatch):
-    targets = Targets.in_folder(folder)
+
+@pytest.mark.parametrize("stop_at", ["passed", "quarantine"])
+def test_corrected_records_are_released_exactly_once(spark, folder, monkeypatch, stop_at):
+    targets = Targets.in_ledger(Ledger(folder))
     records = [("good", 1), ("cured", None), ("mistyped", None), ("ignored", None), (None, None)]
     run_gate(small_frame(spark, records, "record_id STRING, age INT"), AGE_REQUIRED, targets)
     fixes = [
@@ -167,9 +163,8 @@ def test_corrected_records_are_released_exactly_once(spark, folder, monkeypatch)
         (5, "ignored", "Age", "3", DAY_1),
         (6, "good", "age", "99", DAY_1),
     ]
-    layout = "correction_id INT, record_id STRING, field_name STRING, new_value STRING, corrected_at TIMESTAMP_NTZ"
-    arguments = (targets.passed, targets.quarantine, small_frame(spark, fixes, layout), ["age"], AGE_REQUIRED)
-    interrupt_writing(monkeypatch, "draft-0")
+    arguments = (targets.passed, targets.quarantine, small_frame(spark, fixes, FIXES), ["age"], AGE_REQUIRED)
+    interrupt_committing(monkeypatch, stop_at)
     with pytest.raises(Interrupted):
         reprocess(*arguments)
 

@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count, takewhile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatewright.operators.dedup import one_row_per_key
 from gatewright.operators.frames import union_all
 from gatewright.operators.joins import lookup
 from gatewright.operators.ordered import with_running_max
+from gatewright.sources.scratch import stage
 
 _ENDLESS = 2**31 - 1
 
+# How many blocks of days make one of the next size.
+_FAN_OUT = 8
+
 
 def period_problems(periods: DataFrame, period_id: str, owner: str) -> DataFrame:
     """The periods that are empty, overlap any earlier one of their owner, or follow a gap of ``gap_days``."""
@@ -40,11 +45,38 @@ def with_period_in_force(
 ) -> DataFrame:
     """Add ``period_id`` and ``columns`` of the owner's period that covers the row's ``day``, or nulls.
 
-    Of several, the latest start applies, then the highest id. The choice is made once per owner
-    and day, so a period meets at most one row per calendar day however busy its owner is.
+    Of several, the latest start applies, then the highest id. Periods are never paired with days,
+    since an owner may have many of both. Each period is tiled with aligned blocks of 1, 8, 64 or
+    more days, each block keeps its best period, and a day asks the one block of each size around it.
     """
-    days = rows.select(owner, day).dropna().distinct()
-    covers = (F.col("valid_from") <= F.col(day)) & (F.col("valid_to").isNull() | (F.col(day) < F.col("valid_to")))
-    covering = lookup(periods, days, [owner]).where(covers)
-    chosen = one_row_per_key(covering, [owner, day], newest_by=["valid_from", period_id], columns=[period_id, *columns])
+    days = stage(rows.select(owner, day).dropna().distinct(), "owner-days")
+    earliest, latest = (number or 0 for number in days.agg(F.min(F.unix_date(day)), F.max(F.unix_date(day))).first())
+    day_count = latest - earliest + 1
+    sizes = takewhile(lambda size: size <= day_count, (_FAN_OUT**level for level in count()))
+    every_size, size = F.explode(F.lit(list(sizes))), F.col("_size")
+
+    def position(date: str) -> Column:
+        return F.unix_date(date).cast("long") - earliest
+
+    def best(candidates: DataFrame, key: Sequence[str]) -> DataFrame:
+        kept = list(dict.fromkeys(["valid_from", period_id, *columns]))
+        return one_row_per_key(candidates, key, newest_by=["valid_from", period_id], columns=kept)
+
+    start, stop = F.greatest(position("valid_from"), F.lit(0)), F.least(position("valid_to"), F.lit(day_count))
+    sized = periods.dropna(subset=[owner, "valid_from"]).where(start < stop).withColumn("_size", every_size)
+    block = [owner, "_size", "_block"]
+    tiles = best(sized.withColumn("_block", F.explode(_tiling(start, stop, size))), block)
+    questions = days.withColumn("_size", every_size).withColumn("_block", F.floor(position(day) / size))
+    chosen = best(questions.join(tiles, block), [owner, day]).select(owner, day, period_id, *columns)
     return lookup(rows, chosen, [owner, day], "left")
+
+
+def _tiling(start: Column, stop: Column, size: Column) -> Column:
+    """The numbers of the blocks of ``size`` days that fit from ``start`` up to ``stop`` where no larger block does."""
+
+    def between(low: Column, high: Column) -> Column:
+        return F.when(low < high, F.sequence(low, high - 1)).otherwise(F.array())
+
+    first, end = F.ceil(start / size), F.floor(stop / size)
+    larger_first, larger_end = F.ceil(first / _FAN_OUT) * _FAN_OUT, F.floor(end / _FAN_OUT) * _FAN_OUT
+    return F.array_union(between(first, F.least(end, larger_first)), between(F.greatest(first, larger_end), end))

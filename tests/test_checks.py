@@ -1,12 +1,15 @@
 """Boundary cases of the checks, monitors and profiles. All rows, also the damaged ones, are made up."""
 
 import math
+import random
 from datetime import date, timedelta
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from gatewright.checks import jobs as checks
+from gatewright.checks.periods import with_period_in_force
 from gatewright.checks.reconcile import checksum_comparison
 from gatewright.monitors import jobs as monitors
 from gatewright.operators.frames import small_frame
@@ -14,6 +17,7 @@ from gatewright.profiling.exact import column_profiles, dependencies
 from tests.support import at, data_folder, rows_of, settings, staged, table
 
 NOON = at("2024-02-01 12:00")
+PERIODS = "id INT, owner INT, valid_from DATE, valid_to DATE"
 
 
 def payments_folder(spark, tmp_path, rows, **defaults):
@@ -103,6 +107,34 @@ def test_a_period_is_compared_with_all_earlier_ones(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("offsets", [[], [7], range(64), [-700_000, *range(-5, 150), 2_000_000]])
+def test_the_period_in_force_is_the_one_that_a_full_search_finds(spark, offsets):
+    draw, first = random.Random(3), date(2024, 1, 1)
+    periods = [(0, 1, None, None), (1, 2, date(1, 1, 1), date(2024, 2, 1))]
+    for number in range(2, 80):
+        start = first + timedelta(draw.randrange(-20, 140, 3))
+        end = start + timedelta(draw.choice([-1, 0, 1, 8, 9, 30, 64, 100])) if number % 20 else None
+        periods.append((number, draw.choice([1, 1, 1, 2, None]), start, end))
+    rows = [(owner, first + timedelta(offset)) for owner in (1, 2, 3) for offset in offsets]
+
+    def in_force(owner, day):
+        own = [(start, number, end or date.max) for number, holder, start, end in periods if holder == owner and start]
+        return max((period for period in own if period[0] <= day < period[2]), default=(None, None))[1]
+
+    asked = small_frame(spark, [*rows, (None, first), (1, None)], "owner INT, day DATE")
+    found = with_period_in_force(asked, small_frame(spark, periods, PERIODS), "id", "owner", "day", [])
+    wanted = [(None, first, None), (1, None, None), *[(*row, in_force(*row)) for row in rows]]
+    assert rows_of(found) == wanted
+
+
+def test_an_owner_may_have_very_many_periods_and_days(spark):
+    # Paired, these would be ten billion rows.
+    numbers = spark.range(100_000).selectExpr("int(id)", "1 AS owner", "date_from_unix_date(int(id)) AS day")
+    periods = numbers.selectExpr("id", "owner", "day AS valid_from", "date(NULL) AS valid_to")
+    found = with_period_in_force(numbers.drop("id"), periods, "id", "owner", "day", [])
+    assert found.where("id = unix_date(day)").count() == 100_000
+
+
 def test_the_rolling_day_includes_its_end_but_not_its_start(spark, tmp_path):
     day, tick = timedelta(hours=24), timedelta(microseconds=1)
     payments = [(NOON, 6), (NOON, 6), (NOON + day - tick, -1), (NOON + day, 11), (NOON + day + tick, 1)]

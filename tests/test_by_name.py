@@ -6,6 +6,7 @@ import uuid
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from gatewright import (
     Database,
@@ -128,6 +129,33 @@ def test_a_split_read_is_parallel_and_returns_every_row_unchanged(spark, in_data
     assert rows_of(table.snapshot()) == rows
 
 
+@pytest.mark.parametrize(
+    ("column_type", "value"),
+    [
+        ("BIGINT", "if(id = 0, 999999999, id)"),
+        ("DECIMAL(14, 2)", "id * id / 7 - 50"),
+        ("DATE", "if(id = 0, DATE '9999-12-31', date_from_unix_date(int(id)))"),
+        ("TIMESTAMP", "timestamp_seconds(if(id = 0, 0, 1700000000 + id))"),
+        ("VARCHAR(20)", "CASE id WHEN 0 THEN NULL WHEN 1 THEN \"it's\" WHEN 2 THEN 'é' ELSE concat('P-', id) END"),
+    ],
+)
+def test_connections_share_a_table_evenly_however_its_values_crowd(spark, in_database, as_if_large, column_type, value):
+    execute(in_database, f"CREATE TABLE crowded (note CLOB, unset INT, flag INT, code {column_type})")
+    table = in_database.table("crowded")
+    table.append(spark.range(300).selectExpr("string(id) AS note", "int(id % 50 = 0) AS flag", f"{value} AS code"))
+    read = table.read()
+    assert sorted(map(int, values_of(read, "note"))) == list(range(300))
+    assert max(values_of(read.groupBy(F.spark_partition_id()).count(), "count")) <= 150
+
+
+def test_a_table_that_no_column_divides_is_still_read_whole(spark, in_database, as_if_large, caplog):
+    in_database.table("notes").append(spark.range(40).selectExpr("string(id) AS note"))
+    assert in_database["notes"].count() == 40
+    assert "No column divides" in caplog.text
+    with pytest.raises(ValueError, match="column absent"):
+        in_database.table("notes", split_by="absent").read()
+
+
 def test_a_table_that_cannot_hold_all_columns_is_left_as_it_is(spark, in_database):
     narrow = in_database.table("narrow")
     narrow.append(people(spark).select("record_id").coalesce(1))

@@ -7,6 +7,8 @@ an empty table.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gatewright.llm.corpus import without
@@ -15,9 +17,10 @@ from gatewright.llm.language import identify_languages, train_dictionaries
 from gatewright.llm.packing import plan_batches
 from gatewright.llm.secret_scan import redact, scan_secrets
 from gatewright.llm.simhash import keep_one_per_group, near_duplicate_groups
+from gatewright.llm.stages import StageResults
 from gatewright.llm.tokens import Tokenizer
 from gatewright.sources.folder import DataFolder
-from gatewright.sources.scratch import stage
+from gatewright.sources.scratch import output_folder
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +62,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each result is written as Parquet and read again."""
-    docs = DataFolder(spark, sf_dir)["documents"]
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``. Each result is written as Parquet and read again.
+
+    The results stay in ``output_dir``, as ledger tables named after the stages, and a run on the
+    same input files skips those that are finished. Without an ``output_dir`` they last as long as
+    the Spark application.
+    """
+    data = DataFolder(spark, sf_dir)
+    docs = data["documents"]
+    results = StageResults(output_folder(spark, output_dir), [docs, data["benchmark"]])
     for name, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir), name)
+        docs = results.get(name, partial(step, spark, docs, sf_dir))
     return docs

@@ -1,6 +1,7 @@
 import pytest
 
 import corpus_pipeline
+from gatewright import Ledger
 from gatewright.operators.frames import small_frame
 from gatewright.sources.scratch import stage
 from tests.llm.corpora import ODD_ROWS, SYLLABLES, documents, prose, stored
@@ -48,6 +49,15 @@ def test_a_stage_accepts_odd_rows_and_no_rows(spark, data, step):
     assert step(spark, documents(spark, []), data).count() == 0
 
 
+def test_a_run_keeps_its_cleaned_documents_and_is_not_repeated(spark, folder, tmp_path, data):
+    clean = [(n, prose(300, n, lang), lang) for n, lang in enumerate(SYLLABLES)]
+    data_folder(tmp_path, documents=documents(spark, [*clean, (9, clean[0][1], "aa")]))
+    plans = [rows_of(corpus_pipeline.run(spark, data, str(folder / "prepared"))) for _ in range(2)]
+    results = Ledger(folder / "prepared")
+    assert plans[0] == plans[1] and len(results.commits) == len(corpus_pipeline.STAGES)
+    assert rows_of(results.table("secret_scan").read(), "doc_id", "text", "lang") == clean
+
+
 def test_a_run_packs_most_of_the_sample_and_no_text_twice(spark, tiny_dir):
     texts = dict(stored(tiny_dir, "documents", "doc_id", "text"))
     packed = [texts[doc_id] for doc_id in values_of(corpus_pipeline.run(spark, tiny_dir).where("piece = 0"), "doc_id")]

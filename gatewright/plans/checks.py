@@ -1,8 +1,8 @@
 """Running the SQL of a rule set on a source, with as few scans as its templates allow.
 
-Most templates read ``SELECT record_id FROM {table_name} WHERE <condition>``. Their conditions are
-all evaluated side by side in one scan. Any other template is handed to Spark SQL as a query of
-its own, which reads only the columns it names.
+Most templates read ``SELECT record_id FROM {table_name} WHERE <condition>``, perhaps with further
+columns. Their conditions are all evaluated side by side in one scan. Any other template is handed
+to Spark SQL as a query of its own, which reads only the columns it names.
 """
 
 from __future__ import annotations
@@ -28,8 +28,12 @@ from gatewright.plans.standard import tuned_form
 KEY = "record_id"
 SOURCE = "checked_rows"
 
+_COMMENTS = r"(?:--[^\n]*+\s*+|(?>/\*.*?\*/)\s*+)*+"
+_NAME = r"""(?:\w+|"[^",]+"|`[^`,]+`)"""
+_COLUMN = rf"{_NAME}(?:\.{_NAME})*"
+_KEY_COLUMN = rf"(?:(?P<owner>\w+)\.)?(?:(?P<quote>[\"`]?){KEY}(?P=quote)|\*)"
 _PLAIN_FILTER = re.compile(
-    rf"SELECT\s+(?:DISTINCT\s+)?(?:(?P<owner>\w+)\.)?(?:(?P<quote>[\"`]?){KEY}(?P=quote)|\*)\s+"
+    rf"{_COMMENTS}SELECT\s+(?:DISTINCT\s+)?(?P<selected>(?:{_COLUMN}\s*,\s*)*{_KEY_COLUMN}(?:\s*,\s*{_COLUMN})*)\s+"
     rf"FROM\s+{SOURCE}(?:\s+(?:AS\s+)?(?P<alias>\w+))??\s+WHERE\b(?P<condition>.*)",
     re.IGNORECASE | re.DOTALL,
 )
@@ -119,7 +123,7 @@ def _row_conditions(source: DataFrame, queries: Mapping[Rule, str]) -> dict[Rule
             continue
         condition = _RowCondition(alias, f"CASE WHEN {shape['condition']}\nTHEN true ELSE false END")
         try:
-            source.alias(alias).where(condition.sql)
+            source.alias(alias).where(condition.sql).selectExpr(*shape["selected"].split(","))
         except PySparkException:
             continue
         conditions[rule] = condition

@@ -7,6 +7,7 @@ import pytest
 
 from gatewright import BadControlTable, CheckError, RuleSet, load_rules
 from gatewright.operators.frames import small_frame
+from gatewright.plans.checks import CheckPlan
 from gatewright.plans.standard import tuned_form
 from gatewright.plans.verdicts import failed_rules, judge_keys, judge_rows
 from gatewright.sources.folder import DataFolder
@@ -68,6 +69,25 @@ def test_templates_of_any_shape_find_what_they_find_alone(spark):
     assert failures(source, rules) == failures_one_by_one(spark, source, rules)
 
 
+def test_filters_with_further_columns_or_a_heading_share_the_scan_and_suit_streams(spark, tmp_path):
+    filters = [
+        "SELECT record_id, {column_name} FROM {table_name} WHERE age > 100",
+        "SELECT DISTINCT p.name,p.record_id , `age` FROM {table_name} p WHERE p.name IS NULL",
+        "-- SELECT nothing\n/* too\nyoung */ SELECT record_id FROM {table_name} WHERE age < 30",
+    ]
+    queries = [
+        "SELECT age AS record_id, name FROM {table_name} WHERE age = 0",
+        "SELECT record_id, explode(array_compact(array(name))) FROM {table_name} WHERE age > 0",
+    ]
+    source, rules = people(spark, (0, "Zed", None, 50, None, None)), custom_rules(*filters, *queries)
+    assert [rule.rule_id for rule in CheckPlan(source, rules).scanned] == [1, 2, 3]
+    assert failures(source, rules) == failures_one_by_one(spark, source, rules)
+    stream = spark.readStream.schema(source.schema).parquet(str(tmp_path))
+    assert judge_rows(stream, custom_rules(*filters, row_level=True)).isStreaming
+    with pytest.raises(CheckError):
+        judge_keys(source, custom_rules("SELECT record_id, absent FROM {table_name} WHERE age > 0"))
+
+
 def test_the_tuned_forms_of_the_standard_checks_find_the_same_keys(spark):
     chance = random.Random(1)
     rows = [

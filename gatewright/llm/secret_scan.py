@@ -7,6 +7,8 @@ SHA-256, so no shuffle file or scratch table holds a secret.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,26 +27,39 @@ OWNED = "owned"
 
 @dataclass(frozen=True)
 class Detector:
-    """A pattern whose only group is the secret and ends the match."""
+    """A pattern whose only group is the secret and ends the match.
+
+    Every match contains one of the ``cues``, if there are any. Looking for those is much cheaper
+    than the pattern, which is spared the texts without one.
+    """
 
     kind: str
     pattern: str
     min_length: int
+    cues: tuple[str, ...] = ()
 
 
 BASE_DETECTORS = (
     Detector(
-        "assign", r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 8
+        "assign",
+        r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        8,
+        cues=(":", "="),
     ),
-    Detector("access", r"(AKIA[A-Z0-9]{12,})", 16),
+    Detector("access", r"(AKIA[A-Z0-9]{12,})", 16, cues=("AKIA",)),
     Detector("hex", r"([0-9a-f]{32,})", 32),
 )
 # Shapes that manuals and tutorials are full of. They are reported only where they look live.
 WIDER_DETECTORS = (
-    Detector("vendor", r"((?:gh[opsur]_|github_pat_|glpat-|xox[abprs]-|sk_live_|AIza)[A-Za-z0-9_-]+)", 24),
-    Detector("bearer", r"Bearer\x20+([A-Za-z0-9._~+/=-]+)", 20),
-    Detector("url", r"://[^\s:/@]++:([^\s/@]++)(?=@)", 6),
-    Detector("pem", r"PRIVATE KEY-----\s*+([A-Za-z0-9+/=\r\n]++)(?=-----END)", 32),
+    Detector(
+        "vendor",
+        r"((?:gh[opsur]_|github_pat_|glpat-|xox[abprs]-|sk_live_|AIza)[A-Za-z0-9_-]+)",
+        24,
+        cues=("_", "glpat-", "xox", "AIza"),
+    ),
+    Detector("bearer", r"Bearer\x20+([A-Za-z0-9._~+/=-]+)", 20, cues=("Bearer ",)),
+    Detector("url", r"://[^\s:/@]++:([^\s/@]++)(?=@)", 6, cues=("://",)),
+    Detector("pem", r"PRIVATE KEY-----\s*+([A-Za-z0-9+/=\r\n]++)(?=-----END)", 32, cues=("PRIVATE KEY",)),
 )
 BASE_KINDS = [detector.kind for detector in BASE_DETECTORS]
 
@@ -145,7 +160,8 @@ def _matches(detector: Detector, priority: int) -> Column:
         )
 
     matches = F.transform(F.filter(pieces, lambda piece: piece["match"].isNotNull()), described)
-    return F.when(text.rlike(detector.pattern), matches).otherwise(F.array())
+    cued = reduce(or_, map(text.contains, detector.cues)) if detector.cues else F.lit(True)
+    return F.when(cued & text.rlike(detector.pattern), matches).otherwise(F.array())
 
 
 def _holders(candidates: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +16,11 @@ from gatewright.llm.corpus import task_count
 
 # Below this squared length, every score and every difference of two fits 64 bits.
 MAX_MASS = 2.0**61
+_LONG = np.iinfo(np.int64)
 
 
 def quantized(vector: Column, scale: int) -> Column:
-    """Each component as floor(scale * x), or null where it is null or not finite."""
+    """Each component as floor(scale * x), clipped to 64 bits, or null where it is null or not finite."""
     return F.transform(vector, lambda x: F.when(F.abs(x) < math.inf, F.floor(x.cast("double") * scale)))
 
 
@@ -28,7 +30,7 @@ class Columns:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, block_width: int):
         self._ids = ids
         self._columns = np.ascontiguousarray(vectors.T)
-        self._blocks = self._columns.reshape(-1, block_width, len(ids))
+        self._blocks = self._columns.reshape(len(self._columns) // block_width, block_width, len(ids))
         self._masses = np.square(self._blocks).sum(axis=1)
         self._total_masses = self._masses.sum(axis=0)
 
@@ -76,10 +78,13 @@ def top_inner_products(
     ``rows_per_side`` queries and as many candidates, so neither is broadcast or held whole, and a
     tile passes on only ``k`` rows per query. A candidate with the query's own id is skipped.
 
-    Ties go to the smaller id. Rows take no part if their id, their vector or a component is null,
-    or if their squared length reaches ``MAX_MASS``. A shorter vector is continued with zeros.
-    Repeated candidates each take a rank, repeated queries count once, and different queries under
-    one id share its list. Other columns are ignored, and an empty side gives no rows.
+    Vectors whose squared length reaches ``MAX_MASS`` would overflow the bounds, so they are scored
+    in full with unlimited integers. A score that does not fit 64 bits is clipped to their range.
+
+    Ties go to the smaller id. Rows take no part if their id, their vector or a component is null.
+    A shorter vector is continued with zeros. Repeated candidates each take a rank, repeated queries
+    count once, and different queries under one id share its list. Other columns are ignored, and
+    an empty side gives no rows.
     """
     if k < 1:
         raise ValueError("At least one result per query must be asked for")
@@ -95,11 +100,7 @@ def top_inner_products(
     def search_tile(asked: pa.Table, held: pa.Table) -> pa.Table:
         found = [np.empty((3, 0), np.int64)]
         if len(asked) and len(held):
-            longest = max(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (asked, held))
-            width = max(1, math.ceil(longest / block_width)) * block_width
-            columns = Columns(held["vec_id"].to_numpy(), _matrix(held, width), block_width)
-            for query_id, query in zip(asked["vec_id"].to_numpy(), _matrix(asked, width)):
-                ids, scores = columns.best(query_id, query, k)
+            for query_id, ids, scores in _finalists(asked, held, k, block_width):
                 found.append(np.stack([np.full_like(ids, query_id), ids, scores]))
         return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "vec_id", "score"])
 
@@ -112,10 +113,37 @@ def top_inner_products(
     return finalists.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _finalists(
+    asked: pa.Table, held: pa.Table, k: int, block_width: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Yield query ids with the ids and scores of candidates, among which are each query's ``k`` best."""
+    longest = max(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (asked, held))
+    width = max(1, math.ceil(longest / block_width)) * block_width
+    ids, vectors, queries = held["vec_id"].to_numpy(), _matrix(held, width), _matrix(asked, width)
+    huge = _is_huge(vectors)
+    columns = Columns(ids[~huge], vectors[~huge], block_width)
+    for query_id, query, huge_query in zip(asked["vec_id"].to_numpy(), queries, _is_huge(queries)):
+        if not huge_query:
+            yield query_id, *columns.best(query_id, query, k)
+        if huge_query or huge.any():
+            others = (huge | huge_query) & (ids != query_id)
+            yield query_id, *_best_in_full(ids[others], vectors[others], query, k)
+
+
+def _is_huge(vectors: np.ndarray) -> np.ndarray:
+    return np.square(vectors, dtype=float).sum(axis=1) >= MAX_MASS
+
+
+def _best_in_full(ids: np.ndarray, vectors: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    scores = (vectors.astype(object) @ query.astype(object)).clip(_LONG.min, _LONG.max).astype(np.int64)
+    # Unlike negation, the complement reverses the order of all 64-bit integers.
+    top = np.lexsort((ids, ~scores))[:k]
+    return ids[top], scores[top]
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     typed = rows.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS ARRAY<BIGINT>) AS vector")
-    mass = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return typed.where(F.col("vec_id").isNotNull() & (mass < MAX_MASS))
+    return typed.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))
 
 
 def _matrix(rows: pa.Table, width: int) -> np.ndarray:

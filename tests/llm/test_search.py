@@ -12,9 +12,13 @@ from tests.llm.corpora import stored, with_clashing_columns
 from tests.support import data_folder, rows_of
 
 
+def clipped(number):
+    return max(-(2**63), min(number, 2**63 - 1))
+
+
 def searched_plainly(queries, candidates, k):
     for query_id, query in queries:
-        scores = [(-sum(map(mul, query, vector)), other) for other, vector in candidates if other != query_id]
+        scores = [(-clipped(sum(map(mul, query, vector))), other) for other, vector in candidates if other != query_id]
         yield from ((query_id, rank, other, -score) for rank, (score, other) in enumerate(sorted(scores)[:k], 1))
 
 
@@ -24,9 +28,10 @@ def vectors(spark, rows):
 
 def test_embeddings_rank_as_by_brute_force(spark, sample_dir, tmp_path):
     good = [*stored(sample_dir, "embeddings", "vec_id", "embedding"), (-100, [0.5, -0.25]), (700, []), (701, [2.0**19])]
-    unusable = [(800, None), (900, [None, 1.0]), (1000, [math.nan]), (1001, [-math.inf]), (1002, [3e38]), (None, [9.0])]
+    good += [(1002, [3e38]), (1100, [0.0, 2.0**22])]
+    unusable = [(800, None), (900, [None, 1.0]), (1000, [math.nan]), (1001, [-math.inf]), (None, [9.0])]
     table = small_frame(spark, good + unusable, "vec_id BIGINT, embedding ARRAY<FLOAT>")
-    rounded = [(vec_id, [math.floor(1024 * x) for x in vector]) for vec_id, vector in good]
+    rounded = [(vec_id, [clipped(math.floor(1024 * x)) for x in vector]) for vec_id, vector in good]
     expected = searched_plainly([row for row in rounded if row[0] % 100 == 0], rounded, 10)
     assert rows_of(jobs.nearest_embeddings(spark, data_folder(tmp_path, embeddings=table))) == sorted(expected)
 
@@ -41,6 +46,14 @@ def test_ties_and_repeats_across_many_tiles(spark, k, scale):
     assert rows_of(found) == sorted(searched_plainly(queries, rows, k))
 
 
+@pytest.mark.parametrize("scales", [(1, 1, 1, 2**31 + 1, 2**58 + 1), (2**31 + 1,)])
+def test_huge_vectors_take_part_on_both_sides(spark, scales):
+    chance = random.Random(3)
+    rows = [(n, [scales[n % len(scales)] * chance.randint(-3, 3) + n for _ in range(4)]) for n in range(60)]
+    found = top_inner_products(vectors(spark, rows), vectors(spark, rows), 20, block_width=2, rows_per_side=30)
+    assert rows_of(found) == sorted(searched_plainly(rows, rows, 20))
+
+
 def test_bounds_spare_most_of_the_work_where_mass_is_concentrated():
     matrix = (np.random.default_rng(9).normal(size=(5000, 64)) * 1000 * 0.9 ** np.arange(64)).astype(np.int64)
     steps = Columns(np.arange(5000), matrix, 8).survivors(np.arange(1, 5000), matrix[0], 10)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from gatewright.llm import kneser_ney
 from gatewright.llm.corpus import DOCUMENT_KEY, TextWork, chunk_slices, keyed, map_texts, thinned
 from gatewright.llm.kneser_ney import Scorer, count_grams, suffixes
 from gatewright.operators.joins import lookup
+from gatewright.operators.quantiles import exact_quantiles
 from gatewright.sources.scratch import stage
 
 
@@ -25,22 +27,31 @@ def rate_by_perplexity(
 
     A byte model of the given ``order`` is trained on all of ``trusted``. The threshold is the
     exact quantile ``keep_share`` of the perplexities in the document's language, and documents up
-    to it are kept, all tied ones included. Perplexities have four decimals, so the quantile is an
-    aggregate of bounded size however many documents a language has.
+    to it are kept, all tied ones included. Perplexities have four decimals.
 
     A null or empty text has no perplexity, counts in no quantile and is not kept. Long texts are
     scored whole, and null is a language of its own. Repeated rows get equal results and each count.
     Without trusted text all symbols are equally likely. Other columns are ignored, and no rows give
     no rows.
     """
+    if not 0 <= keep_share <= 1:
+        raise ValueError("The share to keep lies between 0 and 1")
     model = kneser_ney.train(trusted.where(F.col("text") != ""), order)
     scored = perplexities(docs, model, order, block_bytes).withColumn("perplexity", F.round("perplexity", 4))
     scored = stage(scored, "perplexities")
-    quantile = F.expr(f"percentile_disc({keep_share}) WITHIN GROUP (ORDER BY perplexity)")
-    rated = lookup(scored, scored.groupBy("lang").agg(quantile.alias("threshold")), ["lang"], "left")
+    rated = lookup(scored, language_thresholds(scored, keep_share), ["lang"], "left")
     return rated.withColumn("keep", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False)))
 
 
+def language_thresholds(scored: DataFrame, keep_share: float) -> DataFrame:
+    """Per ``lang``, the ``threshold``: the lowest ``perplexity`` that ``keep_share`` of its rows do not exceed.
+
+    Equal perplexities are counted first and the counts ranked in slices, so no task gathers a language.
+    """
+    share = Fraction(keep_share).limit_denominator(10**6)
+    return exact_quantiles(scored, ["lang"], "perplexity", {"threshold": share})
+
+
 def perplexities(docs: DataFrame, model: DataFrame, order: int, block_bytes: int) -> DataFrame:
     """Each row's key, ``lang`` and ``perplexity`` per byte under a table from ``kneser_ney.train``.
 

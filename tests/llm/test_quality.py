@@ -5,7 +5,7 @@ from functools import cache
 import pytest
 
 from gatewright.llm import jobs, kneser_ney
-from gatewright.llm.quality import rate_by_perplexity
+from gatewright.llm.quality import language_thresholds, rate_by_perplexity
 from tests.llm.corpora import ODD_ROWS, documents, prose, stored
 from tests.support import rows_of, sorted_rows
 
@@ -81,6 +81,12 @@ def test_ties_stay_together_and_textless_rows_go(spark, either_size):
     assert rows_of(rated.where("keep"), "doc_id") == [(1,), (2,), (2,), (4,)] and rated.count() == len(rows)
 
 
+@pytest.mark.parametrize(("share", "kept"), [(0.0, 1), (0.07, 7), (0.55, 55), (1 / 3, 34), (1.0, 100)])
+def test_a_large_language_is_ranked_in_slices_and_keeps_its_exact_share(spark, as_if_large, share, kept):
+    scored = spark.range(100).selectExpr("'aa' AS lang", "double(id + 1) AS perplexity")
+    assert rows_of(language_thresholds(scored, share)) == [("aa", kept)]
+
+
 def test_either_table_may_be_empty(spark):
     some, none = documents(spark, [(1, "text")]), documents(spark, [])
     assert rows_of(rate_by_perplexity(some, none, order=2), "perplexity", "keep") == [(255.0, True)]

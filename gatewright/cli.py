@@ -8,7 +8,7 @@ import inspect
 import json
 import logging
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,7 +59,11 @@ _RUN_OPTIONS = (
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Return 0 on success, also if rules FAIL, and 1 on any error. Bad arguments exit with 2."""
-    arguments = _parser().parse_args(argv)
+    return run_command(_parser().parse_args(argv), spark)
+
+
+def run_command(arguments: argparse.Namespace, spark: SparkSession | None = None) -> int:
+    """Carry out the ``action`` of parsed arguments, and return the exit code."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logger.setLevel(logging.INFO)
     try:
@@ -85,6 +89,14 @@ def jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def offer_jobs(parser: argparse.ArgumentParser, jobs: Mapping[str, Callable[..., DataFrame]]) -> None:
+    """Make ``parser`` the command that runs one of ``jobs`` on a data folder."""
+    parser.set_defaults(action=_job, jobs=jobs)
+    parser.add_argument("name", choices=sorted(jobs), metavar="name", help="one of: %(choices)s")
+    parser.add_argument("--data-dir", required=True)
+    parser.add_argument("--output-dir", help="keep the job's tables and report here instead of showing the first rows")
+
+
 def _gate(spark: SparkSession, arguments: argparse.Namespace) -> None:
     options = {name: getattr(arguments, name) for name in (*_REQUIRED_NAMES, *_RUN_OPTIONS)}
     run = gate_tables(spark, database=_database(arguments), split_by=arguments.split_by, **options)
@@ -101,7 +113,7 @@ def _database(arguments: argparse.Namespace) -> Database | None:
 
 
 def _job(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    job = available_jobs()[arguments.name]
+    job = arguments.jobs[arguments.name]
     writes_tables = "output_dir" in inspect.signature(job).parameters
     report = job(spark, arguments.data_dir, *([arguments.output_dir] if writes_tables else []))
     if arguments.output_dir:
@@ -140,10 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     database.add_argument("--split-by", metavar="COLUMN", help="read the source in parallel by ranges of this column")
 
     job = commands.add_parser("job", help="run a ready-made job on a folder of Parquet tables")
-    job.set_defaults(action=_job)
-    job.add_argument("name", choices=sorted(available_jobs()), metavar="name", help="one of: %(choices)s")
-    job.add_argument("--data-dir", required=True)
-    job.add_argument("--output-dir", help="keep the job's tables and report here instead of showing the first rows")
+    offer_jobs(job, available_jobs())
 
     stream = commands.add_parser("stream", help="start or resume a streaming job on a folder that receives files")
     stream.set_defaults(action=_stream)

@@ -19,6 +19,9 @@ _WORDS_PER_BLOCK = 4
 _KEYS_PER_BLOCK = 16
 _KEYS_PER_FULL_BLOCK = 128
 
+# A broadcast row costs some fifty bytes beside its content, so each holds a page of blocks.
+_BLOCKS_PER_PAGE = 16
+
 
 @dataclass(frozen=True)
 class KeyFilter:
@@ -26,7 +29,7 @@ class KeyFilter:
 
     layout: StructType
     block_count: int
-    blocks: DataFrame
+    pages: DataFrame
 
     @classmethod
     def of(cls, keys: DataFrame) -> KeyFilter | None:
@@ -37,20 +40,34 @@ class KeyFilter:
         if key_count > block_count * _KEYS_PER_FULL_BLOCK:
             return None
         block, bits = _place(keys.schema, block_count)
-        words = F.struct(*[F.bit_or(bit).alias(f"word_{number}") for number, bit in enumerate(bits)])
-        blocks = keys.groupBy(block.alias("block")).agg(words.alias("words"))
-        return cls(keys.schema, block_count, stage(blocks, "key-filter"))
+        blocks = keys.groupBy(block.alias("block")).agg(F.array(*map(F.bit_or, bits)).alias("words"))
+        return cls(keys.schema, block_count, stage(_paged(blocks, block_count), "key-filter"))
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows whose key is surely absent, and those whose key may be present."""
         block, bits = _place(self.layout, self.block_count)
         number, words = (unused_name(stem, rows) for stem in ("_block", "_words"))
-        probed = rows.join(F.broadcast(self.blocks.toDF(number, words)), block == F.col(number), "left")
-        unset = [F.coalesce(f"{words}.word_{place}", F.lit(0)).bitwiseAND(bit) == 0 for place, bit in enumerate(bits)]
-        absent = F.greatest(*unset)
+        probed = rows.join(F.broadcast(self.pages.toDF(number, words)), _page_of(block) == F.col(number), "left")
+        first = (block % _BLOCKS_PER_PAGE).cast("int") * _WORDS_PER_BLOCK
+        stored = [F.coalesce(F.get(words, first + place), F.lit(0)) for place in range(_WORDS_PER_BLOCK)]
+        absent = F.greatest(*[word.bitwiseAND(bit) == 0 for word, bit in zip(stored, bits, strict=True)])
         return probed.where(absent).drop(number, words), probed.where(~absent).drop(number, words)
 
 
+def _page_of(block: Column) -> Column:
+    return F.call_function("div", block, F.lit(_BLOCKS_PER_PAGE))
+
+
+def _paged(blocks: DataFrame, block_count: int) -> DataFrame:
+    """Each ``page`` that has a key, with the ``words`` of all its blocks in a row."""
+    filled = F.map_from_entries(F.collect_list(F.struct("block", "words")))
+    pages = blocks.groupBy(_page_of(F.col("block")).alias("page")).agg(filled.alias("filled"))
+    first, empty = F.col("page") * _BLOCKS_PER_PAGE, F.array_repeat(F.lit(0).cast("long"), _WORDS_PER_BLOCK)
+    numbers = F.sequence(first, F.least(first + _BLOCKS_PER_PAGE, F.lit(block_count)) - 1)
+    words = F.transform(numbers, lambda block: F.coalesce(F.try_element_at("filled", block), empty))
+    return pages.select("page", F.flatten(words).alias("words"))
+
+
 def _place(layout: StructType, block_count: int) -> tuple[Column, list[Column]]:
     """A key's block, and its bit in each word. Keys are hashed in the types that the filter was built from."""
     hashed = F.xxhash64(*[F.col(quote(field.name)).try_cast(field.dataType) for field in layout])

@@ -59,5 +59,6 @@ def test_a_full_filter_costs_no_rows(spark, source, as_if_large, filter_bytes, h
 
 def test_a_filter_never_outgrows_its_setting(spark):
     with settings(spark, {KEY_FILTER_BYTES: "3200"}):
-        assert KeyFilter.of(spark.range(10_000)).blocks.count() == 100
+        pages = KeyFilter.of(spark.range(10_000)).pages
+        assert rows_of(pages.selectExpr("count(*)", "8 * sum(size(words))")) == [(7, 3200)]
         assert KeyFilter.of(spark.range(20_000)) is None

@@ -9,16 +9,17 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatewright.llm import kneser_ney
 from gatewright.llm.corpus import DOCUMENT_KEY, TextWork, chunk_slices, keyed, map_texts, thinned
 from gatewright.llm.kneser_ney import Scorer, count_grams, suffixes
 from gatewright.operators.joins import lookup
-from gatewright.operators.quantiles import exact_quantiles
 from gatewright.sources.scratch import stage
 
+_BINS_PER_DOUBLING = 64
+
 
 def rate_by_perplexity(
     docs: DataFrame, trusted: DataFrame, *, order: int = 5, keep_share: float = 0.9, block_bytes: int = 2**26
@@ -46,10 +47,16 @@ def rate_by_perplexity(
 def language_thresholds(scored: DataFrame, keep_share: float) -> DataFrame:
     """Per ``lang``, the ``threshold``: the lowest ``perplexity`` that ``keep_share`` of its rows do not exceed.
 
-    Equal perplexities are counted first and the counts ranked in slices, so no task gathers a language.
+    A logarithmic histogram finds the bin that holds it, and the counts of that bin's distinct values
+    find it exactly. No task gathers more of a language than these two lists.
     """
     share = Fraction(keep_share).limit_denominator(10**6)
-    return exact_quantiles(scored, ["lang"], "perplexity", {"threshold": share})
+    rank = F.expr(f"greatest((sum(count) * {share.numerator} + {share.denominator - 1}) DIV {share.denominator}, 1)")
+    number = F.floor(F.log2("perplexity") * _BINS_PER_DOUBLING)
+    binned = scored.where("perplexity IS NOT NULL").select("lang", "perplexity", number.alias("bin"))
+    chosen = _value_at(binned.groupBy("lang", "bin").count(), "bin", rank)
+    within = lookup(binned, chosen, ["lang", "bin"]).groupBy("lang", "perplexity", "rank").count()
+    return _value_at(within, "perplexity", F.max("rank")).selectExpr("lang", "perplexity AS threshold")
 
 
 def perplexities(docs: DataFrame, model: DataFrame, order: int, block_bytes: int) -> DataFrame:
@@ -86,6 +93,22 @@ def perplexities(docs: DataFrame, model: DataFrame, order: int, block_bytes: int
     return lookup(rows.drop("size"), scores, DOCUMENT_KEY)
 
 
+def _value_at(tallies: DataFrame, value: str, rank: Column) -> DataFrame:
+    """Per language, the ``value`` of the row at the aggregate ``rank``, and its ``rank`` within that value."""
+    ascending = F.sort_array(F.collect_list(F.struct(value, "count")))
+    listed = tallies.groupBy("lang").agg(ascending.alias("tallies"), rank.alias("rank"))
+
+    def place(at: Column, count: Column, left: Column) -> Column:
+        return F.struct(at.alias(value), count.alias("count"), left.alias("rank"))
+
+    def step(found: Column, tally: Column) -> Column:
+        left = found["rank"] - found["count"]
+        return F.when(left > 0, place(tally[value], tally["count"], left)).otherwise(found)
+
+    start = place(F.col("tallies")[0][value], F.lit(0).cast("long"), F.col("rank"))
+    return listed.select("lang", F.inline(F.array(F.aggregate("tallies", start, step)))).drop("count")
+
+
 def _start_packing() -> TextWork:
     compressor = zstandard.ZstdCompressor(level=1)
     return lambda texts: [list(map(len, texts)), list(map(compressor.compress, texts))]

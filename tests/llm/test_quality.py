@@ -82,9 +82,12 @@ def test_ties_stay_together_and_textless_rows_go(spark, either_size):
 
 
 @pytest.mark.parametrize(("share", "kept"), [(0.0, 1), (0.07, 7), (0.55, 55), (1 / 3, 34), (1.0, 100)])
-def test_a_large_language_is_ranked_in_slices_and_keeps_its_exact_share(spark, as_if_large, share, kept):
-    scored = spark.range(100).selectExpr("'aa' AS lang", "double(id + 1) AS perplexity")
-    assert rows_of(language_thresholds(scored, share)) == [("aa", kept)]
+def test_thresholds_are_exact_across_bins_and_within_them(spark, as_if_large, share, kept):
+    wide = spark.range(100).selectExpr("'aa' AS lang", "double(id + 1) AS perplexity")
+    narrow = wide.selectExpr("NULL", "perplexity + 3000")
+    unscored = wide.selectExpr("explode(array('aa', 'bb'))", "NULL")
+    thresholds = language_thresholds(wide.union(narrow).union(unscored), share)
+    assert rows_of(thresholds) == [(None, kept + 3000), ("aa", kept)]
 
 
 def test_either_table_may_be_empty(spark):

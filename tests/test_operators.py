@@ -57,6 +57,14 @@ def test_a_lookup_equals_a_plain_null_safe_join(spark, events, either_size, how)
     assert rows_of(joins.lookup(rows, facts, ["grp"], how)) == rows_of(plain)
 
 
+def test_rows_exploded_from_a_small_table_are_not_broadcast(spark):
+    rows = spark.range(10).selectExpr("explode(sequence(0L, 4999L)) AS id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        joined = joins.lookup(rows, spark.range(5000).selectExpr("id", "xxhash64(id) AS fact"), ["id"])
+        assert not re.search("BroadcastHashJoin.*Inner", final_plan(joined))
+        assert joined.count() == 50_000
+
+
 def test_hot_keys_beyond_the_salted_ones_are_still_joined(spark, events, as_if_large, monkeypatch):
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 1)
     rows = small_frame(spark, events, LAYOUT)

@@ -1,25 +1,32 @@
-"""An exact self-join on edit distance that never compares all texts of a block with each other.
+"""An exact self-join on edit distance that never compares all texts of a large block with each other.
 
 Divide a text into parts. Two edits damage at most two of them, so all other parts reappear in the
 other text: those before the first damaged part at its start, those after the second at its end,
 and those between shifted by at most one place. Each choice of two parts gives a signature, and
-only texts that share a signature are compared.
+only texts that share a signature are compared. That holds for any number of parts, so each block
+gets the number that is cheapest for its size.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatewright.operators.joins import salted_join
+from gatewright.operators.joins import lookup, salted_join
 from gatewright.sources.scratch import stage
 
 MAX_EDITS = 2
 
-# More parts make signatures more selective and more numerous. Five keep 60% of a text.
-_PARTS = 5
+# More parts make signatures more selective and more numerous, and each one is a shuffled copy of its
+# text. Two keep only its length and make 4 signatures, three keep a third and make 15, five keep 60%
+# and make 58. A block gets more than the fewest if it has more texts than stated here.
+_FEWEST_PARTS = 2
+_PARTS_ABOVE = {256: 3, 20_000: 5}
+
+_Variants = list[tuple[int, int, int, int]]
 
 
 def near_texts(texts: DataFrame) -> DataFrame:
@@ -28,16 +35,9 @@ def near_texts(texts: DataFrame) -> DataFrame:
     ``texts`` has distinct rows of ``block`` and ``text``. The result has each pair once, as
     ``block``, ``text_a``, ``text_b`` and ``edit_distance``.
     """
-    damaged = list(combinations(range(_PARTS), 2))
-    as_written = [(first, second, 0, 0) for first, second in damaged]
-    as_edited = [
-        (first, second, growth, shift)
-        for first, second in damaged
-        for growth in range(MAX_EDITS + 1)
-        for shift in ([0] if second == first + 1 else range(growth - 1, 2))
-    ]
-    shorter = _signatures(texts, as_written).toDF("block", "text_a", "signature")
-    longer = _signatures(texts, as_edited).toDF("other_block", "text_b", "signature")
+    divided = _with_parts(texts)
+    shorter = _signatures(divided, _as_written).toDF("block", "text_a", "signature")
+    longer = _signatures(divided, _as_edited).toDF("other_block", "text_b", "signature")
     comparisons = shorter.groupBy("signature").agg(F.pow(F.count("*"), 2).alias("_load"))
     return (
         salted_join(longer, shorter, ["signature"], load=comparisons, spread_by=["text_b"])
@@ -73,19 +73,43 @@ def near_records(records: DataFrame) -> DataFrame:
     )
 
 
-def _signatures(texts: DataFrame, variants: list[tuple[int, int, int, int]]) -> DataFrame:
+def _with_parts(texts: DataFrame) -> DataFrame:
+    """Each text with the number of ``parts`` into which all texts of its block are divided."""
+    parts = F.array_max(F.array(*[F.when(F.col("count") > size, parts) for size, parts in _PARTS_ABOVE.items()]))
+    large_blocks = texts.groupBy("block").count().select("block", parts.alias("parts")).dropna(subset=["parts"])
+    return lookup(texts.select("block", "text"), large_blocks, ["block"], "left").fillna({"parts": _FEWEST_PARTS})
+
+
+def _as_written(parts: int) -> _Variants:
+    return [(first, second, 0, 0) for first, second in combinations(range(parts), 2)]
+
+
+def _as_edited(parts: int) -> _Variants:
+    return [
+        (first, second, growth, shift)
+        for first, second in combinations(range(parts), 2)
+        for growth in range(MAX_EDITS + 1)
+        for shift in ([0] if second == first + 1 else range(growth - 1, 2))
+    ]
+
+
+def _signatures(texts: DataFrame, variants: Callable[[int], _Variants]) -> DataFrame:
     """Hash what is left of each text without the parts ``first`` and ``second``.
 
     Parts are those of an original that was ``growth`` characters shorter, and the stretch between
     the two is read ``shift`` characters further right.
     """
-    listed = ", ".join(f"struct{variant}" for variant in variants)
-    varied = texts.selectExpr("block", "text", "length(text) AS length").selectExpr(
-        "*", f"inline(array({listed})) AS (first, second, growth, shift)"
+
+    def listed(parts: int) -> str:
+        return ", ".join(f"struct{variant}" for variant in variants(parts))
+
+    cases = " ".join(f"WHEN {parts} THEN array({listed(parts)})" for parts in (_FEWEST_PARTS, *_PARTS_ABOVE.values()))
+    varied = texts.selectExpr("block", "text", "parts", "length(text) AS length").selectExpr(
+        "*", f"inline(CASE parts {cases} END) AS (first, second, growth, shift)"
     )
 
     def start(part: str) -> str:
-        return f"int(({part}) * (length - growth) DIV {_PARTS})"
+        return f"int(({part}) * (length - growth) DIV parts)"
 
     head = f"left(text, {start('first')})"
     middle = f"substr(text, {start('first + 1')} + shift + 1, {start('second')} - {start('first + 1')})"

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from gatewright import evaluate
 from gatewright.gate.backfill import DailyGate
 from gatewright.gate.reasons import with_reasons
-from gatewright.operators.joins import SparseLookup
+from gatewright.operators import joins
+from gatewright.operators.joins import SparseLookup, split_by_keys
 from gatewright.operators.screening import KeyFilter
 from gatewright.session import KEY_FILTER_BYTES
-from tests.support import custom_rules, rows_of, settings, shuffled_rows
+from tests.support import custom_rules, final_plan, rows_of, settings, shuffled_rows
 
 EVERY_TENTH = custom_rules("SELECT record_id FROM {table_name} WHERE age % 10 = 0", row_level=True)
 
@@ -40,6 +41,39 @@ def test_clean_rows_bypass_the_shuffle(source, as_if_large):
         assert routed.count() == count
 
 
+def test_each_output_takes_one_scan_and_no_shuffle(spark, source):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "5k"}):
+        evaluation = evaluate(source, EVERY_TENTH)
+        for routed, condition in [(evaluation.passed(), "age % 10 > 0"), (evaluation.quarantined(), "age % 10 = 0")]:
+            plan = final_plan(routed)
+            assert "_words" in plan and plan.count("Range (") == 1 and "ShuffleQueryStage" not in plan
+            assert rows_of(routed) == rows_of(source.where(condition))
+
+
+@pytest.mark.parametrize(
+    ("too_large", "filter_bytes", "listed", "filters"),
+    [
+        (2, 2**20, "age % 10 = 0", 2),
+        (3, 2**20, "age % 10 = 1", 3),
+        (4, 2**20, "age < 9", 1),
+        (2, 512, "age < 2000", 1),
+    ],
+)
+def test_null_and_repeated_keys_are_split_exactly_by_any_number_of_filters(
+    spark, source, monkeypatch, too_large, filter_bytes, listed, filters
+):
+    answers = iter([False] * too_large + [True])
+    monkeypatch.setattr(joins, "_measured", lambda keys: (joins.stage(keys), next(answers)))
+    rows = source.union(source.where("age < 5000")).selectExpr("*", "age AS _listed", "age AS _absent")
+    keys, others = (source.where(condition).select("record_id") for condition in (listed, f"NOT ({listed})"))
+    with settings(spark, {KEY_FILTER_BYTES: str(filter_bytes)}):
+        split = split_by_keys(rows, keys, others=others)
+    assert [rows_of(half) for half in split] == [rows_of(rows.where(f"NOT ({listed})")), rows_of(rows.where(listed))]
+    assert rows_of(split.marked) == rows_of(rows.selectExpr("*", listed))
+    used = {file.rpartition("/")[0] for file in split.marked.inputFiles() if "key-filter" in file}
+    assert len(used) == filters
+
+
 def test_a_backfill_does_not_shuffle_its_clean_rows(source, folder, as_if_large, monkeypatch):
     gate, written = DailyGate(folder), []
     monkeypatch.setattr(gate.targets.passed, "replace", written.append)

@@ -97,15 +97,17 @@ class IncrementalGate:
         already_bad = self._bad_keys.read(self._key_layout).select(KEY)
         failing = verdicts.where("hard_failures > 0").select(KEY)
         newly_bad = stage(null_safe_join(failing, already_bad, [KEY], "left_anti"), "bad-keys")
-        good, bad = split_by_keys(arrived, already_bad.union(newly_bad), load=verdicts.select(KEY, "row_count"))
+        still_good = null_safe_join(verdicts.where("hard_failures = 0").select(KEY), already_bad, [KEY], "left_anti")
+        load = verdicts.select(KEY, "row_count")
+        routed = split_by_keys(arrived, already_bad.union(newly_bad), load=load, others=still_good)
 
         turned_bad, passed = SparseLookup(newly_bad, [KEY]), self.targets.passed
         removal, moved = passed.removal(turned_bad.split, arrived.schema)
         audit = audit_rows(grade(tally(verdicts, rules), rules), Batch(), self.targets, share)
         return [
             removal,
-            Change(passed, good),
-            Change(self.targets.quarantine, bad.unionByName(moved)),
+            *self._ledger.write_apart(routed.marked, routed.flag, passed, self.targets.quarantine),
+            Change(self.targets.quarantine, moved if removal.retired else None),
             Change(self._bad_keys, newly_bad.withColumn("quarantined_in", F.lit(number))),
             Change(self.targets.log, audit.withColumn(INCREMENT, F.lit(number))),
         ]

@@ -14,18 +14,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gatewright.functions.columns import unused_name
+from gatewright.session import forced_settings
 from gatewright.sources.storage import StoragePath
 from gatewright.sources.tables import Table, conform
 
 Splitter = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 
+# Spark sorts the rows of a partitioned write, unless a task may open more files than it has partitions.
+_TWO_FILES_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 
 class Change(NamedTuple):
-    """Rows to add to a table, and files to take out of it."""
+    """Rows to add to a table, files to take out of it, and new files that are already ``written`` for it."""
 
     table: LedgerTable
     added: DataFrame | None
     retired: Sequence[str] = ()
+    written: Sequence[str] = ()
 
 
 class Ledger:
@@ -51,6 +56,7 @@ class Ledger:
 
         def written(change: Change) -> dict[str, Any]:
             added = [] if change.added is None else _write_new_files(change.added, change.table.path)
+            added += change.written
             return {"table": change.table.entry_name, "added": added, "retired": list(change.retired)}
 
         # None of the writes is visible yet, so they need no order and can share the cluster.
@@ -60,6 +66,26 @@ class Ledger:
         (self._markers / str(len(self.commits) + 1)).create_text(json.dumps(commit))
         self.commits.append(commit)
 
+    def write_apart(self, rows: DataFrame, flag: str, if_false: LedgerTable, if_true: LedgerTable) -> list[Change]:
+        """Write rows for two tables in one pass, and return the changes that add them once committed.
+
+        The boolean column ``flag`` chooses each row's table. It must not be null, and is not stored.
+        """
+        name = uuid.uuid4().hex
+        incoming = self.folder / "_incoming" / name
+        with forced_settings(rows.sparkSession, _TWO_FILES_UNSORTED):
+            rows.write.parquet(str(incoming), partitionBy=flag)
+        changes = []
+        for value, table in (("false", if_false), ("true", if_true)):
+            part = incoming / f"{flag}={value}"
+            if part.exists():
+                part.move_to(table.path / name)
+                changes.append(Change(table, None, written=_files_in(table.path, name)))
+            else:
+                # An empty file gives a table without rows its layout.
+                changes.append(Change(table, rows.drop(flag).limit(0)))
+        return changes
+
 
 class LedgerTable(Table):
     """One table of a ledger. Its folder also holds retired files, so read it through ``read``."""
@@ -122,4 +148,8 @@ class LedgerTable(Table):
 def _write_new_files(rows: DataFrame, table_folder: StoragePath) -> list[str]:
     name = uuid.uuid4().hex
     rows.write.parquet(str(table_folder / name))
+    return _files_in(table_folder, name)
+
+
+def _files_in(table_folder: StoragePath, name: str) -> list[str]:
     return [f"{name}/{file}" for file in (table_folder / name).children() if file.startswith("part-")]

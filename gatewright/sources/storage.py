@@ -65,6 +65,14 @@ class StoragePath:
         if file_system.exists(path) or not file_system.rename(unfinished, path):
             raise FileExistsError(self._text)
 
+    def move_to(self, target: StoragePath) -> None:
+        """Rename this folder to ``target``, which must be new and on the same file system."""
+        file_system, path = self._resolve()
+        _, new_path = target._resolve()
+        file_system.mkdirs(new_path.getParent())
+        if file_system.exists(new_path) or not file_system.rename(path, new_path):
+            raise OSError(f"{self} cannot be renamed to {target}")
+
     def create_temporary_folder(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
         file_system, path = self._resolve()

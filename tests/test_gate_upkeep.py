@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gatewright import RuleSet, Targets, run_gate
 from gatewright.audit.compaction import compact, monthly_history
@@ -100,6 +101,32 @@ def test_an_increment_opens_no_used_file_and_rewrites_only_files_with_a_moved_ke
     assert {key: file == homes[key] for key, file in now.items()} == {1: True, 11: True, 12: False}
 
 
+def test_an_increment_is_scanned_once_to_judge_it_and_once_for_both_outputs(folder, monkeypatch):
+    source = deliver(folder, (1, 1, DAY_1), (2, None, DAY_1), (2, 2, DAY_1))
+    write, scans = DataFrameWriter.parquet, []
+
+    def counting_write(writer, *args, **options):
+        scans.extend(set(writer._df.inputFiles()) & set(source.inputFiles()))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting_write)
+    gate = IncrementalGate(source, folder)
+    gate.advance(AGE_REQUIRED)
+    assert len(scans) == 2
+    assert rows_of(gate.targets.passed.read()) == [(1, 1, DAY_1)]
+    assert rows_of(gate.targets.quarantine.read()) == [(2, None, DAY_1), (2, 2, DAY_1)]
+
+
+def test_increments_may_be_empty_or_hold_only_null_keys_and_copies(folder, either_size):
+    good, bad = [(None, 1, DAY_1)] * 2, [(None, None, DAY_2)] * 2
+    gate = IncrementalGate(deliver(folder, *good, *bad), folder)
+    for until, expected in [(DAY_1, [[], []]), (DAY_2, [good, []]), (None, [[], bad + good])]:
+        gate.advance(AGE_REQUIRED, until)
+        outputs = [gate.targets.passed.read(), gate.targets.quarantine.read()]
+        assert [rows_of(output) for output in outputs] == expected
+        assert all(output.columns == ["record_id", "age", "loaded_at"] for output in outputs)
+
+
 def test_a_merge_rewrites_only_the_files_with_a_replaced_row(spark, folder, either_size):
     master = Ledger(folder).table("master")
     for key in (1, 2):

@@ -3,6 +3,7 @@ from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark import SparkFiles
 from pyspark.errors import StreamingQueryException
 
 from gatewright import CheckError, RuleSet
@@ -74,6 +75,21 @@ def test_rows_are_routed_once_despite_redelivery_and_a_crash_between_writes(fold
     assert logged == [(0, 1, 1, 0), (0, 2, 1, 0), (1, 1, 2, 1), (1, 2, 2, 1)]
 
 
+def test_state_stores_reserve_no_disk_and_drop_repeats_of_any_id(folder, inbox):
+    local_folder = Path(SparkFiles.getRootDirectory()).parent
+    earlier = set(local_folder.iterdir())
+    gate = RowGate(folder, "1 second")
+    query = gate.start(inbox.after(*[(1, None, 1, NEW), (None, "a", None, None)] * 2), RULES)
+    try:
+        query.processAllAvailable()
+        stores = set(local_folder.iterdir()) - earlier
+        bytes_taken = [file.stat().st_blocks * 512 for store in stores for file in store.rglob("MANIFEST-*")]
+    finally:
+        query.stop()
+    assert rows_of(gate.read(), "ingest_id", "destination") == [(None, "quarantine"), (1, "passed")]
+    assert max(bytes_taken) < 2**20
+
+
 def test_a_late_bad_version_changes_a_verdict_and_a_repeated_batch_counts_once(folder, inbox, monkeypatch):
     first = inbox.after((1, "a", 1, NEW), (2, None, 200, NEW), (3, "c", 1, NEW))
     LiveVerdicts(folder).start(first, RULES).awaitTermination()
